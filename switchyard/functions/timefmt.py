@@ -52,38 +52,44 @@ def within(ts: Column, as_of: str | dt.datetime, span: dt.timedelta) -> Column:
     return (ts >= ts_lit(utc(as_of) - span)) & (ts <= ts_lit(as_of))
 
 
+GO_DURATION_PATTERN = r"^(\d+(\.\d+)?(h|ms|m|s|us|µs|μs|ns))+$"
+
+# Nanoseconds per Go duration unit.
+GO_DURATION_UNITS_NS = {
+    "h": 3_600_000_000_000,
+    "m": 60_000_000_000,
+    "s": 1_000_000_000,
+    "ms": 1_000_000,
+    "us": 1_000,
+    "µs": 1_000,
+    "μs": 1_000,
+    "ns": 1,
+}
+
+
+def is_go_duration(text: Column) -> Column:
+    t = F.trim(text)
+    return t.rlike(GO_DURATION_PATTERN) | (t == "0")
+
+
 def go_duration_ms(text: Column) -> Column:
     """Whole milliseconds (rounded down) of a Go duration such as 1h2m3.5s or 812µs.
 
-    Null when the text is not a duration.  Units: h, m, s, ms, us/µs, ns.
+    Null when the text is not a duration.  Arithmetic is exact (decimal).
     """
-    unit_ns = {
-        "h": 3_600_000_000_000,
-        "m": 60_000_000_000,
-        "s": 1_000_000_000,
-        "ms": 1_000_000,
-        "us": 1_000,
-        "µs": 1_000,
-        "μs": 1_000,
-        "ns": 1,
-    }
     trimmed = F.trim(text)
-    valid = trimmed.rlike(r"^(\d+(\.\d+)?(h|ms|m|s|us|µs|μs|ns))+$") | (trimmed == "0")
     terms = F.regexp_extract_all(trimmed, F.lit(r"(\d+(?:\.\d+)?(?:h|ms|m|s|us|µs|μs|ns))"), 1)
-    parts = F.transform(
-        terms,
-        lambda t: F.struct(
-            F.regexp_extract(t, r"^(\d+(?:\.\d+)?)", 1).cast("decimal(38,9)").alias("n"),
-            F.regexp_extract(t, r"(h|ms|m|s|us|µs|μs|ns)$", 1).alias("u"),
-        ),
-    )
-    factor_map = F.create_map(*[x for u, f in unit_ns.items() for x in (F.lit(u), F.lit(f))])
+    factor = F.create_map(*[x for u, f in GO_DURATION_UNITS_NS.items() for x in (F.lit(u), F.lit(f))])
     total_ns = F.aggregate(
-        parts,
+        terms,
         F.lit(0).cast("decimal(38,9)"),
-        lambda acc, p: acc + p["n"] * factor_map[p["u"]].cast("decimal(38,9)"),
+        lambda acc, t: (
+            acc
+            + F.regexp_extract(t, r"^(\d+(?:\.\d+)?)", 1).cast("decimal(38,9)")
+            * factor[F.regexp_extract(t, r"(h|ms|m|s|us|µs|μs|ns)$", 1)].cast("decimal(20,0)")
+        ).cast("decimal(38,9)"),
     )
-    return F.when(valid, F.floor(total_ns / F.lit(1_000_000)).cast("long"))
+    return F.when(is_go_duration(text), F.floor(total_ns / F.lit(1_000_000)).cast("long"))
 
 
 def round_half_up(numerator: Column, denominator: Column, scale: int = 2) -> Column:
