@@ -204,3 +204,117 @@ def daily_stats_between(daily: DataFrame, start, end) -> DataFrame:
             F.col("model").asc(), F.col("provider").asc(),
         )
     )
+
+
+# Reference SQL (DuckDB dialect, UTC session) stating what the reports
+# return over a ``usage_feed`` view; the test suite compares the Spark jobs
+# with these.  Report instant 2026-12-01 00:00:00 UTC.
+USAGE_WINDOW_SQL = r"""
+WITH u AS (
+  SELECT *,
+    CASE WHEN regexp_matches(timestamp, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
+         THEN try_cast(timestamp AS TIMESTAMPTZ) END AS requested_at,
+    (coalesce(failed, false) OR coalesce(fail.status_code >= 400, false)) AS is_failed
+  FROM usage_feed
+)
+"""
+
+USAGE_TOTALS_SQL = USAGE_WINDOW_SQL + r"""
+SELECT count(*)::BIGINT AS total_requests,
+       count(*) FILTER (WHERE NOT is_failed)::BIGINT AS success_count,
+       count(*) FILTER (WHERE is_failed)::BIGINT AS failure_count,
+       coalesce(sum(tokens.total_tokens), 0)::BIGINT AS total_tokens
+FROM u
+WHERE requested_at BETWEEN TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 30 DAY AND TIMESTAMPTZ '2026-12-01 00:00:00+00'
+"""
+
+USAGE_BY_DAY_SQL = USAGE_WINDOW_SQL + r"""
+SELECT strftime(requested_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS day, count(*)::BIGINT AS requests,
+       coalesce(sum(tokens.total_tokens), 0)::BIGINT AS tokens
+FROM u
+WHERE requested_at BETWEEN TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 30 DAY AND TIMESTAMPTZ '2026-12-01 00:00:00+00'
+GROUP BY 1
+"""
+
+USAGE_BY_HOUR_SQL = USAGE_WINDOW_SQL + r"""
+SELECT strftime(requested_at AT TIME ZONE 'UTC', '%H') AS hour, count(*)::BIGINT AS requests,
+       coalesce(sum(tokens.total_tokens), 0)::BIGINT AS tokens
+FROM u
+WHERE requested_at BETWEEN TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 30 DAY AND TIMESTAMPTZ '2026-12-01 00:00:00+00'
+GROUP BY 1
+"""
+
+DAILY_STATS_SQL = USAGE_WINDOW_SQL + r"""
+SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS stat_date, api_key, model, provider,
+       count(*)::BIGINT AS total_requests,
+       count(*) FILTER (WHERE NOT is_failed)::BIGINT AS success_requests,
+       count(*) FILTER (WHERE is_failed)::BIGINT AS failed_requests,
+       coalesce(sum(tokens.total_tokens), 0)::BIGINT AS total_tokens,
+       coalesce(sum(tokens.input_tokens), 0)::BIGINT AS input_tokens,
+       coalesce(sum(tokens.output_tokens), 0)::BIGINT AS output_tokens,
+       coalesce(sum(tokens.reasoning_tokens), 0)::BIGINT AS reasoning_tokens,
+       coalesce(sum(tokens.cached_tokens), 0)::BIGINT AS cached_tokens
+FROM u WHERE requested_at IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+TOKENS_BY_MODEL_SQL = USAGE_WINDOW_SQL + r"""
+SELECT model, count(*)::BIGINT AS requests,
+       coalesce(sum(tokens.total_tokens), 0)::BIGINT AS total_tokens,
+       coalesce(sum(tokens.input_tokens), 0)::BIGINT AS input_tokens,
+       coalesce(sum(tokens.output_tokens), 0)::BIGINT AS output_tokens,
+       coalesce(sum(tokens.reasoning_tokens), 0)::BIGINT AS reasoning_tokens
+FROM u
+WHERE requested_at BETWEEN TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 7 DAY AND TIMESTAMPTZ '2026-12-01 00:00:00+00'
+GROUP BY model ORDER BY total_tokens DESC, model
+"""
+
+SUCCESS_RATE_SQL = USAGE_WINDOW_SQL + r"""
+SELECT model, count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE NOT is_failed)::BIGINT AS successes,
+       count(*) FILTER (WHERE is_failed)::BIGINT AS failures,
+       round(100.0 * count(*) FILTER (WHERE NOT is_failed)::DECIMAL(38, 6) / count(*), 2)::DOUBLE AS success_rate
+FROM u
+WHERE requested_at BETWEEN TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 7 DAY AND TIMESTAMPTZ '2026-12-01 00:00:00+00'
+GROUP BY model ORDER BY requests DESC, model
+"""
+
+TOP_API_KEYS_SQL = USAGE_WINDOW_SQL + r"""
+SELECT row_number() OVER (ORDER BY tokens DESC, api_key)::INTEGER AS rank, api_key, tokens, requests, failures
+FROM (
+  SELECT api_key, coalesce(sum(tokens.total_tokens), 0)::BIGINT AS tokens, count(*)::BIGINT AS requests,
+         count(*) FILTER (WHERE is_failed)::BIGINT AS failures
+  FROM u
+  WHERE requested_at BETWEEN TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 7 DAY AND TIMESTAMPTZ '2026-12-01 00:00:00+00'
+  GROUP BY api_key
+) ORDER BY tokens DESC, api_key LIMIT 10
+"""
+
+DAILY_CONSUMPTION_SQL = USAGE_WINDOW_SQL + r"""
+SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS requests,
+       coalesce(sum(tokens.total_tokens), 0)::BIGINT AS tokens,
+       round(coalesce(sum(tokens.total_tokens), 0)::DECIMAL(38, 6) / count(*), 2)::DOUBLE AS avg_tokens
+FROM u
+WHERE requested_at BETWEEN TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 30 DAY AND TIMESTAMPTZ '2026-12-01 00:00:00+00'
+GROUP BY 1 ORDER BY day DESC
+"""
+
+HOURLY_TRAFFIC_SQL = USAGE_WINDOW_SQL + r"""
+SELECT strftime(requested_at AT TIME ZONE 'UTC', '%H') AS hour, count(*)::BIGINT AS requests,
+       coalesce(sum(tokens.total_tokens), 0)::BIGINT AS tokens
+FROM u
+WHERE requested_at BETWEEN TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 24 HOUR AND TIMESTAMPTZ '2026-12-01 00:00:00+00'
+GROUP BY 1 ORDER BY hour
+"""
+
+USAGE_BY_KEY_MODEL_SQL = USAGE_WINDOW_SQL + r"""
+SELECT api_key, model, false AS is_subtotal, count(*)::BIGINT AS requests, coalesce(sum(tokens.total_tokens), 0)::BIGINT AS tokens
+FROM u
+WHERE requested_at BETWEEN TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 30 DAY AND TIMESTAMPTZ '2026-12-01 00:00:00+00'
+GROUP BY api_key, model
+UNION ALL
+SELECT api_key, NULL AS model, true AS is_subtotal, count(*)::BIGINT, coalesce(sum(tokens.total_tokens), 0)::BIGINT
+FROM u
+WHERE requested_at BETWEEN TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 30 DAY AND TIMESTAMPTZ '2026-12-01 00:00:00+00'
+GROUP BY api_key
+"""
