@@ -3,6 +3,10 @@
 Payloads are parsed once with ``try_parse_json``; fields are read by JSON
 path.  A content field may be a string or an array of parts, so the helpers
 check the variant's type before reading it.
+
+The message parser is written as Spark SQL text and handed to the JVM as
+one expression: it is large, and building it from Column objects would cost
+thousands of round trips per job.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ PART_TYPE = "struct<" + ",".join(f"{f}:string" for f in PART_FIELDS) + ">"
 MESSAGE_TYPE = f"struct<role:string,parts:array<{PART_TYPE}>>"
 
 
+# ---- Column helpers used by the jobs -------------------------------------
+
 def vget(v: Column, path: str, typ: str = "string") -> Column:
     return F.try_variant_get(v, path, typ)
 
@@ -45,201 +51,214 @@ def json_text(v: Column) -> Column:
     return F.when(is_string(v), vget(v, "$")).when(v.isNotNull() & ~F.coalesce(vtype(v) == "NULL", F.lit(False)), F.to_json(v))
 
 
-def part(kind, text=None, call_id=None, tool_name=None, arguments=None, mime=None, data=None) -> Column:
-    vals = dict(kind=kind, text=text, call_id=call_id, tool_name=tool_name, arguments=arguments, mime=mime, data=data)
-    cols = []
-    for name in PART_FIELDS:
-        val = vals[name]
-        c = F.lit(None) if val is None else (F.lit(val) if isinstance(val, str) else val)
-        cols.append(c.cast("string").alias(name))
-    return F.struct(*cols)
+def gemini_body(v: Column, fmt: Column) -> Column:
+    return F.when(fmt == "antigravity", vget(v, "$.request", "variant")).otherwise(v)
 
 
-def message(role: Column, parts: Column) -> Column:
-    return F.struct(role.cast("string").alias("role"), parts.alias("parts"))
+# ---- SQL text builders for the message parser -----------------------------
 
+def _q(path: str) -> str:
+    return "'" + path.replace("'", "\\'") + "'"
 
-def text_of(content: Column, text_types=("text", "input_text", "output_text")) -> Column:
-    """A string content as is; an array's text parts joined with newlines."""
-    texts = F.transform(
-        F.filter(arr(content), lambda p: vget(p, "$.type").isin(*text_types) | (vget(p, "$.type").isNull() & vget(p, "$.text").isNotNull())),
-        lambda p: F.coalesce(vget(p, "$.text"), F.lit("")),
+
+def s_get(x: str, path: str, typ: str = "string") -> str:
+    return f"try_variant_get({x}, {_q(path)}, '{typ}')"
+
+
+def s_is_string(x: str) -> str:
+    return f"coalesce(schema_of_variant({x}) = 'STRING', false)"
+
+
+def s_is_array(x: str) -> str:
+    return f"coalesce(startswith(schema_of_variant({x}), 'ARRAY'), false)"
+
+
+def s_arr(x: str, path: str = "$") -> str:
+    return f"coalesce({s_get(x, path, 'array<variant>')}, cast(array() as array<variant>))"
+
+
+def s_json_text(x: str) -> str:
+    return (
+        f"CASE WHEN {s_is_string(x)} THEN {s_get(x, '$')} "
+        f"WHEN {x} IS NOT NULL AND NOT coalesce(schema_of_variant({x}) = 'NULL', false) THEN to_json({x}) END"
     )
-    return F.when(is_string(content), vget(content, "$")).when(is_array(content), F.array_join(texts, "\n"))
 
 
-def data_url_mime(url: Column) -> Column:
-    m = F.regexp_extract(url, r"^data:([^;,]+)[;,]", 1)
-    return F.when(m != "", m)
+def s_part(kind: str, text="NULL", call_id="NULL", tool_name="NULL", arguments="NULL", mime="NULL", data="NULL") -> str:
+    vals = dict(kind=kind, text=text, call_id=call_id, tool_name=tool_name, arguments=arguments, mime=mime, data=data)
+    return "named_struct(" + ", ".join(f"'{n}', cast({vals[n]} as string)" for n in PART_FIELDS) + ")"
 
 
-def data_url_payload(url: Column) -> Column:
-    return F.when(url.rlike(r"^data:[^,]*;base64,"), F.regexp_extract(url, r"^data:[^,]*;base64,(.*)$", 1))
+EMPTY_PARTS = f"cast(array() as array<{PART_TYPE}>)"
+EMPTY_MESSAGES = f"cast(array() as array<{MESSAGE_TYPE}>)"
 
 
-def content_parts(content: Column) -> Column:
-    """Parts of an OpenAI/Claude/Responses/Interactions content (string or blocks)."""
+def s_message(role: str, parts: str) -> str:
+    return f"named_struct('role', cast({role} as string), 'parts', {parts})"
+
 
-    def one(p: Column) -> Column:
-        t = vget(p, "$.type")
-        url = F.coalesce(vget(p, "$.image_url.url"), vget(p, "$.image_url"), vget(p, "$.url"), vget(p, "$.source.url"))
-        return (
-            F.when(t.isin("text", "input_text", "output_text") | (t.isNull() & vget(p, "$.text").isNotNull()), part("text", vget(p, "$.text")))
-            .when(t.isin("thinking", "redacted_thinking"), part("thinking", vget(p, "$.thinking")))
-            .when(
-                t.isin("image_url", "input_image", "image"),
-                part(
-                    "image",
-                    mime=F.coalesce(data_url_mime(url), vget(p, "$.source.media_type"), vget(p, "$.mime_type"), vget(p, "$.mimeType")),
-                    data=F.coalesce(vget(p, "$.source.data"), vget(p, "$.data"), url),
-                ),
-            )
-            .when(
-                t == "tool_use",
-                part("tool_call", call_id=vget(p, "$.id"), tool_name=vget(p, "$.name"), arguments=json_text(vget(p, "$.input", "variant"))),
-            )
-            .when(
-                t == "tool_result",
-                part("tool_result", text=text_of(vget(p, "$.content", "variant")), call_id=vget(p, "$.tool_use_id")),
-            )
-            .otherwise(part(t, text=vget(p, "$.text")))
-        )
-
-    return F.when(is_string(content), F.array(part("text", vget(content, "$")))).when(
-        is_array(content), F.transform(arr(content), one)
-    ).otherwise(F.array().cast(f"array<{PART_TYPE}>"))
-
-
-def _role(v: Column) -> Column:
-    r = vget(v, "$.role")
-    return F.when(r == "developer", F.lit("system")).when(r == "model", F.lit("assistant")).otherwise(r)
-
-
-def openai_messages(body: Column) -> Column:
-    def one(m: Column) -> Column:
-        role = _role(m)
-        tool_calls = F.transform(
-            arr(m, "$.tool_calls"),
-            lambda tc: part(
-                "tool_call",
-                call_id=vget(tc, "$.id"),
-                tool_name=vget(tc, "$.function.name"),
-                arguments=json_text(vget(tc, "$.function.arguments", "variant")),
-            ),
-        )
-        content = vget(m, "$.content", "variant")
-        result = F.array(part("tool_result", text=text_of(content), call_id=vget(m, "$.tool_call_id")))
-        parts = F.when(vget(m, "$.role") == "tool", result).otherwise(F.concat(content_parts(content), tool_calls))
-        return message(role, parts)
-
-    return F.transform(arr(body, "$.messages"), one)
-
-
-def _system_message(text_parts: Column) -> Column:
-    return F.when(F.size(text_parts) > 0, F.array(message(F.lit("system"), text_parts))).otherwise(F.array().cast(f"array<{MESSAGE_TYPE}>"))
-
-
-def claude_messages(body: Column) -> Column:
-    system = vget(body, "$.system", "variant")
-    sys_parts = F.when(system.isNotNull() & ~F.coalesce(vtype(system) == "NULL", F.lit(False)), content_parts(system)).otherwise(
-        F.array().cast(f"array<{PART_TYPE}>")
+def s_text_of(content: str, lv: str) -> str:
+    """A string content as is; an array's text parts joined with newlines."""
+    t = s_get(lv, "$.type")
+    return (
+        f"CASE WHEN {s_is_string(content)} THEN {s_get(content, '$')} "
+        f"WHEN {s_is_array(content)} THEN array_join(transform(filter({s_arr(content)}, "
+        f"{lv} -> {t} IN ('text', 'input_text', 'output_text') OR ({t} IS NULL AND {s_get(lv, '$.text')} IS NOT NULL)), "
+        f"{lv} -> coalesce({s_get(lv, '$.text')}, '')), '\\n') END"
     )
-    msgs = F.transform(arr(body, "$.messages"), lambda m: message(_role(m), content_parts(vget(m, "$.content", "variant"))))
-    return F.concat(_system_message(sys_parts), msgs)
 
 
-def responses_item_message(item: Column) -> Column:
-    t = vget(item, "$.type")
-    call = part(
-        "tool_call",
-        call_id=F.coalesce(vget(item, "$.call_id"), vget(item, "$.id")),
-        tool_name=vget(item, "$.name"),
-        arguments=json_text(F.coalesce(vget(item, "$.arguments", "variant"), vget(item, "$.input", "variant"))),
+def s_data_url_mime(url: str) -> str:
+    return f"nullif(regexp_extract({url}, '^data:([^;,]+)[;,]', 1), '')"
+
+
+def s_content_parts(content: str, lv: str) -> str:
+    """Parts of an OpenAI/Claude/Responses/Interactions content (string or blocks)."""
+    t = s_get(lv, "$.type")
+    url = f"coalesce({s_get(lv, '$.image_url.url')}, {s_get(lv, '$.image_url')}, {s_get(lv, '$.url')}, {s_get(lv, '$.source.url')})"
+    inner = lv + "r"
+    image_mime = f"coalesce({s_data_url_mime(url)}, {s_get(lv, '$.source.media_type')}, {s_get(lv, '$.mime_type')}, {s_get(lv, '$.mimeType')})"
+    image_data = f"coalesce({s_get(lv, '$.source.data')}, {s_get(lv, '$.data')}, {url})"
+    image = s_part(repr("image"), mime=image_mime, data=image_data)
+    one = (
+        f"CASE WHEN {t} IN ('text', 'input_text', 'output_text') OR ({t} IS NULL AND {s_get(lv, '$.text')} IS NOT NULL) "
+        f"THEN {s_part(repr('text'), text=s_get(lv, '$.text'))} "
+        f"WHEN {t} IN ('thinking', 'redacted_thinking') THEN {s_part(repr('thinking'), text=s_get(lv, '$.thinking'))} "
+        f"WHEN {t} IN ('image_url', 'input_image', 'image') THEN "
+        f"{image} "
+        f"WHEN {t} = 'tool_use' THEN {s_part(repr('tool_call'), call_id=s_get(lv, '$.id'), tool_name=s_get(lv, '$.name'), arguments=s_json_text(s_get(lv, '$.input', 'variant')))} "
+        f"WHEN {t} = 'tool_result' THEN {s_part(repr('tool_result'), text=s_text_of(s_get(lv, '$.content', 'variant'), inner), call_id=s_get(lv, '$.tool_use_id'))} "
+        f"ELSE {s_part(t, text=s_get(lv, '$.text'))} END"
     )
-    output = part("tool_result", text=json_text(vget(item, "$.output", "variant")), call_id=vget(item, "$.call_id"))
-    summary = F.array_join(F.transform(arr(item, "$.summary"), lambda s: F.coalesce(vget(s, "$.text"), F.lit(""))), "\n")
-    parts = (
-        F.when(t.isin("function_call", "custom_tool_call"), F.array(call))
-        .when(t.isin("function_call_output", "custom_tool_call_output"), F.array(output))
-        .when(t == "reasoning", F.array(part("thinking", summary)))
-        .otherwise(content_parts(vget(item, "$.content", "variant")))
+    return (
+        f"CASE WHEN {s_is_string(content)} THEN array({s_part(repr('text'), text=s_get(content, '$'))}) "
+        f"WHEN {s_is_array(content)} THEN transform({s_arr(content)}, {lv} -> {one}) "
+        f"ELSE {EMPTY_PARTS} END"
     )
-    return message(_role(item), parts)
 
 
-def responses_messages(body: Column) -> Column:
-    instructions = vget(body, "$.instructions")
-    sys_parts = F.when(instructions.isNotNull(), F.array(part("text", instructions))).otherwise(F.array().cast(f"array<{PART_TYPE}>"))
-    inp = vget(body, "$.input", "variant")
-    items = F.when(is_string(inp), F.array(message(F.lit("user"), F.array(part("text", vget(inp, "$")))))).otherwise(
-        F.transform(arr(inp), responses_item_message)
-    )
-    return F.concat(_system_message(sys_parts), items)
+def s_role(x: str) -> str:
+    r = s_get(x, "$.role")
+    return f"CASE WHEN {r} = 'developer' THEN 'system' WHEN {r} = 'model' THEN 'assistant' ELSE {r} END"
 
 
-def gemini_parts(parts: Column) -> Column:
-    def one(p: Column) -> Column:
-        thought = F.coalesce(vget(p, "$.thought", "boolean"), F.lit(False))
-        return (
-            F.when(vget(p, "$.functionCall", "variant").isNotNull(), part("tool_call", tool_name=vget(p, "$.functionCall.name"), arguments=json_text(vget(p, "$.functionCall.args", "variant"))))
-            .when(vget(p, "$.functionResponse", "variant").isNotNull(), part("tool_result", text=json_text(vget(p, "$.functionResponse.response", "variant")), tool_name=vget(p, "$.functionResponse.name")))
-            .when(vget(p, "$.inlineData", "variant").isNotNull(), part("image", mime=vget(p, "$.inlineData.mimeType"), data=vget(p, "$.inlineData.data")))
-            .when(vget(p, "$.fileData", "variant").isNotNull(), part("image", mime=vget(p, "$.fileData.mimeType"), data=vget(p, "$.fileData.fileUri")))
-            .when(thought, part("thinking", vget(p, "$.text")))
-            .otherwise(part("text", vget(p, "$.text")))
-        )
+def s_system_message(parts: str) -> str:
+    return f"CASE WHEN size({parts}) > 0 THEN array({s_message(repr('system'), parts)}) ELSE {EMPTY_MESSAGES} END"
 
-    return F.transform(arr(parts), one)
 
+def s_openai_messages(body: str) -> str:
+    m = "om"
+    tool_calls = (
+        f"transform({s_arr(m, '$.tool_calls')}, tc -> "
+        f"{s_part(repr('tool_call'), call_id=s_get('tc', '$.id'), tool_name=s_get('tc', '$.function.name'), arguments=s_json_text(s_get('tc', '$.function.arguments', 'variant')))})"
+    )
+    content = s_get(m, "$.content", "variant")
+    result = f"array({s_part(repr('tool_result'), text=s_text_of(content, 'otp'), call_id=s_get(m, '$.tool_call_id'))})"
+    parts = f"CASE WHEN {s_get(m, '$.role')} = 'tool' THEN {result} ELSE concat({s_content_parts(content, 'op')}, {tool_calls}) END"
+    return f"transform({s_arr(body, '$.messages')}, {m} -> {s_message(s_role(m), parts)})"
+
+
+def s_claude_messages(body: str) -> str:
+    system = s_get(body, "$.system", "variant")
+    sys_parts = f"CASE WHEN {system} IS NOT NULL AND NOT coalesce(schema_of_variant({system}) = 'NULL', false) THEN {s_content_parts(system, 'cs')} ELSE {EMPTY_PARTS} END"
+    msgs = f"transform({s_arr(body, '$.messages')}, cm -> {s_message(s_role('cm'), s_content_parts(s_get('cm', '$.content', 'variant'), 'cp'))})"
+    return f"concat({s_system_message(sys_parts)}, {msgs})"
+
+
+def s_responses_item(it: str) -> str:
+    t = s_get(it, "$.type")
+    call = s_part(
+        repr("tool_call"),
+        call_id=f"coalesce({s_get(it, '$.call_id')}, {s_get(it, '$.id')})",
+        tool_name=s_get(it, "$.name"),
+        arguments=s_json_text(f"coalesce({s_get(it, '$.arguments', 'variant')}, {s_get(it, '$.input', 'variant')})"),
+    )
+    output = s_part(repr("tool_result"), text=s_json_text(s_get(it, "$.output", "variant")), call_id=s_get(it, "$.call_id"))
+    summary = f"array_join(transform({s_arr(it, '$.summary')}, rs -> coalesce({s_get('rs', '$.text')}, '')), '\\n')"
+    parts = (
+        f"CASE WHEN {t} IN ('function_call', 'custom_tool_call') THEN array({call}) "
+        f"WHEN {t} IN ('function_call_output', 'custom_tool_call_output') THEN array({output}) "
+        f"WHEN {t} = 'reasoning' THEN array({s_part(repr('thinking'), text=summary)}) "
+        f"ELSE {s_content_parts(s_get(it, '$.content', 'variant'), 'ip')} END"
+    )
+    return s_message(s_role(it), parts)
 
-def gemini_body(v: Column, fmt: Column) -> Column:
-    return F.when(fmt == "antigravity", vget(v, "$.request", "variant")).otherwise(v)
+
+def s_responses_messages(body: str) -> str:
+    instructions = s_get(body, "$.instructions")
+    sys_parts = f"CASE WHEN {instructions} IS NOT NULL THEN array({s_part(repr('text'), text=instructions)}) ELSE {EMPTY_PARTS} END"
+    inp = s_get(body, "$.input", "variant")
+    user_text = s_message(repr("user"), "array(" + s_part(repr("text"), text=s_get(inp, "$")) + ")")
+    items = (
+        f"CASE WHEN {s_is_string(inp)} THEN array({user_text}) "
+        f"ELSE transform({s_arr(inp)}, ri -> {s_responses_item('ri')}) END"
+    )
+    return f"concat({s_system_message(sys_parts)}, {items})"
+
+
+def s_gemini_parts(parts: str, lv: str) -> str:
+    thought = f"coalesce({s_get(lv, '$.thought', 'boolean')}, false)"
+    one = (
+        f"CASE WHEN {s_get(lv, '$.functionCall', 'variant')} IS NOT NULL THEN "
+        f"{s_part(repr('tool_call'), tool_name=s_get(lv, '$.functionCall.name'), arguments=s_json_text(s_get(lv, '$.functionCall.args', 'variant')))} "
+        f"WHEN {s_get(lv, '$.functionResponse', 'variant')} IS NOT NULL THEN "
+        f"{s_part(repr('tool_result'), text=s_json_text(s_get(lv, '$.functionResponse.response', 'variant')), tool_name=s_get(lv, '$.functionResponse.name'))} "
+        f"WHEN {s_get(lv, '$.inlineData', 'variant')} IS NOT NULL THEN {s_part(repr('image'), mime=s_get(lv, '$.inlineData.mimeType'), data=s_get(lv, '$.inlineData.data'))} "
+        f"WHEN {s_get(lv, '$.fileData', 'variant')} IS NOT NULL THEN {s_part(repr('image'), mime=s_get(lv, '$.fileData.mimeType'), data=s_get(lv, '$.fileData.fileUri'))} "
+        f"WHEN {thought} THEN {s_part(repr('thinking'), text=s_get(lv, '$.text'))} "
+        f"ELSE {s_part(repr('text'), text=s_get(lv, '$.text'))} END"
+    )
+    return f"transform({s_arr(parts)}, {lv} -> {one})"
+
+
+def s_gemini_messages(body: str) -> str:
+    sys_parts = s_gemini_parts(s_get(body, "$.systemInstruction.parts", "variant"), "gsp")
+    msgs = f"transform({s_arr(body, '$.contents')}, gc -> {s_message(s_role('gc'), s_gemini_parts(s_get('gc', '$.parts', 'variant'), 'gp'))})"
+    return f"concat({s_system_message(sys_parts)}, {msgs})"
+
+
+def s_interactions_messages(body: str) -> str:
+    system = s_get(body, "$.system_instruction", "variant")
+    sys_text = f"CASE WHEN {s_is_string(system)} THEN {s_get(system, '$')} ELSE {s_text_of(s_get(system, '$.parts', 'variant'), 'isp')} END"
+    sys_parts = f"CASE WHEN ({sys_text}) IS NOT NULL THEN array({s_part(repr('text'), text=sys_text)}) ELSE {EMPTY_PARTS} END"
+    inp = s_get(body, "$.input", "variant")
+    s = "st"
+    t = s_get(s, "$.type")
+    role = f"CASE WHEN {t} = 'user_input' THEN 'user' WHEN {t} = 'model_output' THEN 'assistant' ELSE {s_role(s)} END"
+    cid = f"coalesce({s_get(s, '$.call_id')}, {s_get(s, '$.id')})"
+    call = s_part(repr("tool_call"), call_id=cid, tool_name=s_get(s, "$.name"), arguments=s_json_text(s_get(s, "$.arguments", "variant")))
+    result = s_part(
+        repr("tool_result"),
+        text=f"coalesce({s_json_text(s_get(s, '$.result', 'variant'))}, {s_text_of(s_get(s, '$.content', 'variant'), 'srp')})",
+        call_id=cid,
+        tool_name=s_get(s, "$.name"),
+    )
+    parts = (
+        f"CASE WHEN {t} IN ('function_call', 'tool_call') THEN array({call}) "
+        f"WHEN {t} IN ('function_result', 'tool_result') THEN array({result}) "
+        f"ELSE {s_content_parts(s_get(s, '$.content', 'variant'), 'sp')} END"
+    )
+    steps = (
+        f"CASE WHEN {s_is_string(inp)} THEN array({s_message(repr('user'), 'array(' + s_part(repr('text'), text=s_get(inp, '$')) + ')')}) "
+        f"ELSE transform({s_arr(inp)}, {s} -> {s_message(role, parts)}) END"
+    )
+    return f"concat({s_system_message(sys_parts)}, {steps})"
 
 
-def gemini_messages(body: Column) -> Column:
-    sys_parts = gemini_parts(vget(body, "$.systemInstruction.parts", "variant"))
-    msgs = F.transform(arr(body, "$.contents"), lambda c: message(_role(c), gemini_parts(vget(c, "$.parts", "variant"))))
-    return F.concat(_system_message(sys_parts), msgs)
-
-
-def interactions_messages(body: Column) -> Column:
-    system = vget(body, "$.system_instruction", "variant")
-    sys_text = F.when(is_string(system), vget(system, "$")).otherwise(text_of(vget(system, "$.parts", "variant")))
-    sys_parts = F.when(sys_text.isNotNull(), F.array(part("text", sys_text))).otherwise(F.array().cast(f"array<{PART_TYPE}>"))
-    inp = vget(body, "$.input", "variant")
-
-    def step(s: Column) -> Column:
-        t = vget(s, "$.type")
-        role = F.when(t == "user_input", F.lit("user")).when(t == "model_output", F.lit("assistant")).otherwise(_role(s))
-        call = part(
-            "tool_call",
-            call_id=F.coalesce(vget(s, "$.call_id"), vget(s, "$.id")),
-            tool_name=vget(s, "$.name"),
-            arguments=json_text(vget(s, "$.arguments", "variant")),
-        )
-        result = part(
-            "tool_result",
-            text=F.coalesce(json_text(vget(s, "$.result", "variant")), text_of(vget(s, "$.content", "variant"))),
-            call_id=F.coalesce(vget(s, "$.call_id"), vget(s, "$.id")),
-            tool_name=vget(s, "$.name"),
-        )
-        parts = (
-            F.when(t.isin("function_call", "tool_call"), F.array(call))
-            .when(t.isin("function_result", "tool_result"), F.array(result))
-            .otherwise(content_parts(vget(s, "$.content", "variant")))
-        )
-        return message(role, parts)
-
-    steps = F.when(is_string(inp), F.array(message(F.lit("user"), F.array(part("text", vget(inp, "$")))))).otherwise(F.transform(arr(inp), step))
-    return F.concat(_system_message(sys_parts), steps)
-
-
-def request_messages(v: Column, fmt: Column) -> Column:
-    """array<struct<role, parts>> of a request in any of the seven formats."""
+def request_messages_sql(v: str = "v", fmt: str = "format") -> str:
+    body_g = f"CASE WHEN {fmt} = 'antigravity' THEN {s_get(v, '$.request', 'variant')} ELSE {v} END"
     return (
-        F.when(fmt == "openai", openai_messages(v))
-        .when(fmt == "claude", claude_messages(v))
-        .when(fmt.isin("openai-response", "codex"), responses_messages(v))
-        .when(fmt.isin("gemini", "antigravity"), gemini_messages(gemini_body(v, fmt)))
-        .when(fmt == "interactions", interactions_messages(v))
+        f"CASE WHEN {fmt} = 'openai' THEN {s_openai_messages(v)} "
+        f"WHEN {fmt} = 'claude' THEN {s_claude_messages(v)} "
+        f"WHEN {fmt} IN ('openai-response', 'codex') THEN {s_responses_messages(v)} "
+        f"WHEN {fmt} IN ('gemini', 'antigravity') THEN {s_gemini_messages(body_g)} "
+        f"WHEN {fmt} = 'interactions' THEN {s_interactions_messages(v)} END"
     )
+
+
+def request_messages(v: str = "v", fmt: str = "format") -> Column:
+    """array<struct<role, parts>> of a request in any of the seven formats.
+
+    ``v`` names the parsed payload column and ``fmt`` the format column.
+    """
+    return F.expr(request_messages_sql(v, fmt))

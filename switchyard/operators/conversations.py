@@ -29,12 +29,22 @@ def parsed(requests: DataFrame) -> DataFrame:
 
 
 def with_messages(requests: DataFrame) -> DataFrame:
-    return parsed(requests).withColumn("messages", request_messages(F.col("v"), F.col("format")))
+    return parsed(requests).withColumn("messages", request_messages("v", "format"))
+
+
+def exploded_messages(requests: DataFrame, *keep: str) -> DataFrame:
+    """One row per message (msg_idx, m) of each parseable request.
+
+    The generator consumes the parser expression directly, so the optimizer
+    has no alias to copy into several places.
+    """
+    rows = requests.select("request_id", "format", *keep, F.try_parse_json(F.col("payload")).alias("v"))
+    return rows.select("request_id", "format", *keep, F.posexplode(request_messages("v", "format")).alias("msg_idx", "m"))
 
 
 def conversation_parts(requests: DataFrame) -> DataFrame:
     """One row per message part of every parseable request, in message order."""
-    msgs = with_messages(requests).select("request_id", "format", F.posexplode("messages").alias("msg_idx", "m"))
+    msgs = exploded_messages(requests)
     parts = msgs.select("request_id", "format", "msg_idx", F.col("m.role").alias("role"), F.posexplode("m.parts").alias("part_idx", "p"))
     return parts.select(
         "request_id",
@@ -54,23 +64,31 @@ def _message_text(m: Column) -> Column:
     return F.array_join(F.transform(F.filter(m["parts"], lambda p: p["kind"] == "text"), lambda p: F.coalesce(p["text"], F.lit(""))), "\n")
 
 
-def root_id_column(messages: Column, fmt: Column, scope: Column, v: Column) -> Column:
-    """SHA-256 over format, caller scope, leading instructions (first 50 characters
-    each), the first user turn's text and any Gemini cache name; null without a user turn."""
-    indexed = F.transform(messages, lambda m, i: F.struct(i.alias("i"), m["role"].alias("role"), _message_text(m).alias("t")))
-    first_user = F.try_element_at(F.filter(indexed, lambda m: m["role"] == "user"), F.lit(1))
+def with_root_id(df: DataFrame, messages: str = "messages", fmt: str = "format", scope: str = "caller_scope", v: str = "v") -> DataFrame:
+    """Adds ``root_id``: SHA-256 over format, caller scope, leading instructions
+    (first 50 characters each), the first user turn's text and any Gemini
+    cache name; null without a user turn.
+
+    Message texts and the first user position are computed once each, so the
+    cost stays linear in the number of messages.
+    """
+    texts = F.transform(F.col(messages), lambda m: F.struct(m["role"].alias("role"), _message_text(m).alias("t")))
+    staged = df.withColumn("_texts", texts)
+    staged = staged.withColumn("_first_user", F.array_position(F.transform(F.col("_texts"), lambda m: m["role"]), "user").cast("int"))
+    fu = F.col("_first_user")
     leading = F.transform(
-        F.filter(indexed, lambda m: (m["role"] == "system") & (m["i"] < first_user["i"])), lambda m: F.substring(m["t"], 1, 50)
+        F.filter(F.slice(F.col("_texts"), 1, F.greatest(fu - 1, F.lit(0))), lambda m: m["role"] == "system"),
+        lambda m: F.substring(m["t"], 1, 50),
     )
-    cache = F.coalesce(vget(v, "$.cachedContent"), vget(v, "$.request.cachedContent"))
-    key = F.to_json(F.struct(fmt.alias("f"), scope.alias("s"), leading.alias("i"), first_user["t"].alias("u"), cache.alias("c")))
-    return F.when(first_user.isNotNull(), F.sha2(key, 256))
+    cache = F.coalesce(vget(F.col(v), "$.cachedContent"), vget(F.col(v), "$.request.cachedContent"))
+    user_text = F.try_element_at(F.col("_texts"), F.greatest(fu, F.lit(1)))["t"]
+    key = F.to_json(F.struct(F.col(fmt).alias("f"), F.col(scope).alias("s"), leading.alias("i"), user_text.alias("u"), cache.alias("c")))
+    return staged.withColumn("root_id", F.when(fu > 0, F.sha2(key, 256))).drop("_texts", "_first_user")
 
 
 def conversation_roots(requests: DataFrame) -> DataFrame:
     """The same root id for every request of one growing conversation."""
-    m = with_messages(requests)
-    return m.select("request_id", root_id_column(F.col("messages"), F.col("format"), F.col("caller_scope"), F.col("v")).alias("root_id"))
+    return with_root_id(with_messages(requests)).select("request_id", "root_id")
 
 
 # Session id sources in order of precedence: ('header', name) or ('body', JSON path).
@@ -135,10 +153,8 @@ def assign_session_columns(requests: DataFrame) -> DataFrame:
     """Adds ``source``, ``session_id``, ``root_id`` and ``candidates`` to parseable requests;
     unparseable bodies still get header candidates."""
     v = F.try_parse_json(F.col("payload"))
-    staged = requests.withColumn("v", v).withColumn("messages", request_messages(F.col("v"), F.col("format")))
-    staged = staged.withColumn(
-        "root_id", root_id_column(F.col("messages"), F.col("format"), F.col("caller_scope"), F.col("v"))
-    ).withColumn("candidates", session_candidates(F.col("headers"), F.col("v")))
+    staged = requests.withColumn("v", v).withColumn("messages", request_messages("v", "format"))
+    staged = with_root_id(staged).withColumn("candidates", session_candidates(F.col("headers"), F.col("v")))
     valid = F.filter(F.col("candidates"), lambda c: valid_session_id(c["value"]))
     first = F.try_element_at(valid, F.lit(1))
     return staged.select(
@@ -205,31 +221,43 @@ def link_sessions(assigned: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     Each request links its identifiers to its smallest one (a star, never all
     pairs); labels then propagate as the minimum over neighbours until no label
-    changes.  Lineage is cut with ``checkpoint()`` every round.
+    changes.  The edge list and every round's labels are written as tables in
+    the shared folder, so each round reads settled inputs and a lost executor
+    never replays earlier rounds.  No cap is put on component size.
     """
-    from switchyard.session import shared_dir
+    from switchyard.session import materialize
 
-    shared_dir(assigned.sparkSession)
     valid = F.filter(F.col("candidates"), lambda c: valid_session_id(c["value"]))
     ids = F.array_distinct(
-        F.concat(F.transform(valid, lambda c: c["value"]), F.when(F.col("root_id").isNotNull(), F.array(F.col("root_id"))).otherwise(F.array().cast("array<string>")))
+        F.concat(
+            F.transform(valid, lambda c: c["value"]),
+            F.when(F.col("root_id").isNotNull(), F.array(F.col("root_id"))).otherwise(F.array().cast("array<string>")),
+        )
     )
     rows = assigned.select("provider", "model", ids.alias("ids")).filter(F.size("ids") > 0)
-    hub = F.array_min("ids")
-    edges = rows.select("provider", "model", hub.alias("a"), F.explode("ids").alias("b"))
-    edges = edges.unionByName(edges.select("provider", "model", F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    star = rows.select("provider", "model", F.array_min("ids").alias("hub"), F.explode("ids").alias("member"))
+    edges = star.select(
+        "provider", "model", F.explode(F.array(F.struct(F.col("hub").alias("a"), F.col("member").alias("b")), F.struct(F.col("member").alias("a"), F.col("hub").alias("b")))).alias("e")
+    ).select("provider", "model", "e.a", "e.b").distinct()
+    edges = materialize(edges, "session-edges")
     key = ["provider", "model"]
-    labels = edges.groupBy(*key, F.col("a").alias("identifier")).agg(F.min(F.least("a", "b")).alias("component"))
-    labels = labels.checkpoint()
+    labels = materialize(
+        edges.groupBy(*key, F.col("a").alias("identifier")).agg(F.min(F.least("a", "b")).alias("component")), "session-labels"
+    )
     for _ in range(max_rounds):
         nb = edges.join(labels.withColumnRenamed("identifier", "b").withColumnRenamed("component", "lb"), key + ["b"])
         proposed = nb.groupBy(*key, F.col("a").alias("identifier")).agg(F.min("lb").alias("cand"))
-        updated = labels.join(proposed, key + ["identifier"], "left").select(
-            *key, "identifier", F.least("component", F.coalesce("cand", "component")).alias("component"), (F.coalesce(F.col("cand") < F.col("component"), F.lit(False))).alias("_changed")
-        ).checkpoint()
-        changed = updated.filter("_changed").limit(1).count()
+        updated = materialize(
+            labels.join(proposed, key + ["identifier"], "left").select(
+                *key,
+                "identifier",
+                F.least("component", F.coalesce("cand", "component")).alias("component"),
+                F.coalesce(F.col("cand") < F.col("component"), F.lit(False)).alias("_changed"),
+            ),
+            "session-labels",
+        )
         labels = updated.drop("_changed")
-        if changed == 0:
+        if updated.filter("_changed").limit(1).count() == 0:
             break
     return labels.select("provider", "model", "identifier", "component")
 
@@ -471,6 +499,10 @@ def repair_tool_pairs(assigned: DataFrame) -> DataFrame:
         "request_id", "session_id", "ts", "continues", "pos",
         vget(F.col("it"), "$.type").alias("type"), vget(F.col("it"), "$.call_id").alias("call_id"),
     )
+    from switchyard.session import materialize
+
+    # Items feed both sides of the history join; compute them once.
+    items = materialize(items, "response-items")
     tool_kinds = ("function_call", "function_call_output")
     is_tool = F.col("type").isin(*tool_kinds)
     items = items.filter(~is_tool | (F.col("call_id").isNotNull() & (F.trim(F.col("call_id")) != "")))
@@ -696,6 +728,25 @@ def label_reasoning(requests: DataFrame) -> DataFrame:
 MAX_NAME_BYTES = 64
 
 
+def _gemini_legal(n: Column) -> Column:
+    cleaned = F.regexp_replace(n, r"[^A-Za-z0-9_.:\-]", "_")
+    prefixed = F.when(cleaned.rlike(r"^[A-Za-z_]"), cleaned).otherwise(F.concat(F.lit("_"), cleaned))
+    return F.substring(prefixed, 1, MAX_NAME_BYTES)
+
+
+def _gemini_bump(n: Column, orig: Column, k: Column) -> Column:
+    return F.concat(F.substring(n, 1, MAX_NAME_BYTES - 13), F.lit("_"), F.substring(F.sha2(F.concat(orig, k.cast("string")), 256), 1, 12))
+
+
+def _codex_legal(n: Column) -> Column:
+    return _bytes_prefix(n, MAX_NAME_BYTES)
+
+
+def _codex_bump(n: Column, orig: Column, k: Column) -> Column:
+    tag = F.concat(F.lit("_"), k.cast("string"))
+    return F.concat(_bytes_prefix(n, F.lit(MAX_NAME_BYTES) - F.length(tag)), tag)
+
+
 def _name_step(legal, bump):
     """Fold step giving each name the first legal form not used earlier in the request."""
 
@@ -720,31 +771,20 @@ def normalize_tool_names(requests: DataFrame, targets=("gemini", "codex")) -> Da
     decls = tool_declarations(requests)
     per_req = decls.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("position", "name"))).alias("_n"))
     names = F.array_distinct(F.transform(F.col("_n"), lambda x: x["name"]))
-    outs = []
-    for target in targets:
-        if target == "gemini":
-            def legal(n: Column) -> Column:
-                cleaned = F.regexp_replace(n, r"[^A-Za-z0-9_.:\-]", "_")
-                prefixed = F.when(cleaned.rlike(r"^[A-Za-z_]"), cleaned).otherwise(F.concat(F.lit("_"), cleaned))
-                return F.substring(prefixed, 1, MAX_NAME_BYTES)
-
-            def bump(n: Column, orig: Column, k: Column) -> Column:
-                return F.concat(F.substring(n, 1, MAX_NAME_BYTES - 13), F.lit("_"), F.substring(F.sha2(F.concat(orig, k.cast("string")), 256), 1, 12))
-        else:
-            def legal(n: Column) -> Column:
-                return _bytes_prefix(n, MAX_NAME_BYTES)
-
-            def bump(n: Column, orig: Column, k: Column) -> Column:
-                tag = F.concat(F.lit("_"), k.cast("string"))
-                return F.concat(_bytes_prefix(n, F.lit(MAX_NAME_BYTES) - F.length(tag)), tag)
-
-        init = F.array().cast("array<struct<name:string,new_name:string>>")
-
-        mapped = F.aggregate(names, init, _name_step(legal, bump))
-        outs.append(per_req.select("request_id", F.lit(target).alias("target"), F.explode(mapped).alias("m")))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
+    rules = {
+        "gemini": (_gemini_legal, _gemini_bump),
+        "codex": (_codex_legal, _codex_bump),
+    }
+    init = F.array().cast("array<struct<name:string,new_name:string>>")
+    per_target = F.array(
+        *[
+            F.struct(F.lit(t).alias("target"), F.aggregate(names, init, _name_step(*rules[t])).alias("mapped"))
+            for t in targets
+        ]
+    )
+    out = per_req.select("request_id", F.explode(per_target).alias("t")).select(
+        "request_id", F.col("t.target").alias("target"), F.explode("t.mapped").alias("m")
+    )
     return out.select("request_id", "target", F.col("m.name").alias("name"), F.col("m.new_name").alias("new_name"))
 
 
@@ -758,13 +798,17 @@ def normalize_item_ids(requests: DataFrame) -> DataFrame:
     ids = parts.select("request_id", "call_id", "kind").groupBy("request_id", "call_id").agg(
         F.max((F.col("kind") == "tool_call").cast("int")).alias("_is_call")
     )
-    claude = ids.select("request_id", F.lit("claude").alias("target"), F.col("call_id").alias("id"), F.regexp_replace("call_id", r"[^A-Za-z0-9_\-]", "_").alias("new_id"))
+    claude = F.regexp_replace("call_id", r"[^A-Za-z0-9_\-]", "_")
     prefixed = F.when(F.col("call_id").rlike(r"^(fc_|msg_)"), F.col("call_id")).otherwise(F.concat(F.lit("fc_"), F.col("call_id")))
-    shortened = F.when(
+    codex = F.when(
         F.length(prefixed) > MAX_ITEM_ID, F.concat(F.substring(prefixed, 1, 47), F.lit("_"), F.substring(F.sha2(prefixed, 256), 1, 16))
     ).otherwise(prefixed)
-    codex = ids.select("request_id", F.lit("codex").alias("target"), F.col("call_id").alias("id"), shortened.alias("new_id"))
-    return claude.unionByName(codex)
+    both = F.array(
+        F.struct(F.lit("claude").alias("target"), claude.alias("new_id")),
+        F.struct(F.lit("codex").alias("target"), codex.alias("new_id")),
+    )
+    out = ids.select("request_id", F.col("call_id").alias("id"), F.explode(both).alias("t"))
+    return out.select("request_id", F.col("t.target").alias("target"), "id", F.col("t.new_id").alias("new_id"))
 
 
 SALVAGE_PAIR = r"""([A-Za-z_][A-Za-z0-9_\-]*)\s*[:=]\s*("[^"]*"|'[^']*'|[^,;}\s][^,;}]*)"""
@@ -812,7 +856,7 @@ IMAGE_EXTENSIONS = {"png": "image/png", "jpg": "image/jpeg", "jpeg": "image/jpeg
 
 def media_table(requests: DataFrame) -> DataFrame:
     """One row per image part: MIME type and decoded size of inline base64 data."""
-    msgs = with_messages(requests).select("request_id", F.posexplode("messages").alias("msg_idx", "m"))
+    msgs = exploded_messages(requests)
     parts = msgs.select("request_id", "msg_idx", F.posexplode("m.parts").alias("part_idx", "p")).filter(F.col("p.kind") == "image")
     data = F.col("p.data")
     payload = F.when(data.startswith("data:"), F.regexp_extract(data, r"^data:[^,]*;base64,(.*)$", 1)).when(

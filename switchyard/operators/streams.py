@@ -28,15 +28,12 @@ def _get(v: Column, path: str, typ: str = "string") -> Column:
     return F.try_variant_get(v, path, typ)
 
 
-def _last_present(value: Column, order: Column = F.col("seq")) -> Column:
-    """Value of the row with the highest order among rows where it is present."""
+def _last_present(value: Column, order: Column | None = None) -> Column:
+    """Value of the row with the highest order (default seq) among rows where it is present."""
+    order = F.col("seq") if order is None else order
     return F.max_by(value, F.when(value.isNotNull(), order))
 
 
-def _first_present(value: Column, order: Column = F.col("seq")) -> Column:
-    return F.min_by(value, F.when(value.isNotNull(), order))
-
-
 def final_stream_usage(chunks: DataFrame) -> DataFrame:
     """One final usage per streamed response (never a sum of chunks).
 

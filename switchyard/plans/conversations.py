@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from switchyard.operators import conversations as conv
+from switchyard.session import materialize
 from switchyard.sources.tables import load
 
 
@@ -25,7 +26,9 @@ def assign_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conv.link_sessions(conv.assign_session_columns(_requests(spark, tables_dir)))
+    """Identifiers are parsed once into a table, then linked round by round."""
+    assigned = conv.assign_session_columns(_requests(spark, tables_dir)).select("provider", "model", "candidates", "root_id")
+    return conv.link_sessions(materialize(assigned, "session-candidates"))
 
 
 def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +36,8 @@ def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sessions = conv.sessionize(conv.assign_session_columns(_requests(spark, tables_dir)))
+    """Sessions (written once, as they feed two aggregates) joined to usage."""
+    sessions = materialize(conv.sessionize(conv.assign_session_columns(_requests(spark, tables_dir))), "sessions")
     return conv.session_usage(sessions, load(spark, tables_dir, "usage_feed"))
 
 
