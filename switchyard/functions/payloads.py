@@ -256,9 +256,22 @@ def request_messages_sql(v: str = "v", fmt: str = "format") -> str:
     )
 
 
+_EXPR_CACHE: dict = {}
+
+
+def cached_expr(sql: str) -> Column:
+    """``F.expr(sql)``, parsed once per Spark context; large expressions are reused."""
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), sql)
+    if key not in _EXPR_CACHE:
+        _EXPR_CACHE[key] = F.expr(sql)
+    return _EXPR_CACHE[key]
+
+
 def request_messages(v: str = "v", fmt: str = "format") -> Column:
     """array<struct<role, parts>> of a request in any of the seven formats.
 
     ``v`` names the parsed payload column and ``fmt`` the format column.
     """
-    return F.expr(request_messages_sql(v, fmt))
+    return cached_expr(request_messages_sql(v, fmt))

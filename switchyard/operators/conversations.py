@@ -680,48 +680,47 @@ def level_to_budget(level: Column) -> Column:
     return m[F.lower(level)]
 
 
-def label_reasoning(requests: DataFrame) -> DataFrame:
-    """Base model, reasoning level and budget, and summary intent per request."""
-    rows = parsed(requests)
+def with_reasoning(rows: DataFrame) -> DataFrame:
+    """Adds ``base_model``, ``r_source``, ``r_level``, ``r_budget`` and ``r_summary``.
+
+    A '(suffix)' that is a level or an integer budget beats the body's setting.
+    """
     v, fmt = F.col("v"), F.col("format")
     suffix = model_suffix(F.col("model"))
-    suffix_level = F.when(F.lower(suffix).isin(*LEVEL_BUDGETS), F.lower(suffix))
-    suffix_budget = F.when(suffix.rlike(r"^-?\d+$"), suffix.try_cast("int"))
-    body_level = (
-        F.when(fmt == "openai", vget(v, "$.reasoning_effort"))
-        .when(fmt.isin("openai-response", "codex"), vget(v, "$.reasoning.effort"))
-    )
     gem = gemini_body(v, fmt)
-    body_budget = (
-        F.when(fmt == "claude", vget(v, "$.thinking.budget_tokens", "int"))
-        .when(fmt.isin("gemini", "antigravity"), F.coalesce(vget(gem, "$.generationConfig.thinkingConfig.thinkingBudget", "int"), vget(gem, "$.thinkingConfig.thinkingBudget", "int")))
-    )
     staged = rows.select(
-        "request_id",
+        "*",
         base_model(F.col("model")).alias("base_model"),
-        suffix_level.alias("sl"),
-        suffix_budget.alias("sb"),
-        F.lower(body_level).alias("bl"),
-        body_budget.alias("bb"),
-        vget(v, "$.reasoning.summary").alias("summary"),
-    )
-    sl, sb, bl, bb = (F.col(c) for c in ("sl", "sb", "bl", "bb"))
-    from_suffix = sl.isNotNull() | sb.isNotNull()
-    from_body = bl.isNotNull() | bb.isNotNull()
-    level = F.when(sl.isNotNull(), sl).when(sb.isNotNull(), budget_to_level(sb)).when(bl.isNotNull(), bl).when(bb.isNotNull(), budget_to_level(bb))
-    budget = (
-        F.when(sl.isNotNull(), level_to_budget(sl))
-        .when(sb.isNotNull(), sb)
-        .when(bl.isNotNull(), level_to_budget(bl))
-        .when(bb.isNotNull(), bb)
+        F.when(F.lower(suffix).isin(*LEVEL_BUDGETS), F.lower(suffix)).alias("_sl"),
+        F.when(suffix.rlike(r"^-?\d+$"), suffix.try_cast("int")).alias("_sb"),
+        F.lower(
+            F.when(fmt == "openai", vget(v, "$.reasoning_effort")).when(fmt.isin("openai-response", "codex"), vget(v, "$.reasoning.effort"))
+        ).alias("_bl"),
+        F.when(fmt == "claude", vget(v, "$.thinking.budget_tokens", "int"))
+        .when(
+            fmt.isin("gemini", "antigravity"),
+            F.coalesce(vget(gem, "$.generationConfig.thinkingConfig.thinkingBudget", "int"), vget(gem, "$.thinkingConfig.thinkingBudget", "int")),
+        )
+        .alias("_bb"),
+        vget(v, "$.reasoning.summary").alias("r_summary"),
     )
-    return staged.select(
+    sl, sb, bl, bb = (F.col(c) for c in ("_sl", "_sb", "_bl", "_bb"))
+    level = F.when(sl.isNotNull(), sl).when(sb.isNotNull(), budget_to_level(sb)).when(bl.isNotNull(), bl).when(bb.isNotNull(), budget_to_level(bb))
+    budget = F.when(sl.isNotNull(), level_to_budget(sl)).when(sb.isNotNull(), sb).when(bl.isNotNull(), level_to_budget(bl)).when(bb.isNotNull(), bb)
+    source = F.when(sl.isNotNull() | sb.isNotNull(), F.lit("suffix")).when(bl.isNotNull() | bb.isNotNull(), F.lit("body"))
+    return staged.withColumns({"r_source": source, "r_level": level, "r_budget": budget.cast("int")}).drop("_sl", "_sb", "_bl", "_bb")
+
+
+def label_reasoning(requests: DataFrame) -> DataFrame:
+    """Base model, reasoning level and budget, and summary intent per request."""
+    out = with_reasoning(parsed(requests))
+    return out.select(
         "request_id",
         "base_model",
-        F.when(from_suffix, F.lit("suffix")).when(from_body, F.lit("body")).alias("source"),
-        level.alias("level"),
-        budget.cast("int").alias("budget"),
-        "summary",
+        F.col("r_source").alias("source"),
+        F.col("r_level").alias("level"),
+        F.col("r_budget").alias("budget"),
+        F.col("r_summary").alias("summary"),
     )
 
 
