@@ -542,3 +542,109 @@ def drop_output_items(chunks: DataFrame, item_type: str = "reasoning") -> DataFr
     kept = staged.filter(F.col("oi").isNull() | ~F.array_contains(F.col("_dropped"), F.col("oi")))
     lowered = F.col("oi") - F.size(F.filter(F.col("_dropped"), lambda d: d < F.col("oi")))
     return kept.select("attempt_id", "seq", "event", F.when(F.col("oi").isNotNull(), lowered).cast("int").alias("output_index"))
+
+
+# Model name under which image-tool usage is recorded when the request names none.
+IMAGE_TOOL_MODEL = "orion-image-1"
+
+
+def split_tool_usage(chunks: DataFrame, tool_model: str = IMAGE_TOOL_MODEL) -> DataFrame:
+    """Usage records from completed Responses events: the main record, plus a second
+    record under the image tool's model for ``response.tool_usage.image_gen``.
+
+    The extra record is skipped when the tool model is blank or all its
+    counters are 0.  Both come from one row through ``inline``.
+    """
+    ev = by_attempt(chunks, ("openai-response",))
+    v = F.col("v")
+    done = ev.filter(_get(v, "$.type") == "response.completed")
+
+    def usage_struct(node: Column, model: Column, is_tool: bool) -> Column:
+        i = F.coalesce(_get(node, "$.input_tokens", "long"), F.lit(0))
+        o = F.coalesce(_get(node, "$.output_tokens", "long"), F.lit(0))
+        t = F.coalesce(_get(node, "$.total_tokens", "long"), F.lit(0))
+        return F.struct(
+            model.alias("model"), F.lit(is_tool).alias("tool_usage"), i.alias("input_tokens"), o.alias("output_tokens"),
+            F.coalesce(_get(node, "$.input_tokens_details.cached_tokens", "long"), F.lit(0)).alias("cached_tokens"),
+            F.coalesce(_get(node, "$.output_tokens_details.reasoning_tokens", "long"), F.lit(0)).alias("reasoning_tokens"),
+            F.when(t > 0, t).otherwise(i + o).alias("total_tokens"),
+        )
+
+    main = usage_struct(_get(v, "$.response.usage", "variant"), _get(v, "$.response.model"), False)
+    node = _get(v, "$.response.tool_usage.image_gen", "variant")
+    model = F.coalesce(_get(node, "$.model"), F.lit(tool_model))
+    extra = usage_struct(node, model, True)
+    keep_extra = node.isNotNull() & (F.trim(model) != "") & (extra["input_tokens"] + extra["output_tokens"] + extra["total_tokens"] > 0)
+    records = F.filter(F.array(main, F.when(keep_extra, extra)), lambda x: x.isNotNull())
+    return done.select("request_id", "attempt_id", "seq", F.inline(records))
+
+
+def citations(chunks: DataFrame) -> DataFrame:
+    """Grounded Gemini answers cut into cited and plain spans by UTF-8 byte offset.
+
+    Supports are ordered by start; an overlap is clipped to the end of the
+    previous span; a span cites its first source; sources are distinct by
+    URL.  Returns one row per span with its source's URL and title.
+    """
+    ev = by_attempt(chunks, ("gemini",))
+    v = F.col("v")
+    staged = ev.filter(v.isNotNull()).select(
+        "attempt_id",
+        "seq",
+        F.array_join(
+            F.transform(
+                F.filter(F.coalesce(_get(v, "$.candidates[0].content.parts", "array<variant>"), F.array().cast("array<variant>")), lambda p: ~F.coalesce(F.try_variant_get(p, "$.thought", "boolean"), F.lit(False))),
+                lambda p: F.coalesce(F.try_variant_get(p, "$.text", "string"), F.lit("")),
+            ),
+            "",
+        ).alias("t"),
+        _get(v, "$.candidates[0].groundingMetadata", "variant").alias("g"),
+    )
+    per = staged.groupBy("attempt_id").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("seq", F.col("t").alias("x")))), lambda e: e["x"]), "").alias("answer"),
+        _last_present(F.to_json("g")).alias("g"),
+    ).filter(F.col("g").isNotNull())
+    g = F.try_parse_json(F.col("g"))
+    sources = F.transform(
+        F.coalesce(F.try_variant_get(g, "$.groundingChunks", "array<variant>"), F.array().cast("array<variant>")),
+        lambda c: F.struct(F.try_variant_get(c, "$.web.uri", "string").alias("url"), F.try_variant_get(c, "$.web.title", "string").alias("title")),
+    )
+    supports = F.transform(
+        F.coalesce(F.try_variant_get(g, "$.groundingSupports", "array<variant>"), F.array().cast("array<variant>")),
+        lambda s: F.struct(
+            F.coalesce(F.try_variant_get(s, "$.segment.startIndex", "int"), F.lit(0)).alias("start"),
+            F.try_variant_get(s, "$.segment.endIndex", "int").alias("end"),
+            F.try_element_at(F.try_variant_get(s, "$.groundingChunkIndices", "array<int>"), F.lit(1)).alias("src"),
+        ),
+    )
+    staged = per.select("attempt_id", F.encode("answer", "UTF-8").alias("bytes"), F.sort_array(supports).alias("sup"), sources.alias("sources"))
+    empty = F.array().cast("array<struct<start:int,end:int,src:int>>")
+
+    def clip(acc: Column, s: Column) -> Column:
+        prev_end = F.coalesce(F.try_element_at(acc, F.lit(-1))["end"], F.lit(0))
+        start = F.greatest(s["start"], prev_end)
+        return F.when(s["end"] > start, F.concat(acc, F.array(F.struct(start.alias("start"), s["end"].alias("end"), s["src"].alias("src"))))).otherwise(acc)
+
+    cited = F.aggregate(F.col("sup"), empty, clip)
+    staged = staged.withColumn("cited", cited)
+    gaps = F.transform(
+        F.sequence(F.lit(0), F.size("cited")),
+        lambda k: F.struct(
+            F.coalesce(F.when(k > 0, F.try_element_at(F.col("cited"), F.greatest(k, F.lit(1)))["end"]), F.lit(0)).alias("start"),
+            F.coalesce(F.try_element_at(F.col("cited"), k + 1)["start"], F.length(F.col("bytes")).cast("int")).alias("end"),
+            F.lit(None).cast("int").alias("src"),
+        ),
+    )
+    spans = F.array_sort(F.filter(F.concat(F.col("cited"), gaps), lambda s: s["end"] > s["start"]))
+    out = staged.select("attempt_id", "bytes", "sources", F.posexplode(spans).alias("span_idx", "s"))
+    src = F.try_element_at(F.col("sources"), F.col("s.src") + 1)
+    return out.select(
+        "attempt_id",
+        F.col("span_idx").cast("int"),
+        F.col("s.start").alias("start_byte"),
+        F.col("s.end").alias("end_byte"),
+        F.decode(F.substring(F.col("bytes"), F.col("s.start") + 1, F.col("s.end") - F.col("s.start")), "UTF-8").alias("text"),
+        F.col("s.src").isNotNull().alias("cited"),
+        src["url"].alias("source_url"),
+        src["title"].alias("source_title"),
+    )

@@ -94,3 +94,20 @@ def test_stream_failures_and_dropped_items(spark):
     assert fails == {2: (429, "slow"), 3: (400, "invalid_request_error")}
     kept = {r["seq"]: r["output_index"] for r in streams.drop_output_items(df).collect()}
     assert kept == {1: 0, 2: None, 3: None}
+
+
+def test_tool_usage_split_and_citations(spark):
+    done = {"type": "response.completed", "response": {"model": "orion-5", "usage": {"input_tokens": 10, "output_tokens": 5},
+            "tool_usage": {"image_gen": {"input_tokens": 3, "output_tokens": 7}}}}
+    zero = {"type": "response.completed", "response": {"usage": {"input_tokens": 1, "output_tokens": 1}, "tool_usage": {"image_gen": {"input_tokens": 0}}}}
+    rows = chunks("t1", "openai-response", [("response.completed", done)]) + chunks("t2", "openai-response", [("response.completed", zero)])
+    out = sorted((r["attempt_id"], r["model"], r["total_tokens"]) for r in streams.split_tool_usage(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert out == [("t1", "orion-5", 15), ("t1", "orion-image-1", 10), ("t2", None, 2)]
+    text = "Café is open. Tea is hot."
+    meta = {"groundingChunks": [{"web": {"uri": "u1", "title": "A"}}, {"web": {"uri": "u2", "title": "B"}}],
+            "groundingSupports": [{"segment": {"startIndex": 0, "endIndex": 14}, "groundingChunkIndices": [0]},
+                                  {"segment": {"startIndex": 10, "endIndex": 20}, "groundingChunkIndices": [1]}]}
+    g = chunks("g", "gemini", [(None, {"candidates": [{"content": {"parts": [{"text": text}]}, "finishReason": "STOP", "groundingMetadata": meta}]})])
+    spans = streams.citations(spark.createDataFrame(g, SCHEMA)).orderBy("span_idx").collect()
+    assert [(s["start_byte"], s["end_byte"], s["cited"], s["source_url"]) for s in spans] == [(0, 14, True, "u1"), (14, 20, True, "u2"), (20, 26, False, None)]
+    assert "".join(s["text"] for s in spans) == text
