@@ -94,3 +94,62 @@ def list_error_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quota_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return request_logs.quota_report(_files(spark, tables_dir))
+
+
+def usage_from_request_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token usage per upstream attempt recovered from captured responses.
+
+    Streamed bodies are cut into events and reduced by the stream rules (one
+    final usage, never a sum); whole JSON bodies are read at the usage
+    location of their format.
+    """
+    from switchyard.operators import streams
+    from switchyard.session import materialize
+
+    files = _files(spark, tables_dir)
+    # The files are parsed once; both the stream and the whole-body paths read the sections.
+    exchanges = materialize(request_logs.read_request_logs(files).select("path", "sections"), "exchanges")
+    events = request_logs.sse_events(files, exchanges)
+    first = events.groupBy("path", "attempt").agg(F.min_by("data", "seq").alias("_d0"), F.max("seq").alias("_n"))
+    fmt = (
+        F.when(F.col("_d0").contains('"message_start"'), F.lit("claude"))
+        .when(F.col("_d0").contains('"response.'), F.lit("openai-response"))
+        .when(F.col("_d0").contains('"candidates"'), F.lit("gemini"))
+        .otherwise(F.lit("openai"))
+    )
+    chunks = events.join(first.select("path", "attempt", fmt.alias("format")), ["path", "attempt"]).select(
+        F.col("path").alias("request_id"),
+        F.concat(F.col("path"), F.lit("#"), F.col("attempt").cast("string")).alias("attempt_id"),
+        "seq",
+        F.lit(None).cast("timestamp").alias("ts"),
+        "format",
+        "event",
+        "data",
+    )
+    streamed = streams.final_stream_usage(chunks).select(
+        F.regexp_extract("attempt_id", r"^(.*)#\d+$", 1).alias("path"),
+        F.regexp_extract("attempt_id", r"#(\d+)$", 1).cast("int").alias("n"),
+        F.lit(True).alias("streamed"),
+        "format", "input_tokens", "output_tokens", "reasoning_tokens", "cached_tokens",
+    )
+    attempts = request_logs.upstream_attempts(files, exchanges)
+    body = F.try_parse_json(F.col("response_body"))
+
+    def first_long(*paths: str):
+        return F.coalesce(*[F.try_variant_get(body, p, "long") for p in paths], F.lit(0))
+
+    whole = attempts.filter(body.isNotNull()).select(
+        "path",
+        "n",
+        F.lit(False).alias("streamed"),
+        F.when(F.try_variant_get(body, "$.usageMetadata", "variant").isNotNull(), "gemini")
+        .when(F.try_variant_get(body, "$.usage.prompt_tokens", "long").isNotNull(), "openai")
+        .when(F.try_variant_get(body, "$.usage.input_tokens", "long").isNotNull() & (F.try_variant_get(body, "$.type", "string") == "message"), "claude")
+        .when(F.try_variant_get(body, "$.usage", "variant").isNotNull(), "openai-response")
+        .alias("format"),
+        first_long("$.usage.prompt_tokens", "$.usage.input_tokens", "$.usageMetadata.promptTokenCount").alias("input_tokens"),
+        first_long("$.usage.completion_tokens", "$.usage.output_tokens", "$.usageMetadata.candidatesTokenCount").alias("output_tokens"),
+        first_long("$.usage.completion_tokens_details.reasoning_tokens", "$.usage.output_tokens_details.reasoning_tokens", "$.usageMetadata.thoughtsTokenCount").alias("reasoning_tokens"),
+        first_long("$.usage.prompt_tokens_details.cached_tokens", "$.usage.input_tokens_details.cached_tokens", "$.usage.cache_read_input_tokens", "$.usageMetadata.cachedContentTokenCount").alias("cached_tokens"),
+    ).filter(F.col("format").isNotNull())
+    return streamed.unionByName(whole)
