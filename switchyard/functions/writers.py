@@ -93,7 +93,11 @@ def _system_text(messages: str) -> str:
 
 
 def _turns(messages: str) -> str:
-    return f"filter({messages}, m -> m.role IS NULL OR m.role <> 'system')"
+    """Non-system messages with empty text parts removed (targets reject empty text blocks)."""
+    return (
+        f"transform(filter({messages}, m -> m.role IS NULL OR m.role <> 'system'), "
+        f"m -> named_struct('role', m.role, 'parts', filter(m.parts, p -> NOT (p.kind = 'text' AND coalesce(p.text, '') = ''))))"
+    )
 
 
 def _data_url(p: str) -> str:

@@ -99,3 +99,62 @@ def repair_tool_arguments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def media_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conv.media_table(_requests(spark, tables_dir))
+
+
+def rebuild_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from switchyard.operators import transcripts
+
+    assigned = conv.assign_session_columns(_requests(spark, tables_dir)).select("request_id", "session_id", "ts", "format", "model", "v")
+    return transcripts.rebuild_transcripts(assigned, load(spark, tables_dir, "stream_chunks"))
+
+
+def restore_reasoning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from switchyard.operators import transcripts
+
+    assigned = materialize(
+        conv.assign_session_columns(_requests(spark, tables_dir)).select("request_id", "session_id", "ts", "format", "v"), "claude-histories"
+    )
+    return transcripts.restore_reasoning(assigned, load(spark, tables_dir, "stream_chunks"))
+
+
+def mark_cache_breakpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from switchyard.operators import prompts
+
+    return prompts.mark_cache_breakpoints(_requests(spark, tables_dir))
+
+
+# Spark setting naming a folder of '<encoding>.tiktoken' vocabularies for exact counts.
+VOCAB_SETTING = "spark.switchyard.bpeVocabDir"
+
+
+def count_prompt_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from switchyard.operators import prompts
+
+    return prompts.count_prompt_tokens(_requests(spark, tables_dir), spark.conf.get(VOCAB_SETTING, None))
+
+
+def conform_reasoning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from switchyard.operators import reasoning
+
+    return reasoning.conform_reasoning(_requests(spark, tables_dir), load(spark, tables_dir, "model_catalog"))
+
+
+def clean_tool_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from switchyard.operators import schemas
+
+    return schemas.clean_tool_schemas(_requests(spark, tables_dir))
+
+
+# Payload rules applied to recorded bodies, in order.
+PAYLOAD_RULES = [
+    {"models": "orion-5*", "protocol": "openai-response", "defaults": {"reasoning.effort": "medium"}, "overrides": {"store": False}},
+    {"models": "lyra-*", "protocol": "claude", "defaults": {"max_tokens": 32000}, "delete": ["temperature"]},
+    {"models": "vega-*", "defaults": {"generationConfig.temperature": 1.0}},
+    {"protocol": "openai", "headers": {"User-Agent": "acme-cli/1.4.2"}, "overrides": {"stream_options.include_usage": True}},
+]
+
+
+def apply_payload_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from switchyard.operators import schemas
+
+    return schemas.apply_payload_rules(_requests(spark, tables_dir), PAYLOAD_RULES)
