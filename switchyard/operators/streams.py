@@ -28,6 +28,11 @@ def _get(v: Column, path: str, typ: str = "string") -> Column:
     return F.try_variant_get(v, path, typ)
 
 
+def _obj(x: Column) -> Column:
+    """The variant when it holds a JSON object; null for absent, JSON null or other kinds."""
+    return F.when(F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False)), x)
+
+
 def _last_present(value: Column, order: Column | None = None) -> Column:
     """Value of the row with the highest order (default seq) among rows where it is present."""
     order = F.col("seq") if order is None else order
@@ -46,12 +51,12 @@ def final_stream_usage(chunks: DataFrame) -> DataFrame:
     v = F.col("v")
     typ = _get(v, "$.type")
     claude_usage = F.coalesce(
-        F.when(typ == "message_start", _get(v, "$.message.usage", "variant")),
-        F.when(typ == "message_delta", _get(v, "$.usage", "variant")),
+        F.when(typ == "message_start", _obj(_get(v, "$.message.usage", "variant"))),
+        F.when(typ == "message_delta", _obj(_get(v, "$.usage", "variant"))),
     )
-    openai_usage = _get(v, "$.usage", "variant")
-    completed = F.when(typ == "response.completed", _get(v, "$.response.usage", "variant"))
-    gem_usage = _get(v, "$.usageMetadata", "variant")
+    openai_usage = _obj(_get(v, "$.usage", "variant"))
+    completed = F.when(typ == "response.completed", _obj(_get(v, "$.response.usage", "variant")))
+    gem_usage = _obj(_get(v, "$.usageMetadata", "variant"))
     gem_finish = _get(v, "$.candidates[0].finishReason")
     staged = ev.select(
         "attempt_id",
@@ -113,8 +118,8 @@ def final_stream_usage(chunks: DataFrame) -> DataFrame:
 def extract_openai_usage(chunks: DataFrame) -> DataFrame:
     """Per chunk usage of OpenAI and Responses payloads; prompt/completion names win."""
     ev = by_attempt(chunks, ("openai", "openai-response"))
-    u = F.coalesce(_get(F.col("v"), "$.usage", "variant"), _get(F.col("v"), "$.response.usage", "variant"))
-    staged = ev.select("attempt_id", "seq", u.alias("u")).filter(F.col("u").isNotNull() & (F.schema_of_variant(F.col("u")).startswith("OBJECT")))
+    u = F.coalesce(_obj(_get(F.col("v"), "$.usage", "variant")), _obj(_get(F.col("v"), "$.response.usage", "variant")))
+    staged = ev.select("attempt_id", "seq", u.alias("u")).filter(F.col("u").isNotNull())
     u = F.col("u")
     return staged.select(
         "attempt_id",
@@ -130,7 +135,7 @@ def extract_openai_usage(chunks: DataFrame) -> DataFrame:
 def extract_claude_usage(chunks: DataFrame) -> DataFrame:
     """Per chunk Claude usage: total = input + output + cache read + cache creation."""
     ev = by_attempt(chunks, ("claude",))
-    u = F.coalesce(_get(F.col("v"), "$.message.usage", "variant"), _get(F.col("v"), "$.usage", "variant"))
+    u = F.coalesce(_obj(_get(F.col("v"), "$.message.usage", "variant")), _obj(_get(F.col("v"), "$.usage", "variant")))
     staged = ev.select("attempt_id", "seq", u.alias("u")).filter(F.col("u").isNotNull())
     u = F.col("u")
 
@@ -151,7 +156,7 @@ def extract_claude_usage(chunks: DataFrame) -> DataFrame:
 def extract_gemini_usage(chunks: DataFrame) -> DataFrame:
     """Per chunk Gemini usage: input includes tool-use prompt, thoughts kept apart."""
     ev = by_attempt(chunks, ("gemini",))
-    staged = ev.select("attempt_id", "seq", _get(F.col("v"), "$.usageMetadata", "variant").alias("u")).filter(
+    staged = ev.select("attempt_id", "seq", _obj(_get(F.col("v"), "$.usageMetadata", "variant")).alias("u")).filter(
         F.col("u").isNotNull()
     )
     u = F.col("u")
@@ -199,7 +204,7 @@ def extract_interactions_usage(chunks: DataFrame) -> DataFrame:
     """Usage of Interactions-style replies: the first usage location present and
     the first spelling present of each counter."""
     ev = by_attempt(chunks)
-    u = F.coalesce(*[_get(F.col("v"), p, "variant") for p in INTERACTIONS_USAGE_PATHS])
+    u = F.coalesce(*[_obj(_get(F.col("v"), p, "variant")) for p in INTERACTIONS_USAGE_PATHS])
     staged = ev.select("attempt_id", "seq", "format", u.alias("u")).filter(F.col("u").isNotNull())
     u = F.col("u")
     counters = {
@@ -491,7 +496,7 @@ def terminal_usage(chunks: DataFrame, grace_minutes: int = 10) -> DataFrame:
         "seq",
         "ts",
         _get(v, "$.traceId").alias("trace"),
-        _get(v, "$.usageMetadata", "variant").alias("u"),
+        _obj(_get(v, "$.usageMetadata", "variant")).alias("u"),
         _get(v, "$.candidates[0].finishReason").isNotNull().alias("fin"),
     )
     bare_finish = F.col("fin") & F.col("u").isNull()

@@ -32,7 +32,7 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
     ) & _str(v, "$.timestamp").isNull()
     ts = parse_rfc3339(_str(v, "$.timestamp"))
     latency_kind = _kind(v, "$.latency_ms")
-    bad_latency = latency_kind.isNotNull() & ~latency_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "NULL") & ~latency_kind.startswith("DECIMAL(")
+    bad_latency = latency_kind.isNotNull() & ~latency_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "NULL")
     reason = (
         F.when(~is_obj, F.lit("not_json"))
         .when(ts.isNull(), F.lit("bad_timestamp"))
