@@ -157,6 +157,7 @@ def _backoff(level: int) -> dt.timedelta:
 
 
 def _cooldown_step(state, row):
+    """One outcome applied to (deadline, level); returns the new state and the output row."""
     deadline, level = state
     ts = row.ts.to_pydatetime() if hasattr(row.ts, "to_pydatetime") else row.ts
     cls = row.cls

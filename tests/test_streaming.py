@@ -60,3 +60,39 @@ def test_running_usage_and_first_outcome_stream(spark, small_tables):
     first = jobs.read_first_outcome(spark, os.path.join(base, "fo"), os.path.join(base, "fo-tools"))
     primary = feed.filter(F.col("model") != jobs.IMAGE_TOOL_MODEL)
     assert first.filter(F.col("model") != jobs.IMAGE_TOOL_MODEL).count() == primary.select("attempt_id").distinct().count()
+
+
+def test_cooldown_stream_matches_batch(spark, small_tables):
+    from switchyard.operators import health
+
+    base = tempfile.mkdtemp(prefix="stream-")
+    results = spark.read.parquet(f"{small_tables}/attempt_results.parquet")
+    src = os.path.join(base, "src")
+    results.write.parquet(src)
+    s = spark.readStream.schema(results.schema).parquet(src)
+    run_to_end(jobs.cooldown_stream(s, os.path.join(base, "out"), os.path.join(base, "ck")))
+    got = spark.read.parquet(os.path.join(base, "out")).drop("batch_id", "ts")
+    want = health.cooldown_timeline(results)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_feed_ingest_stream_restarts_without_repeats(spark, small_tables):
+    base = tempfile.mkdtemp(prefix="stream-")
+    lines = spark.read.parquet(f"{small_tables}/feed_lines.parquet")
+    src = os.path.join(base, "src")
+    lines.filter("line_no < 20").write.parquet(os.path.join(src, "a"))
+
+    def s():
+        return spark.readStream.schema(lines.schema).parquet(src + "/*")
+
+    usage, rejects, ck = (os.path.join(base, n) for n in ("usage", "rejects", "ck"))
+    run_to_end(jobs.ingest_feed(s(), usage, rejects, ck))
+    lines.filter("line_no >= 20").write.parquet(os.path.join(src, "b"))
+    run_to_end(jobs.ingest_feed(s(), usage, rejects, ck))
+    from switchyard.sources import feeds
+
+    classified = feeds.classify_feed_lines(lines)
+    want = feeds.accepted_usage(classified).count()
+    got = spark.read.parquet(usage)
+    assert got.count() == want and got.select("line_no").distinct().count() == want
+    assert spark.read.parquet(rejects).count() == feeds.rejected_lines(classified).count()
