@@ -529,3 +529,76 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys=("auth_id", "model"), co
         .when(~same, F.lit("modify"))
     )
     return j.select(*keys, change.alias("change")).filter(F.col("change").isNotNull())
+
+
+# Reference SQL (DuckDB dialect) over the recorded tables, views named after them.
+CLASSIFY_FAILURES_SQL = r"""
+WITH r AS (SELECT seq, auth_id, model, success, error.http_status AS s,
+                  lower(regexp_replace(coalesce(error.message, ''), '^\s+|\s+$', '', 'g')) AS m
+           FROM attempt_results)
+SELECT seq, auth_id, model, CASE
+  WHEN coalesce(success, false) THEN 'success'
+  WHEN s IS NULL AND (m IN ('context canceled', 'context deadline exceeded', 'eof', 'unexpected eof')
+       OR contains(m, 'unexpected eof') OR contains(m, 'websocket: close 1000') OR contains(m, 'websocket: close 1001')
+       OR contains(m, 'websocket: close 1006')) THEN 'connection'
+  WHEN contains(m, 'challenge-platform') OR contains(m, 'cf-mitigated') OR contains(m, 'cloudflare challenge')
+       OR (contains(m, 'cloudflare') AND contains(m, '<html')) THEN 'challenge'
+  WHEN contains(m, 'invalid_grant') THEN 'invalid_grant'
+  WHEN s IN (400, 422) AND (contains(m, 'model_not_supported') OR contains(m, 'requested model is not supported')
+       OR contains(m, 'requested model is unsupported') OR contains(m, 'requested model is unavailable')
+       OR contains(m, 'model is not supported') OR contains(m, 'model not supported') OR contains(m, 'unsupported model')
+       OR contains(m, 'model unavailable') OR contains(m, 'not available for your plan')
+       OR contains(m, 'not available for your account')) THEN 'unsupported_model'
+  WHEN s IN (400, 409, 413, 422) THEN 'request_fault'
+  WHEN s IS NOT NULL THEN 'status_' || CAST(s AS VARCHAR)
+  ELSE 'unknown' END AS class
+FROM r
+"""
+
+MERGE_MODEL_STATES_SQL = r"""
+SELECT auth_id, regexp_replace(model, '\([^()]*\)$', '') AS base_model,
+  CASE WHEN bool_or(status = 'disabled') THEN 'disabled' WHEN bool_or(status = 'error') THEN 'error' ELSE 'active' END AS status,
+  arg_max(status_message, (updated_at, model)) AS status_message,
+  bool_or(coalesce(unavailable, false)) AS unavailable,
+  max(next_retry_after) AS next_retry_after,
+  bool_or(coalesce(quota.exceeded, false)) AS quota_exceeded,
+  max(quota.next_recover_at) AS next_recover_at,
+  max(quota.backoff_level) AS backoff_level
+FROM model_states WHERE valid_to IS NULL
+GROUP BY 1, 2
+"""
+
+ACCOUNT_HEALTH_SQL = r"""
+WITH s AS (
+  SELECT *, coalesce(unavailable, false) AND coalesce(next_retry_after > TIMESTAMPTZ '2026-11-20 12:00:00+00', false) AS blocking,
+         coalesce(quota.exceeded, false) AS exceeded
+  FROM model_states
+  WHERE valid_from <= TIMESTAMPTZ '2026-11-20 12:00:00+00'
+    AND (valid_to IS NULL OR TIMESTAMPTZ '2026-11-20 12:00:00+00' < valid_to)
+)
+SELECT auth_id, bool_and(blocking) AS unavailable,
+  min(CASE WHEN blocking THEN next_retry_after END) AS earliest_retry,
+  bool_or(exceeded) AS quota_exceeded,
+  min(CASE WHEN exceeded THEN quota.next_recover_at END) AS earliest_recovery,
+  max(quota.backoff_level) AS max_backoff
+FROM s GROUP BY auth_id
+"""
+
+PROVIDER_RELIABILITY_SQL = CLASSIFY_FAILURES_SQL.replace(
+    "SELECT seq, auth_id, model, success, error.http_status AS s,", "SELECT seq, auth_id, model, provider, ts, success, error.http_status AS s,"
+).replace("SELECT seq, auth_id, model, CASE", "SELECT provider, ts, CASE").replace("FROM r\n", "FROM r")
+PROVIDER_RELIABILITY_SQL = (
+    "WITH c AS (" + PROVIDER_RELIABILITY_SQL + r""")
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, provider, count(*)::BIGINT AS attempts,
+  count(*) FILTER (WHERE class = 'success')::BIGINT AS successes,
+  count(*) FILTER (WHERE class = 'request_fault')::BIGINT AS request_fault,
+  count(*) FILTER (WHERE class = 'connection')::BIGINT AS connection,
+  count(*) FILTER (WHERE class = 'unsupported_model')::BIGINT AS unsupported_model,
+  count(*) FILTER (WHERE class = 'challenge')::BIGINT AS challenge,
+  count(*) FILTER (WHERE class = 'invalid_grant')::BIGINT AS invalid_grant,
+  count(*) FILTER (WHERE class = 'status_429')::BIGINT AS rate_limited,
+  count(*) FILTER (WHERE class NOT IN ('success', 'status_429', 'request_fault', 'connection', 'unsupported_model', 'challenge', 'invalid_grant'))::BIGINT AS other_failures,
+  round(100.0 * count(*) FILTER (WHERE class = 'success')::DECIMAL(38, 6) / count(*), 2)::DOUBLE AS success_pct
+FROM c GROUP BY 1, 2
+"""
+)

@@ -246,3 +246,40 @@ def audit_tokens(usage: DataFrame) -> DataFrame:
         usage.filter(F.coalesce(tb["schema_version"], F.lit(0)) != 0)
         .select("attempt_id", F.explode(F.array_compact(failed)).alias("check"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the per-record views over a ``usage_feed`` view.
+NORMALIZE_USAGE_SQL = r"""
+WITH u AS (
+  SELECT *, (coalesce(failed, false) OR coalesce(fail.status_code >= 400, false)) AS f,
+         regexp_replace(model, '^\s+|\s+$', '', 'g') AS m,
+         regexp_replace(alias, '^\s+|\s+$', '', 'g') AS a,
+         regexp_replace(service_tier, '^\s+|\s+$', '', 'g') AS t
+  FROM usage_feed
+)
+SELECT attempt_id, request_id,
+  CASE WHEN coalesce(regexp_replace(provider, '^\s+|\s+$', '', 'g'), '') = '' THEN 'unknown' ELSE regexp_replace(provider, '^\s+|\s+$', '', 'g') END AS provider,
+  CASE WHEN coalesce(m, '') = '' THEN 'unknown' ELSE m END AS model,
+  CASE WHEN coalesce(regexp_replace(executor_type, '^\s+|\s+$', '', 'g'), '') = '' THEN 'unknown' ELSE regexp_replace(executor_type, '^\s+|\s+$', '', 'g') END AS executor_type,
+  CASE WHEN coalesce(regexp_replace(auth_type, '^\s+|\s+$', '', 'g'), '') = '' THEN 'unknown' ELSE regexp_replace(auth_type, '^\s+|\s+$', '', 'g') END AS auth_type,
+  CASE WHEN coalesce(a, '') = '' THEN (CASE WHEN coalesce(m, '') = '' THEN 'unknown' ELSE m END) ELSE a END AS alias,
+  CASE WHEN coalesce(t, '') = '' THEN 'default' ELSE t END AS service_tier,
+  f AS failed,
+  CAST(CASE WHEN f AND coalesce(fail.status_code >= 400, false) THEN fail.status_code WHEN f THEN 500 ELSE 200 END AS INTEGER) AS status_code
+FROM u
+"""
+
+STATS_VIEW_SQL = r"""
+SELECT attempt_id,
+  CASE WHEN coalesce(trim(api_key), '') <> '' THEN api_key
+       WHEN coalesce(trim(endpoint), '') <> '' THEN endpoint
+       WHEN coalesce(trim(provider), '') <> '' THEN provider ELSE 'unknown' END AS report_key,
+  CASE WHEN coalesce(trim(model), '') = '' THEN 'unknown' ELSE trim(model) END AS model,
+  CAST(CASE WHEN coalesce(tokens.total_tokens, 0) > 0 THEN tokens.total_tokens
+       WHEN coalesce(tokens.input_tokens, 0) + coalesce(tokens.output_tokens, 0) + coalesce(tokens.reasoning_tokens, 0) <> 0
+       THEN coalesce(tokens.input_tokens, 0) + coalesce(tokens.output_tokens, 0) + coalesce(tokens.reasoning_tokens, 0)
+       ELSE coalesce(tokens.cached_tokens, 0) END AS BIGINT) AS tokens,
+  (coalesce(failed, false) OR coalesce(fail.status_code >= 400, false)) AS failed,
+  CAST(greatest(coalesce(latency_ms, 0), 0) AS BIGINT) AS latency_ms
+FROM usage_feed
+"""
