@@ -189,7 +189,8 @@ def cooldown_timeline(results: DataFrame) -> DataFrame:
     """Blocking deadline and backoff level per (account, base model) after each outcome.
 
     A true fold (each step depends on the previous state), run per key over
-    rows sorted by (ts, seq) with ``fold_sorted``.
+    rows sorted by (ts, seq) with ``fold_sorted``.  Folds restart at every
+    success, so they run per (key, segment between successes).
     """
     cls = failure_class(F.col("success"), F.col("error.message"), F.col("error.http_status"))
     prepared = retry_delay_columns(results).select(
@@ -200,9 +201,16 @@ def cooldown_timeline(results: DataFrame) -> DataFrame:
         cls.alias("cls"),
         F.coalesce(F.col("retry_ms"), F.when(F.col("retry_after_ms") > 0, F.col("retry_after_ms"))).alias("delay_ms"),
     )
+    # A success clears the state, so the outcomes after the k-th success of a
+    # key fold independently of everything before it.  Numbering these
+    # segments lets one busy account spread over many fold tasks.
+    order = Window.partitionBy("auth_id", "base_model").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    prepared = prepared.withColumn(
+        "segment", F.coalesce(F.sum((F.col("cls") == "success").cast("long")).over(order), F.lit(0))
+    )
     folded = fold_sorted(
         prepared,
-        keys=["auth_id", "base_model"],
+        keys=["auth_id", "base_model", "segment"],
         order=["ts", "seq"],
         init=lambda: (None, 0),
         step=_cooldown_step,
