@@ -168,21 +168,60 @@ def assign_sessions(requests: DataFrame) -> DataFrame:
     return assign_session_columns(requests).select("request_id", "source", "session_id")
 
 
-def sessionize(assigned: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+def sessionize(assigned: DataFrame, gap_seconds: int = 3600, bucket: str = "day") -> DataFrame:
     """Sessions per (provider, session_id, model): a gap of at least ``gap_seconds``
-    starts a new one.  Exact repeats of a request row count once."""
-    rows = assigned.select("request_id", "provider", "session_id", "model", "ts").distinct()
+    starts a new one.  Exact repeats of a request row count once.
+
+    Rows are sessionized per (key, time bucket) in parallel; a small table of
+    bucket edges per key then says whether a bucket's first row continues the
+    previous bucket's last session, and carries session numbers and start
+    times across buckets.  A busy session id is thus spread over many tasks.
+    """
     key = ["provider", "session_id", "model"]
-    w = Window.partitionBy(*key).orderBy("ts", "request_id")
-    prev = F.lag("ts").over(w)
-    starts = rows.withColumn(
-        "_new", F.when(prev.isNull() | (F.unix_micros("ts") - F.unix_micros(prev) >= gap_seconds * 1_000_000), 1).otherwise(0)
-    )
-    running = Window.partitionBy(*key).orderBy("ts", "request_id").rowsBetween(Window.unboundedPreceding, 0)
-    idx = starts.withColumn("session_index", (F.sum("_new").over(running) - 1).cast("int"))
-    return idx.withColumn(
-        "session_start", F.min("ts").over(Window.partitionBy(*key, "session_index"))
-    ).select("request_id", "provider", "session_id", "model", "ts", "session_start", "session_index")
+    gap = gap_seconds * 1_000_000
+    rows = assigned.select("request_id", "provider", "session_id", "model", "ts").distinct()
+    rows = rows.withColumn("_b", F.date_trunc(bucket, "ts"))
+    local = Window.partitionBy(*key, "_b").orderBy("ts", "request_id")
+    upto = local.rowsBetween(Window.unboundedPreceding, 0)
+    prev = F.lag("ts").over(local)
+    rows = rows.withColumn("_new", prev.isNull() | (F.unix_micros("ts") - F.unix_micros(prev) >= gap)).withColumn(
+        "_head", prev.isNull()
+    )
+    edges = rows.groupBy(*key, "_b").agg(
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
+        F.count_if("_new").alias("_starts"),
+        F.max(F.when(F.col("_new") & ~F.col("_head"), F.col("ts"))).alias("_inner_start"),
+    )
+    across = Window.partitionBy(*key).orderBy("_b")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("_last").over(across)
+    edges = edges.withColumn(
+        "_cont", F.coalesce(F.unix_micros("_first") - F.unix_micros(prev_last) < gap, F.lit(False))
+    ).withColumn("_global_starts", F.col("_starts") - F.col("_cont").cast("long")).withColumn(
+        "_last_start", F.coalesce(F.col("_inner_start"), F.when(~F.col("_cont"), F.col("_first")))
+    )
+    edges = edges.select(
+        *key,
+        "_b",
+        "_cont",
+        F.coalesce(F.sum("_global_starts").over(before), F.lit(0)).alias("_sessions_before"),
+        F.last("_last_start", ignorenulls=True).over(before).alias("_carried_start"),
+    )
+    j = rows.join(edges, key + ["_b"])
+    global_new = F.col("_new") & ~(F.col("_head") & F.col("_cont"))
+    j = j.withColumn("_g", global_new)
+    count_new = F.sum(F.col("_g").cast("long")).over(upto)
+    own_start = F.last(F.when(F.col("_g"), F.col("ts")), ignorenulls=True).over(upto)
+    return j.select(
+        "request_id",
+        "provider",
+        "session_id",
+        "model",
+        "ts",
+        F.coalesce(own_start, F.col("_carried_start")).alias("session_start"),
+        (F.col("_sessions_before") + count_new - 1).cast("int").alias("session_index"),
+    )
 
 
 def session_usage(sessions: DataFrame, usage: DataFrame) -> DataFrame:

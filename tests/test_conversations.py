@@ -191,3 +191,35 @@ def test_whole_tables_parse(spark, odd_tables):
     reqs = spark.read.parquet(f"{odd_tables}/api_requests.parquet")
     assert conv.conversation_parts(reqs).filter(F.col("msg_idx") < 0).count() == 0
     assert conv.assign_sessions(reqs).count() == reqs.count()
+
+
+def _sessions_by_hand(rows, gap=3600):
+    out = {}
+    by_key = {}
+    for r in sorted(set(rows), key=lambda r: (r[1], r[0])):
+        by_key.setdefault(r[2], []).append(r)
+    for k, rs in by_key.items():
+        idx, start, prev = -1, None, None
+        for rid, ts, _ in rs:
+            if prev is None or (ts - prev).total_seconds() >= gap:
+                idx, start = idx + 1, ts
+            out[rid] = (idx, start)
+            prev = ts
+    return out
+
+
+def test_sessionize_across_buckets_matches_a_direct_pass(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = []
+    t = T0
+    for i in range(300):
+        t = t + dt.timedelta(minutes=rnd.choice([5, 20, 59, 60, 61, 200, 1500]))
+        key = rnd.choice(["a", "a", "a", "b"])
+        rows.append((f"r{i}", t, key))
+    frame_rows = spark.createDataFrame(
+        [(rid, "p", key, "m", ts) for rid, ts, key in rows], "request_id string, provider string, session_id string, model string, ts timestamp"
+    )
+    got = {r["request_id"]: (r["session_index"], r["session_start"]) for r in conv.sessionize(frame_rows, bucket="hour").collect()}
+    assert got == _sessions_by_hand(rows)
