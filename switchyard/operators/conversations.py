@@ -179,7 +179,10 @@ def sessionize(assigned: DataFrame, gap_seconds: int = 3600, bucket: str = "day"
     """
     key = ["provider", "session_id", "model"]
     gap = gap_seconds * 1_000_000
-    rows = assigned.select("request_id", "provider", "session_id", "model", "ts").distinct()
+    from switchyard.session import materialize
+
+    # The narrow request rows feed both the per-bucket pass and the edge table.
+    rows = materialize(assigned.select("request_id", "provider", "session_id", "model", "ts").distinct(), "session-rows")
     rows = rows.withColumn("_b", F.date_trunc(bucket, "ts"))
     local = Window.partitionBy(*key, "_b").orderBy("ts", "request_id")
     upto = local.rowsBetween(Window.unboundedPreceding, 0)

@@ -38,6 +38,7 @@ def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions (written once, as they feed two aggregates) joined to usage."""
     sessions = materialize(conv.sessionize(conv.assign_session_columns(_requests(spark, tables_dir))), "sessions")
+
     return conv.session_usage(sessions, load(spark, tables_dir, "usage_feed"))
 
 
