@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.payloads import (
-    PART_TYPE,
     arr,
     gemini_body,
     is_array,

@@ -7,7 +7,6 @@ import os
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from switchyard.functions.payloads import arr, is_array, is_string, vget
 from switchyard.operators.conversations import exploded_messages, parsed, tool_declarations

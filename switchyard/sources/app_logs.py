@@ -93,13 +93,12 @@ def read_app_logs(lines: DataFrame) -> DataFrame:
 def read_app_log_files(spark, paths, host_col_value: str | None = None) -> DataFrame:
     """Read log files from storage into (host, file, line_no, text) rows.
 
-    Whole files are read so line numbers are exact; gzip rotations are
-    decompressed by the text source.  ``host`` is the parent folder name
+    Each file is read whole (gzip rotations are decompressed by the text
+    source), so line numbers are exact.  ``host`` is the parent folder name
     unless given.
     """
-    raw = spark.read.option("wholetext", True).text(paths).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value")
-    )
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    raw = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file"), F.col("value"))
     host = F.lit(host_col_value) if host_col_value else F.regexp_extract(F.col("file"), r"([^/]+)/[^/]+$", 1)
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     return raw.select(host.alias("host"), "file", F.posexplode(F.split(body, "\n")).alias("line_no", "text")).select(

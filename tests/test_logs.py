@@ -113,3 +113,43 @@ def test_request_log_sections(spark):
     assert red["url"] == "/v1/messages?key=abcd...ijkl"
     arch = request_logs.archive_exchanges(files).collect()[0]
     assert arch["secrets_masked"] == 3 and arch["section_count"] == 6 and arch["is_error"] is False
+
+
+def test_log_files_read_back_to_their_rows(spark, small_tables):
+    import gzip
+    import os
+    import tempfile
+
+    rows_all = spark.read.parquet(f"{small_tables}/app_log_lines.parquet").collect()
+    # A text file cannot hold a line break inside a line, so files with such rows are left out.
+    broken = {(r["host"], r["file"]) for r in rows_all if "\n" in r["text"]}
+    lines = [r for r in rows_all if (r["host"], r["file"]) not in broken]
+    root = tempfile.mkdtemp(prefix="logs-")
+    files = {}
+    for r in lines:
+        files.setdefault((r["host"], os.path.basename(r["file"])), []).append((r["line_no"], r["text"]))
+    for (host, name), rows in files.items():
+        os.makedirs(os.path.join(root, host), exist_ok=True)
+        body = "\n".join(t for _, t in sorted(rows)) + "\n"
+        path = os.path.join(root, host, name)
+        if name.endswith(".gz"):
+            with gzip.open(path, "wt", encoding="utf-8") as fh:
+                fh.write(body)
+        else:
+            with open(path, "w", encoding="utf-8") as fh:
+                fh.write(body)
+    back = app_logs.read_app_log_files(spark, [os.path.join(root, h, n) for h, n in files])
+    got = sorted((r["host"], os.path.basename(r["file"]), r["line_no"], r["text"]) for r in back.collect())
+    want = sorted((r["host"], os.path.basename(r["file"]), r["line_no"], r["text"]) for r in lines)
+    assert got == want
+
+
+def test_retention_and_error_listing(spark):
+    rows = [
+        ("h", f"/d/error-v1-{i}.log", 10, dt.datetime(2026, 11, 1, 0, i), "") for i in range(12)
+    ] + [("h", "/d/v1-big.log", 3_000_000, dt.datetime(2026, 11, 2), ""), ("h", "/d/v1-old.log", 5, dt.datetime(2026, 10, 1), "")]
+    files = spark.createDataFrame(rows, "host string, path string, size_bytes bigint, modified_at timestamp, content string")
+    plan = {r["path"]: r["reason"] for r in request_logs.retention_plan(files, 2_000_000, 10).collect()}
+    assert plan == {"/d/error-v1-0.log": "error_count", "/d/error-v1-1.log": "error_count", "/d/v1-big.log": "size", "/d/v1-old.log": "size"}
+    listed = [r["name"] for r in request_logs.list_error_logs(files).collect()]
+    assert listed[0] == "error-v1-11.log" and len(listed) == 12

@@ -96,3 +96,17 @@ def test_feed_ingest_stream_restarts_without_repeats(spark, small_tables):
     got = spark.read.parquet(usage)
     assert got.count() == want and got.select("line_no").distinct().count() == want
     assert spark.read.parquet(rejects).count() == feeds.rejected_lines(classified).count()
+
+
+def test_terminal_usage_stream_matches_batch(spark, small_tables):
+    from switchyard.operators import streams
+
+    base = tempfile.mkdtemp(prefix="stream-")
+    chunks = spark.read.parquet(f"{small_tables}/stream_chunks.parquet").dropDuplicates(["attempt_id", "seq"])
+    src = os.path.join(base, "src")
+    chunks.write.parquet(src)
+    s = spark.readStream.schema(chunks.schema).parquet(src)
+    run_to_end(jobs.terminal_usage_stream(s, os.path.join(base, "out"), os.path.join(base, "ck")))
+    got = spark.read.parquet(os.path.join(base, "out")).drop("batch_id")
+    want = streams.terminal_usage(chunks)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
