@@ -185,7 +185,7 @@ def _cooldown_step(state, row):
     return (deadline, level), [out]
 
 
-def cooldown_timeline(results: DataFrame) -> DataFrame:
+def cooldown_timeline(results: DataFrame, keep_ts: bool = False) -> DataFrame:
     """Blocking deadline and backoff level per (account, base model) after each outcome.
 
     A true fold (each step depends on the previous state), run per key over
@@ -216,7 +216,8 @@ def cooldown_timeline(results: DataFrame) -> DataFrame:
         step=_cooldown_step,
         schema=_TIMELINE_SCHEMA,
     )
-    return folded.select("seq", "auth_id", "base_model", "blocked_until", "backoff_level")
+    cols = ["seq", "auth_id", "base_model", "blocked_until", "backoff_level"] + (["ts"] if keep_ts else [])
+    return folded.select(*cols)
 
 
 def cooldown_intervals(timeline_with_ts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 
 from switchyard.functions.usage import with_requested_at
 from switchyard.operators import catalog, health
+from switchyard.session import scratch_path
 from switchyard.sources.tables import load
 
 # Instant of the recent-activity buckets.
@@ -44,7 +45,12 @@ def retry_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cooldown_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.cooldown_timeline(load(spark, tables_dir, "attempt_results"))
+    """The state after each outcome; the derived intervals are written as a model-state table."""
+    from switchyard.session import materialize
+
+    timeline = materialize(health.cooldown_timeline(load(spark, tables_dir, "attempt_results"), keep_ts=True), "cooldown-timeline")
+    health.cooldown_intervals(timeline).write.mode("overwrite").parquet(scratch_path(spark, "cooldown-states"))
+    return timeline.drop("ts")
 
 
 def availability_at(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,8 +72,12 @@ def redact_exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_request_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Redacted exchanges; the written table keeps headers, bodies and sections."""
-    return request_logs.archive_exchanges(_files(spark, tables_dir)).select(
+    """Write the redacted exchanges table (masked headers and URL, every section kept)
+    and return its summary columns."""
+    from switchyard.session import materialize
+
+    archive = materialize(request_logs.archive_exchanges(_files(spark, tables_dir)), "exchange-archive")
+    return archive.select(
         "host", "path", "request_id", "ts", "url", "method", "status", "section_count", "secrets_masked", "is_error"
     )
 
