@@ -69,6 +69,10 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if getattr(sc, "_switchyard_shipped", False):
         return
+    # Clusters that install the package on every executor turn shipping off.
+    if spark.conf.get("spark.switchyard.shipPackage", "true").lower() == "false":
+        sc._switchyard_shipped = True
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="switchyard-pkg-"), "switchyard.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
