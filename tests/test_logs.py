@@ -153,3 +153,21 @@ def test_retention_and_error_listing(spark):
     assert plan == {"/d/error-v1-0.log": "error_count", "/d/error-v1-1.log": "error_count", "/d/v1-big.log": "size", "/d/v1-old.log": "size"}
     listed = [r["name"] for r in request_logs.list_error_logs(files).collect()]
     assert listed[0] == "error-v1-11.log" and len(listed) == 12
+
+
+def test_request_logs_from_files(spark, small_tables):
+    import os
+    import tempfile
+
+    rows = spark.read.parquet(f"{small_tables}/request_log_files.parquet").collect()
+    root = tempfile.mkdtemp(prefix="reqlogs-")
+    for r in rows:
+        folder = os.path.join(root, r["host"], "requests")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, os.path.basename(r["path"])), "w", encoding="utf-8", newline="") as fh:
+            fh.write(r["content"])
+    manifest = request_logs.read_log_manifest(spark, root).collect()
+    assert sorted((m["host"], os.path.basename(m["path"])) for m in manifest) == sorted((r["host"], os.path.basename(r["path"])) for r in rows)
+    files = request_logs.read_request_log_files(spark, [m["path"] for m in manifest])
+    got = {os.path.basename(r["path"]): r["request_id"] for r in request_logs.read_request_logs(files).collect()}
+    assert got == {os.path.basename(r["path"]): os.path.basename(r["path"]).rsplit("-", 1)[1][:-4] for r in rows}
