@@ -169,11 +169,28 @@ def neutral_responses(chunks: DataFrame) -> DataFrame:
         F.when(F.col("fr") == "tool_calls", "tool_calls").when(F.col("fr") == "length", "length").when(F.col("fr") == "content_filter", "content_filter").when(F.col("fr").isNotNull(), "stop").alias("finish_reason"),
     )
     items = streams.assemble_responses_api(chunks)
+    rev = streams.by_attempt(chunks, ("openai-response",))
+    rv = F.col("v")
+    fc = rev.filter(
+        (F.try_variant_get(rv, "$.type", "string") == "response.output_item.done")
+        & (F.try_variant_get(rv, "$.item.type", "string") == "function_call")
+    ).select(
+        "attempt_id",
+        F.coalesce(F.try_variant_get(rv, "$.output_index", "int"), F.lit(0)).alias("oi"),
+        "seq",
+        F.try_variant_get(rv, "$.item.call_id", "string").alias("id"),
+        F.try_variant_get(rv, "$.item.name", "string").alias("name"),
+        F.coalesce(F.try_variant_get(rv, "$.item.arguments", "string"), F.lit("{}")).alias("arguments"),
+    )
+    fc_calls = fc.groupBy("attempt_id").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("oi", "seq", "id", "name", "arguments"))), lambda c: F.struct(c["id"].alias("id"), c["name"].alias("name"), c["arguments"].alias("arguments"))).alias("_calls")
+    )
     responses = items.groupBy("attempt_id").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("type") == "message", F.struct("position", F.coalesce("text", F.lit("")).alias("x"))))), lambda e: e["x"]), "").alias("text"),
         F.max((F.col("type") == "function_call").cast("int")).alias("_fc"),
-    ).select(
-        "attempt_id", "text", F.lit(None).cast("string").alias("thinking"), F.array().cast(f"array<{NEUTRAL_CALL}>").alias("calls"),
+    ).join(fc_calls, "attempt_id", "left").select(
+        "attempt_id", "text", F.lit(None).cast("string").alias("thinking"),
+        F.coalesce(F.col("_calls"), F.array().cast(f"array<{NEUTRAL_CALL}>")).alias("calls"),
         F.when(F.col("_fc") == 1, "tool_calls").otherwise("stop").alias("finish_reason"),
     )
     gem = streams.assemble_gemini_responses(chunks)

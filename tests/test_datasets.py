@@ -131,3 +131,27 @@ def test_request_conversion_routes(spark):
     back = json.loads(conversion.convert_requests(frame(spark, [req("y", "claude", c)]), "openai").collect()[0]["payload"])
     assert back["messages"][0]["role"] == "system" and back["messages"][2]["tool_calls"][0]["function"]["name"] == "f"
     assert back["messages"][3] == {"role": "tool", "content": [{"type": "text", "text": "r"}], "tool_call_id": "c1"}
+
+
+def test_response_and_stream_conversion(spark):
+    from tests.test_streams import claude_events
+
+    rows = chunks("a1", "claude", claude_events("Hi there.", 3, with_tool=True), request="q1")
+    rows += chunks("a2", "openai-response", [
+        ("response.output_item.done", {"type": "response.output_item.done", "output_index": 0, "item": {"type": "function_call", "call_id": "c9", "name": "g", "arguments": "{\"x\":2}"}}),
+        ("response.completed", {"type": "response.completed", "response": {"output": [], "usage": {"input_tokens": 4, "output_tokens": 2}}}),
+    ], request="q2")
+    df = spark.createDataFrame(rows, CHUNKS)
+    requests = frame(spark, [req("q1", "claude", {"messages": []}, model="lyra"), req("q2", "codex", {"input": []}, model="orion")])
+    out = {(r["attempt_id"], r["target_format"]): json.loads(r["payload"]) for r in conversion.convert_responses(df, requests).collect()}
+    o = out[("a1", "openai")]
+    assert o["choices"][0]["message"]["content"] == "Hi there." and o["choices"][0]["finish_reason"] == "tool_calls"
+    assert o["usage"]["prompt_tokens"] == 2 + 44225 and o["model"] == "lyra"
+    c = out[("a2", "claude")]
+    assert c["stop_reason"] == "tool_use" and c["content"][-1] == {"type": "tool_use", "id": "c9", "name": "g", "input": {"x": 2}}
+    g = out[("a1", "gemini")]
+    assert g["candidates"][0]["finishReason"] == "STOP" and g["usageMetadata"]["promptTokenCount"] == 2
+    events = conversion.convert_stream_events(df, "openai").filter(F.col("attempt_id") == "a1").orderBy("seq", "sub").collect()
+    deltas = [json.loads(e["data"])["choices"][0]["delta"].get("content") for e in events]
+    assert "".join(d for d in deltas if d) == "Hi there."
+    assert json.loads(events[-1]["data"])["choices"][0]["finish_reason"] == "length"
