@@ -257,16 +257,14 @@ def session_usage(sessions: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
-def link_sessions(assigned: DataFrame, max_rounds: int = 64) -> DataFrame:
+def link_sessions(assigned: DataFrame) -> DataFrame:
     """Connected components of session identifiers seen together, per (provider, model).
 
     Each request links its identifiers to its smallest one (a star, never all
-    pairs); labels then propagate as the minimum over neighbours until no label
-    changes.  The edge list and every round's labels are written as tables in
-    the shared folder, so each round reads settled inputs and a lost executor
-    never replays earlier rounds.  No cap is put on component size.
+    pairs); a component is named after its smallest identifier and may hold
+    any number of identifiers.
     """
-    from switchyard.session import materialize
+    from switchyard.operators.components import connected_components
 
     valid = F.filter(F.col("candidates"), lambda c: valid_session_id(c["value"]))
     ids = F.array_distinct(
@@ -276,31 +274,16 @@ def link_sessions(assigned: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
     )
     rows = assigned.select("provider", "model", ids.alias("ids")).filter(F.size("ids") > 0)
+    node = lambda identifier: F.struct("provider", "model", F.col(identifier).alias("identifier"))
     star = rows.select("provider", "model", F.array_min("ids").alias("hub"), F.explode("ids").alias("member"))
-    edges = star.select(
-        "provider", "model", F.explode(F.array(F.struct(F.col("hub").alias("a"), F.col("member").alias("b")), F.struct(F.col("member").alias("a"), F.col("hub").alias("b")))).alias("e")
-    ).select("provider", "model", "e.a", "e.b").distinct()
-    edges = materialize(edges, "session-edges")
-    key = ["provider", "model"]
-    labels = materialize(
-        edges.groupBy(*key, F.col("a").alias("identifier")).agg(F.min(F.least("a", "b")).alias("component")), "session-labels"
-    )
-    for _ in range(max_rounds):
-        nb = edges.join(labels.withColumnRenamed("identifier", "b").withColumnRenamed("component", "lb"), key + ["b"])
-        proposed = nb.groupBy(*key, F.col("a").alias("identifier")).agg(F.min("lb").alias("cand"))
-        updated = materialize(
-            labels.join(proposed, key + ["identifier"], "left").select(
-                *key,
-                "identifier",
-                F.least("component", F.coalesce("cand", "component")).alias("component"),
-                F.coalesce(F.col("cand") < F.col("component"), F.lit(False)).alias("_changed"),
-            ),
-            "session-labels",
-        )
-        labels = updated.drop("_changed")
-        if updated.filter("_changed").limit(1).count() == 0:
-            break
-    return labels.select("provider", "model", "identifier", "component")
+    star = star.select(node("hub").alias("src"), node("member").alias("dst")).distinct()
+    linked = connected_components(star)
+    return (
+        star.select(F.col("dst").alias("node"))
+        .distinct()
+        .join(linked, "node", "left")
+        .select("node.*", F.coalesce("component", "node")["identifier"].alias("component"))
+    )
 
 
 def _blocks_kinds(content: Column) -> Column:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar arithmetic, adaptive execution
 # for skewed keys and small shuffles, and lenient JSON objects (a repeated
@@ -34,32 +35,27 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only when neither is set, as in a local session, a private folder is
-    created and registered as the checkpoint directory.
+    A local session that has neither gets a private folder; on a cluster a
+    missing setting is an error, since workers do not see each other's disks.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="switchyard-")
-        try:
-            spark.conf.set("spark.checkpoint.dir", configured)
-        except Exception:
-            # Some deployments refuse runtime changes of core settings; the
-            # context's checkpoint directory below is enough for the jobs.
-            pass
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
+# Scratch tables written by this process and not yet removed.
+_written: dict[str, SparkSession] = {}
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one run's output."""
-    base = shared_dir(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -90,13 +86,37 @@ def ship_package(spark: SparkSession) -> None:
     sc._switchyard_shipped = True
 
 
-def materialize(df, name: str):
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where an expensive intermediate feeds several branches or rounds:
     the table is computed once, survives lost executors, and the plans that
-    read it no longer carry the work that produced it.
+    read it no longer carry the work that produced it.  The table is removed
+    by ``discard``, or when the process ends.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    if not _written:
+        atexit.register(_discard_all)
+    _written[path] = spark
+    df.write.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._scratch_path = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that ``materialize`` wrote, once nothing reads it any more."""
+    _remove(getattr(table, "_scratch_path", ""))
+
+
+def _remove(path: str) -> None:
+    spark = _written.pop(path, None)
+    if spark is not None and spark.sparkContext._jsc is not None:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def _discard_all() -> None:
+    for path in list(_written):
+        _remove(path)
