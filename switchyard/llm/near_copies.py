@@ -176,7 +176,7 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     pairs = materialize(forest_candidates(forest_orders(classes)), "candidates")
     members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members, "doc_id", "left_semi")
+    chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members.hint("merge"), "doc_id", "left_semi")
     texts = materialize(chosen.dropDuplicates(["doc_id"]), "candidate-texts")
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), F.struct("trees", "a", "b").alias("pair"))

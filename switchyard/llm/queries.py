@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.llm import language, line_chunks, mixing, near_copies, packing
+from switchyard.llm import embeddings, language, line_chunks, mixing, near_copies, packing, passages, quality, shards, toxicity
 from switchyard.sources.tables import load
 
 # Target mix: weights among siblings, by path from the root of the tree.
@@ -60,3 +60,37 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents without passages of several lines that an earlier document has too."""
     return line_chunks.drop_repeated_chunks(load(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the labels is held out to measure accuracy."""
+    docs = load(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = load(spark, tables_dir, "labels").filter(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score(docs, toxicity.learn(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its shard of nearly equal bytes and its place there."""
+    placed = shards.shard_documents(load(spark, tables_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    judged = quality.judge_quality(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels"))
+    base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*base, "rule")
+
+
+def grouped_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the group it belongs to."""
+    return embeddings.near_vectors(load(spark, tables_dir, "embeddings"), least=0.98)
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is cut from every document because an earlier one has it, and a digest of the rest."""
+    cut = passages.repeated_passages(load(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
