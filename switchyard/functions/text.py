@@ -21,8 +21,12 @@ def blank(c: Column) -> Column:
 
 def or_unknown(c: Column) -> Column:
     """Trimmed text, with blank becoming 'unknown'."""
-    t = trim_ws(c)
-    return F.when(c.isNull() | (t == ""), F.lit("unknown")).otherwise(t)
+    return trim_ws(stored_or_unknown(c))
+
+
+def stored_or_unknown(c: Column) -> Column:
+    """The text as it is stored, with blank becoming 'unknown'."""
+    return F.when(c.isNull() | (trim_ws(c) == ""), F.lit("unknown")).otherwise(c)
 
 
 def base_model(model: Column) -> Column:

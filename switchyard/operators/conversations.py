@@ -435,9 +435,9 @@ def dedupe_items(requests: DataFrame) -> DataFrame:
     items = _item_info(arr(F.col("v"), "$.input"))
     step1 = F.filter(
         items,
-        lambda x: (x["type"] != "function_call")
+        lambda x: ~x["type"].eqNullSafe("function_call")
         | x["call_id"].isNull()
-        | ~F.exists(items, lambda y: (y["type"] == "function_call") & (y["call_id"] == x["call_id"]) & (y["i"] < x["i"])),
+        | ~F.exists(items, lambda y: y["type"].eqNullSafe("function_call") & y["call_id"].eqNullSafe(x["call_id"]) & (y["i"] < x["i"])),
     )
     staged = rows.select("request_id", step1.alias("s1"))
     s1 = F.col("s1")
@@ -509,18 +509,20 @@ def prefix_fingerprints(requests: DataFrame) -> DataFrame:
 def repair_tool_pairs(assigned: DataFrame) -> DataFrame:
     """Pair Responses calls and outputs by call_id within a request; restore a
     missing partner from the latest earlier request of the session, else drop
-    the orphan (kept when the request continues a stored response)."""
+    the orphan (kept when the request continues a stored response).  Every row
+    is repaired on its own, also one that repeats a request id."""
     rows = assigned.filter(F.col("format").isin("openai-response", "codex")).filter(
         F.col("v").isNotNull() & is_array(vget(F.col("v"), "$.input", "variant"))
     )
     items = rows.select(
+        F.monotonically_increasing_id().alias("row"),
         "request_id",
         "session_id",
         "ts",
         vget(F.col("v"), "$.previous_response_id").isNotNull().alias("continues"),
         F.posexplode(arr(F.col("v"), "$.input")).alias("pos", "it"),
     ).select(
-        "request_id", "session_id", "ts", "continues", "pos",
+        "row", "request_id", "session_id", "ts", "continues", "pos",
         vget(F.col("it"), "$.type").alias("type"), vget(F.col("it"), "$.call_id").alias("call_id"),
     )
     from switchyard.session import materialize
@@ -528,9 +530,9 @@ def repair_tool_pairs(assigned: DataFrame) -> DataFrame:
     # Items feed both sides of the history join; compute them once.
     items = materialize(items, "response-items")
     tool_kinds = ("function_call", "function_call_output")
-    is_tool = F.col("type").isin(*tool_kinds)
+    is_tool = F.coalesce(F.col("type").isin(*tool_kinds), F.lit(False))
     items = items.filter(~is_tool | (F.col("call_id").isNotNull() & (F.trim(F.col("call_id")) != "")))
-    per_req = Window.partitionBy("request_id", "call_id")
+    per_req = Window.partitionBy("row", "call_id")
     has_call = F.max((F.col("type") == "function_call").cast("int")).over(per_req)
     has_out = F.max((F.col("type") == "function_call_output").cast("int")).over(per_req)
     items = items.withColumn(
@@ -550,11 +552,12 @@ def repair_tool_pairs(assigned: DataFrame) -> DataFrame:
         & (F.col("o.missing") == F.col("h_type"))
         & ((F.col("h_ts") < F.col("o.ts")) | ((F.col("h_ts") == F.col("o.ts")) & (F.col("h_req") < F.col("o.request_id")))),
     )
-    restorable = cand.groupBy(F.col("o.request_id").alias("request_id"), F.col("o.pos").alias("pos")).agg(F.max_by("h_type", F.struct("h_ts", "h_req")).alias("r_type"))
-    marked = items.join(restorable, ["request_id", "pos"], "left")
+    restorable = cand.groupBy(F.col("o.row").alias("row"), F.col("o.pos").alias("pos")).agg(F.max_by("h_type", F.struct("h_ts", "h_req")).alias("r_type"))
+    marked = items.join(restorable, ["row", "pos"], "left")
     kept = marked.filter(F.col("missing").isNull() | F.col("r_type").isNotNull() | F.col("continues"))
-    originals = kept.select("request_id", "pos", F.lit(0).alias("sub"), "type", "call_id", F.lit("kept").alias("action"))
+    originals = kept.select("row", "request_id", "pos", F.lit(0).alias("sub"), "type", "call_id", F.lit("kept").alias("action"))
     restored = kept.filter(F.col("missing").isNotNull() & F.col("r_type").isNotNull()).select(
+        "row",
         "request_id",
         "pos",
         F.when(F.col("r_type") == "function_call", F.lit(-1)).otherwise(F.lit(1)).alias("sub"),
@@ -563,7 +566,7 @@ def repair_tool_pairs(assigned: DataFrame) -> DataFrame:
         F.lit("restored").alias("action"),
     )
     allrows = originals.unionByName(restored)
-    w = Window.partitionBy("request_id").orderBy("pos", "sub")
+    w = Window.partitionBy("row").orderBy("pos", "sub")
     return allrows.select("request_id", (F.row_number().over(w) - 1).cast("int").alias("position"), "type", "call_id", "action")
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.functions.text import mask_stored_key, or_unknown, trim_ws
+from switchyard.functions.text import mask_stored_key, or_unknown, stored_or_unknown, trim_ws
 from switchyard.functions.usage import report_key, report_tokens, usage_failed, with_requested_at
 
 
@@ -44,7 +44,7 @@ def stats_view(usage: DataFrame) -> DataFrame:
     return usage.select(
         "attempt_id",
         report_key().alias("report_key"),
-        or_unknown(F.col("model")).alias("model"),
+        stored_or_unknown(F.col("model")).alias("model"),
         report_tokens().cast("long").alias("tokens"),
         usage_failed().alias("failed"),
         F.greatest(F.coalesce(F.col("latency_ms"), F.lit(0)), F.lit(0)).cast("long").alias("latency_ms"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.usage import with_requested_at
 from switchyard.session import scratch_path
-from switchyard.sources.tables import stream
+from switchyard.sources.tables import load, stream
 from switchyard.streaming import jobs
 from switchyard.streaming.sinks import batch_writer, run_to_end
 
@@ -31,8 +31,10 @@ def running_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def health_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "health-windows")
-    run_to_end(jobs.health_windows(stream(spark, tables_dir, "attempt_results"), f"{out}/table", f"{out}/checkpoint"))
-    return jobs.read_health_windows(spark, f"{out}/table")
+    query = jobs.health_windows(stream(spark, tables_dir, "attempt_results"), f"{out}/table", f"{out}/checkpoint")
+    run_to_end(query)
+    still_open = jobs.open_health_windows(load(spark, tables_dir, "attempt_results"), query)
+    return jobs.read_health_windows(spark, f"{out}/table").unionByName(still_open)
 
 
 def follow_app_logs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,14 +43,17 @@ def file_orders(lines: DataFrame) -> DataFrame:
     return files.select("host", "file", (F.row_number().over(w) - 1).cast("long").alias("file_order"))
 
 
+def message_text(text: Column) -> Column:
+    """What follows the time, request id, level and caller of a line, with its k=v text."""
+    return F.regexp_replace(F.regexp_replace(F.regexp_replace(text, PREFIX, ""), CALLER, ""), r"\s+$", "")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split each line into ts, request_id, level, caller, message and k=v fields."""
     text = F.col("text")
     has_prefix = text.rlike(PREFIX)
-    rest = F.regexp_replace(text, PREFIX, "")
-    caller = F.regexp_extract(rest, CALLER, 1)
-    after_caller = F.when(caller != "", F.regexp_replace(rest, CALLER, "")).otherwise(rest)
-    body = F.regexp_replace(after_caller, r"\s+$", "")
+    caller = F.regexp_extract(F.regexp_replace(text, PREFIX, ""), CALLER, 1)
+    body = message_text(text)
     fields_text = F.regexp_extract(body, FIELDS, 1)
     message = F.regexp_replace(
         F.when(fields_text != "", F.expr("substring(_body, 1, length(_body) - length(_ftext))")).otherwise(body),

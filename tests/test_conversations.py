@@ -223,3 +223,20 @@ def test_sessionize_across_buckets_matches_a_direct_pass(spark):
     )
     got = {r["request_id"]: (r["session_index"], r["session_start"]) for r in conv.sessionize(frame_rows, bucket="hour").collect()}
     assert got == _sessions_by_hand(rows)
+
+
+def test_calls_after_untyped_messages_stay(spark):
+    items = [{"role": "user", "content": "hi"}, {"type": "function_call", "call_id": "c1", "id": "f1"}]
+    out = conv.dedupe_items(frame(spark, [req("d", "openai-response", {"input": items})])).orderBy("position").collect()
+    assert [(r.type, r.call_id) for r in out] == [(None, None), ("function_call", "c1")]
+
+
+def test_tool_pairs_of_repeated_requests_stay_apart(spark):
+    first = [{"type": "function_call", "call_id": "c1"}, {"type": "function_call_output", "call_id": "c1"}]
+    later = [{"role": "user", "content": "go on"}, {"type": "function_call_output", "call_id": "c1"}, {"type": "function_call", "call_id": "c9"}]
+    session = {"prompt_cache_key": "s-1"}
+    rows = [req("a", "openai-response", {"input": first, **session})] + 2 * [req("b", "openai-response", {"input": later, **session}, minutes=5)]
+    out = conv.repair_tool_pairs(conv.assign_session_columns(frame(spark, rows))).filter("request_id = 'b'").collect()
+    expected = [(0, None, None, "kept"), (1, "function_call", "c1", "restored"), (2, "function_call_output", "c1", "kept")]
+    got = sorted(((r.position, r.type, r.call_id, r.action) for r in out), key=lambda r: r[0])
+    assert got == sorted(2 * expected, key=lambda r: r[0])

@@ -110,3 +110,42 @@ def test_terminal_usage_stream_matches_batch(spark, small_tables):
     got = spark.read.parquet(os.path.join(base, "out")).drop("batch_id")
     want = streams.terminal_usage(chunks)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_health_windows_are_written_once_and_cover_all_rows(spark, small_tables):
+    from switchyard.plans import streaming
+
+    got = streaming.health_windows(spark, small_tables)
+    rows = spark.read.parquet(f"{small_tables}/attempt_results.parquet")
+    want = rows.groupBy("auth_id", F.window("ts", "10 minutes").start.alias("window_start")).agg(
+        F.count_if("success").alias("successes"), F.count_if(~F.col("success")).alias("failures")
+    )
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_followed_messages_keep_their_fields(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    lines = [
+        ("h", "main.log", 0, "[2026-11-01 10:00:00] [--------] [info ] [a.go:3] picked account auth_id=a1 model=m  "),
+        ("h", "main.log", 1, "  continued"),
+    ]
+    table = spark.createDataFrame(lines, "host string, file string, line_no long, text string")
+    table.write.parquet(os.path.join(base, "src"))
+    stream = spark.readStream.schema(table.schema).parquet(os.path.join(base, "src"))
+    run_to_end(jobs.follow_app_logs(stream, os.path.join(base, "out"), os.path.join(base, "ck")))
+    (row,) = spark.read.parquet(os.path.join(base, "out")).collect()
+    assert (row.request_id, row.level, row.caller) == (None, "info", "a.go:3")
+    assert row.message == "picked account auth_id=a1 model=m"
+
+
+def test_a_failing_sink_is_reported_and_the_others_finish(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    spark.range(5).write.parquet(os.path.join(base, "src"))
+    stream = spark.readStream.schema("id long").parquet(os.path.join(base, "src"))
+    seen = []
+
+    def broken(batch, number):
+        raise ValueError("no room")
+
+    status = jobs.wait_all(jobs.fan_out(stream, {"broken": broken, "good": lambda b, n: seen.append(b.count())}, os.path.join(base, "ck")))
+    assert "no room" in status["broken"] and status["good"] is None and sum(seen) == 5
