@@ -112,7 +112,9 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
         for batch in batches:
             slots = (grams(text) for text in byte_arrays(batch.column(1)))
             margins = np.array([weights[s].sum(dtype=float) / max(len(s), 1) ** 0.5 for s in slots]) + intercept
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(margins, -700, 700))))], ["doc_id", "score"])
+            with np.errstate(over="ignore"):
+                scores = 1 / (1 + np.exp(-margins))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(rate, f"doc_id {kind}, score double")
