@@ -274,7 +274,7 @@ SELECT attempt_id,
   CASE WHEN coalesce(trim(api_key), '') <> '' THEN api_key
        WHEN coalesce(trim(endpoint), '') <> '' THEN endpoint
        WHEN coalesce(trim(provider), '') <> '' THEN provider ELSE 'unknown' END AS report_key,
-  CASE WHEN coalesce(trim(model), '') = '' THEN 'unknown' ELSE trim(model) END AS model,
+  CASE WHEN coalesce(trim(model), '') = '' THEN 'unknown' ELSE model END AS model,
   CAST(CASE WHEN coalesce(tokens.total_tokens, 0) > 0 THEN tokens.total_tokens
        WHEN coalesce(tokens.input_tokens, 0) + coalesce(tokens.output_tokens, 0) + coalesce(tokens.reasoning_tokens, 0) <> 0
        THEN coalesce(tokens.input_tokens, 0) + coalesce(tokens.output_tokens, 0) + coalesce(tokens.reasoning_tokens, 0)
