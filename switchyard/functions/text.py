@@ -91,3 +91,14 @@ def wildcard_regex(pattern: str) -> str:
 
 def has_control_char(c: Column) -> Column:
     return c.rlike(r"[\x{0000}-\x{001F}\x{007F}]")
+
+
+def whole_json(text: Column) -> Column:
+    """The text parsed as one JSON value; null when it is broken or when anything follows the value.
+
+    The parser stops after the first value.  Text that completes both a list
+    and an object can hold nothing but one value.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))

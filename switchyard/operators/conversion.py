@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions import writers
 from switchyard.functions.payloads import cached_expr
-from switchyard.operators import streams
+from switchyard.operators import event_streams, streams
 from switchyard.operators.conversations import with_reasoning
 
 TARGETS = ("openai", "claude", "gemini", "antigravity", "openai-response", "codex")
@@ -129,146 +129,59 @@ def convert_requests(
 
 # ---- whole responses --------------------------------------------------------
 
-NEUTRAL_CALL = "struct<id:string,name:string,arguments:string>"
+RESPONSE_TARGETS = ("openai", "claude", "gemini", "openai-response")
 
 
-def neutral_responses(chunks: DataFrame) -> DataFrame:
-    """One row per streamed response: text, thinking, tool calls, finish reason
-    (stop, length, tool_calls, content_filter) and final usage."""
-    claude = streams.assemble_claude_responses(chunks).select(
-        "attempt_id", "text", "thinking",
-        F.transform("tool_calls", lambda t: F.struct(t["id"].alias("id"), t["name"].alias("name"), t["arguments"].alias("arguments"))).alias("calls"),
-        "finish_reason",
-    )
-    ev = streams.by_attempt(chunks, ("openai",))
-    v = F.col("v")
-    deltas = ev.select(
-        "attempt_id", "seq",
-        F.try_variant_get(v, "$.choices[0].delta.content", "string").alias("c"),
-        F.try_variant_get(v, "$.choices[0].delta.tool_calls", "array<variant>").alias("tc"),
-        F.try_variant_get(v, "$.choices[0].finish_reason", "string").alias("fr"),
-    )
-    tcs = deltas.select("attempt_id", "seq", F.explode_outer("tc").alias("t")).select(
-        "attempt_id", "seq",
-        F.try_variant_get("t", "$.index", "int").alias("i"),
-        F.try_variant_get("t", "$.id", "string").alias("id"),
-        F.try_variant_get("t", "$.function.name", "string").alias("name"),
-        F.try_variant_get("t", "$.function.arguments", "string").alias("a"),
-    ).filter(F.col("i").isNotNull())
-    calls = tcs.groupBy("attempt_id", "i").agg(
-        F.min_by("id", F.when(F.col("id").isNotNull(), F.col("seq"))).alias("id"),
-        F.min_by("name", F.when(F.col("name").isNotNull(), F.col("seq"))).alias("name"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("seq", F.coalesce("a", F.lit("")).alias("x")))), lambda e: e["x"]), "").alias("arguments"),
-    ).groupBy("attempt_id").agg(F.sort_array(F.collect_list(F.struct("i", "id", "name", "arguments"))).alias("_c"))
-    openai = deltas.groupBy("attempt_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("c").isNotNull(), F.struct("seq", F.col("c").alias("x"))))), lambda e: e["x"]), "").alias("text"),
-        F.max_by("fr", F.when(F.col("fr").isNotNull(), F.col("seq"))).alias("fr"),
-    ).join(calls, "attempt_id", "left").select(
-        "attempt_id", "text", F.lit(None).cast("string").alias("thinking"),
-        F.coalesce(F.transform("_c", lambda t: F.struct(t["id"].alias("id"), t["name"].alias("name"), t["arguments"].alias("arguments"))), F.array().cast(f"array<{NEUTRAL_CALL}>")).alias("calls"),
-        F.when(F.col("fr") == "tool_calls", "tool_calls").when(F.col("fr") == "length", "length").when(F.col("fr") == "content_filter", "content_filter").when(F.col("fr").isNotNull(), "stop").alias("finish_reason"),
-    )
-    items = streams.assemble_responses_api(chunks)
-    rev = streams.by_attempt(chunks, ("openai-response",))
-    rv = F.col("v")
-    fc = rev.filter(
-        (F.try_variant_get(rv, "$.type", "string") == "response.output_item.done")
-        & (F.try_variant_get(rv, "$.item.type", "string") == "function_call")
-    ).select(
-        "attempt_id",
-        F.coalesce(F.try_variant_get(rv, "$.output_index", "int"), F.lit(0)).alias("oi"),
-        "seq",
-        F.try_variant_get(rv, "$.item.call_id", "string").alias("id"),
-        F.try_variant_get(rv, "$.item.name", "string").alias("name"),
-        F.coalesce(F.try_variant_get(rv, "$.item.arguments", "string"), F.lit("{}")).alias("arguments"),
-    )
-    fc_calls = fc.groupBy("attempt_id").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("oi", "seq", "id", "name", "arguments"))), lambda c: F.struct(c["id"].alias("id"), c["name"].alias("name"), c["arguments"].alias("arguments"))).alias("_calls")
-    )
-    responses = items.groupBy("attempt_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("type") == "message", F.struct("position", F.coalesce("text", F.lit("")).alias("x"))))), lambda e: e["x"]), "").alias("text"),
-        F.max((F.col("type") == "function_call").cast("int")).alias("_fc"),
-    ).join(fc_calls, "attempt_id", "left").select(
-        "attempt_id", "text", F.lit(None).cast("string").alias("thinking"),
-        F.coalesce(F.col("_calls"), F.array().cast(f"array<{NEUTRAL_CALL}>")).alias("calls"),
-        F.when(F.col("_fc") == 1, "tool_calls").otherwise("stop").alias("finish_reason"),
-    )
-    gem = streams.assemble_gemini_responses(chunks)
-    gemini = gem.groupBy("attempt_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("kind") == "text", F.struct("part_idx", F.col("text").alias("x"))))), lambda e: e["x"]), "").alias("text"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("kind") == "thought", F.struct("part_idx", F.col("text").alias("x"))))), lambda e: e["x"]), "").alias("thinking"),
-        F.transform(F.sort_array(F.collect_list(F.when(F.col("kind") == "function_call", F.struct("part_idx", "name")))), lambda e: F.struct(F.concat(F.lit("call_"), e["part_idx"].cast("string")).alias("id"), e["name"].alias("name"), F.lit("{}").alias("arguments"))).alias("calls"),
-        F.first("finish_reason").alias("fr"),
-    ).select(
-        "attempt_id", "text", F.nullif("thinking", F.lit("")).alias("thinking"), "calls",
-        F.when(F.size("calls") > 0, "tool_calls").when(F.col("fr") == "MAX_TOKENS", "length").when(F.col("fr") == "SAFETY", "content_filter").when(F.col("fr").isNotNull(), "stop").alias("finish_reason"),
-    )
-    neutral = claude.unionByName(openai).unionByName(responses).unionByName(gemini)
-    usage = streams.final_stream_usage(chunks)
-    meta = chunks.groupBy("attempt_id").agg(F.first("request_id").alias("request_id"), F.first("format").alias("source_format"))
-    return neutral.join(meta, "attempt_id").join(usage.drop("format"), "attempt_id", "left")
-
-
-def convert_responses(chunks: DataFrame, requests: DataFrame, targets: Sequence[str] = ("openai", "claude", "gemini")) -> DataFrame:
+def convert_responses(chunks: DataFrame, requests: DataFrame, targets: Sequence[str] = RESPONSE_TARGETS) -> DataFrame:
     """Whole responses in each target format, with content, tool calls, finish
     reason and usage; the original request supplies the model."""
-    neutral = neutral_responses(chunks)
-    req = requests.groupBy("request_id").agg(F.first("model").alias("model"))
-    j = neutral.join(req, "request_id", "left")
+    req = requests.groupBy("request_id").agg(F.min("model").alias("model"))
+    whole = event_streams.whole_responses(chunks).join(req, "request_id", "left")
     payloads = F.array(*[F.struct(F.lit(t).alias("t"), F.to_json(response_body(t)).alias("p")) for t in targets])
-    out = j.select("attempt_id", "request_id", "source_format", F.explode(payloads).alias("x"))
+    out = whole.select("attempt_id", "request_id", F.col("format").alias("source_format"), F.explode(payloads).alias("x"))
     return out.select("attempt_id", "request_id", "source_format", F.col("x.t").alias("target_format"), F.col("x.p").alias("payload"))
 
 
 def response_body(to: str) -> Column:
-    """Target-format response struct over the neutral response columns."""
-    inp = F.coalesce("input_tokens", F.lit(0))
-    out = F.coalesce("output_tokens", F.lit(0))
-    cached = F.coalesce("cached_tokens", F.lit(0))
-    fr = F.col("finish_reason")
-    calls = F.col("calls")
+    """Target-format response struct over the columns of ``event_streams.whole_responses`` and ``model``."""
+    text, thinking, reason = F.col("text"), F.col("thinking"), F.col("finish_reason")
+    arguments = lambda c: event_streams.call_arguments(c["arguments"])
+
+    def struct(**fields) -> Column:
+        return F.struct(*((v if isinstance(v, Column) else F.lit(v)).alias(k) for k, v in fields.items()))
+
+    def listed(thought: Column, said: Column, call: Callable[[Column], Column]) -> Column:
+        """JSON values of the thinking, the text and the calls, those that there are."""
+        json = lambda c: F.parse_json(F.to_json(c))
+        parts = F.array(F.when(thinking.isNotNull(), json(thought)), F.when((text != "") | (F.size("calls") == 0), json(said)))
+        return F.filter(F.concat(parts, F.transform("calls", lambda c: json(call(c)))), lambda p: p.isNotNull())
+
     if to == "openai":
-        prompt = F.when(F.col("source_format") == "claude", inp + cached).otherwise(inp)
-        body = F.struct(
-            F.col("attempt_id").alias("id"), F.lit("chat.completion").alias("object"), F.col("model"),
-            F.array(F.struct(
-                F.lit(0).alias("index"),
-                F.struct(
-                    F.lit("assistant").alias("role"), F.col("text").alias("content"), F.col("thinking").alias("reasoning_content"),
-                    F.when(F.size(calls) > 0, F.transform(calls, lambda c: F.struct(c["id"].alias("id"), F.lit("function").alias("type"), F.struct(c["name"].alias("name"), c["arguments"].alias("arguments")).alias("function")))).alias("tool_calls"),
-                ).alias("message"),
-                fr.alias("finish_reason"),
-            )).alias("choices"),
-            F.struct(prompt.alias("prompt_tokens"), out.alias("completion_tokens"), (prompt + out).alias("total_tokens")).alias("usage"),
-        )
-    elif to == "claude":
-        stop = F.when(fr == "length", "max_tokens").when(fr == "tool_calls", "tool_use").otherwise("end_turn")
-        block_t = "struct<type:string,text:string,thinking:string,id:string,name:string,input:variant>"
-        thinking = F.when(F.col("thinking").isNotNull(), F.array(F.expr(f"cast(named_struct('type', 'thinking', 'text', cast(null as string), 'thinking', thinking, 'id', cast(null as string), 'name', cast(null as string), 'input', cast(null as variant)) as {block_t})"))).otherwise(F.expr(f"cast(array() as array<{block_t}>)"))
-        text = F.expr(f"array(cast(named_struct('type', 'text', 'text', coalesce(text, ''), 'thinking', cast(null as string), 'id', cast(null as string), 'name', cast(null as string), 'input', cast(null as variant)) as {block_t}))")
-        uses = F.expr(f"transform(calls, c -> cast(named_struct('type', 'tool_use', 'text', cast(null as string), 'thinking', cast(null as string), 'id', c.id, 'name', c.name, 'input', coalesce(try_parse_json(c.arguments), parse_json('{{}}'))) as {block_t}))")
-        body = F.struct(
-            F.col("attempt_id").alias("id"), F.lit("message").alias("type"), F.lit("assistant").alias("role"), F.col("model"),
-            F.concat(thinking, text, uses).alias("content"), stop.alias("stop_reason"),
-            F.struct(F.greatest(inp - cached, F.lit(0)).alias("input_tokens"), out.alias("output_tokens")).alias("usage"),
-        )
-    elif to == "gemini":
-        reason = F.when(fr == "length", "MAX_TOKENS").when(fr == "content_filter", "SAFETY").otherwise("STOP")
-        part_t = "struct<text:string,thought:boolean,functionCall:struct<name:string,args:variant>>"
-        parts = F.expr(
-            f"concat(CASE WHEN thinking IS NOT NULL THEN array(cast(named_struct('text', thinking, 'thought', true, 'functionCall', cast(null as struct<name:string,args:variant>)) as {part_t})) ELSE cast(array() as array<{part_t}>) END, "
-            f"array(cast(named_struct('text', coalesce(text, ''), 'thought', cast(null as boolean), 'functionCall', cast(null as struct<name:string,args:variant>)) as {part_t})), "
-            f"transform(calls, c -> cast(named_struct('text', cast(null as string), 'thought', cast(null as boolean), 'functionCall', named_struct('name', c.name, 'args', coalesce(try_parse_json(c.arguments), parse_json('{{}}')))) as {part_t})))"
+        calls = F.transform("calls", lambda c: struct(id=c["id"], type="function", function=struct(name=c["name"], arguments=c["arguments"])))
+        message = struct(role="assistant", content=text, reasoning_content=thinking, tool_calls=F.when(F.size("calls") > 0, calls))
+        choice = struct(index=0, message=message, finish_reason=reason)
+        return struct(id=F.col("attempt_id"), object="chat.completion", model=F.col("model"), choices=F.array(choice), usage=event_streams.openai_usage())
+    if to == "claude":
+        use = lambda c: struct(type="tool_use", id=c["id"], name=c["name"], input=arguments(c))
+        content = listed(struct(type="thinking", thinking=thinking), struct(type="text", text=text), use)
+        stop = F.when(reason.isNotNull(), event_streams.claude_stop(reason))
+        return struct(
+            id=F.col("attempt_id"), type="message", role="assistant", model=F.col("model"), content=content, stop_reason=stop, usage=event_streams.claude_usage()
         )
-        reasoning = F.coalesce("reasoning_tokens", F.lit(0))
-        body = F.struct(
-            F.array(F.struct(F.struct(F.lit("model").alias("role"), parts.alias("parts")).alias("content"), reason.alias("finishReason"))).alias("candidates"),
-            F.struct(inp.alias("promptTokenCount"), out.alias("candidatesTokenCount"), reasoning.alias("thoughtsTokenCount"), (inp + out + reasoning).alias("totalTokenCount")).alias("usageMetadata"),
-            F.col("model").alias("modelVersion"),
+    if to == "gemini":
+        parts = listed(struct(text=thinking, thought=True), struct(text=text), lambda c: struct(functionCall=struct(id=c["id"], name=c["name"], args=arguments(c))))
+        finish = F.when(reason.isNotNull(), event_streams.gemini_finish(reason))
+        candidate = struct(content=struct(role="model", parts=parts), finishReason=finish)
+        return struct(candidates=F.array(candidate), usageMetadata=event_streams.gemini_usage(), modelVersion=F.col("model"))
+    if to == "openai-response":
+        item = lambda c: struct(type="function_call", call_id=c["id"], name=c["name"], arguments=c["arguments"])
+        summary = struct(type="reasoning", summary=F.array(struct(type="summary_text", text=thinking)))
+        said = struct(type="message", role="assistant", content=F.array(struct(type="output_text", text=text)))
+        status = F.when(reason.isNull() | (reason == "length"), "incomplete").otherwise("completed")
+        return struct(
+            id=F.col("attempt_id"), object="response", model=F.col("model"), status=status, output=listed(summary, said, item), usage=event_streams.responses_usage()
         )
-    else:
-        raise ValueError(f"no response writer for {to}")
-    return body
+    raise ValueError(f"no response writer for {to}")
 
 
 # ---- legacy completions ----------------------------------------------------
@@ -299,7 +212,7 @@ def convert_completions(requests: DataFrame, chunks: DataFrame) -> DataFrame:
             F.try_variant_get("v", "$.stream", "boolean").alias("stream"),
         )).alias("payload"),
     )
-    neutral = neutral_responses(chunks.filter(F.col("format") == "openai"))
+    neutral = event_streams.whole_responses(chunks.filter(F.col("format") == "openai"))
     fr = F.col("finish_reason")
     replies = neutral.select(
         "request_id",
@@ -307,7 +220,7 @@ def convert_completions(requests: DataFrame, chunks: DataFrame) -> DataFrame:
         F.to_json(F.struct(
             F.col("attempt_id").alias("id"), F.lit("text_completion").alias("object"),
             F.array(F.struct(F.col("text"), F.lit(0).alias("index"), F.when(fr == "tool_calls", "stop").otherwise(fr).alias("finish_reason"))).alias("choices"),
-            F.struct(F.col("input_tokens").alias("prompt_tokens"), F.col("output_tokens").alias("completion_tokens"), (F.col("input_tokens") + F.col("output_tokens")).alias("total_tokens")).alias("usage"),
+            event_streams.openai_usage().alias("usage"),
         )).alias("payload"),
     )
     ev = streams.by_attempt(chunks, ("openai",)).filter(F.col("v").isNotNull())
@@ -322,99 +235,3 @@ def convert_completions(requests: DataFrame, chunks: DataFrame) -> DataFrame:
         )).alias("payload"),
     )
     return chat_req.unionByName(replies).unionByName(legacy_chunks)
-
-
-# ---- stream events -------------------------------------------------------------
-
-def convert_stream_events(chunks: DataFrame, to: str = "openai") -> DataFrame:
-    """Rewrite recorded event streams into ``to`` (openai or claude), zero or more
-    output events per input event, in (seq, sub) order per response.
-
-    The state a rewrite needs (first event, open blocks, tool positions) comes
-    from window flags and event indexes within each attempt, so no group of
-    events is gathered in one place.
-    """
-    ev = streams.by_attempt(chunks).filter(F.col("v").isNotNull())
-    v = F.col("v")
-    t = F.try_variant_get(v, "$.type", "string")
-    w = Window.partitionBy("attempt_id")
-    ev = ev.withColumn("_first", F.col("seq") == F.min("seq").over(w)).withColumn("_last", F.col("seq") == F.max("seq").over(w))
-    out_t = "array<struct<event:string,data:string>>"
-    if to == "openai":
-        def chunk(delta: str, finish: str = "cast(null as string)") -> str:
-            return f"named_struct('event', cast(null as string), 'data', to_json(named_struct('id', attempt_id, 'object', 'chat.completion.chunk', 'choices', array(named_struct('index', 0, 'delta', {delta}, 'finish_reason', {finish})))))"
-
-        text_delta = "named_struct('content', {x}, 'tool_calls', cast(null as array<struct<index:int,id:string,type:string,function:struct<name:string,arguments:string>>>))"
-        claude = (
-            f"CASE WHEN {_sq('$.type')} = 'content_block_delta' AND {_sq('$.delta.type')} = 'text_delta' THEN array({chunk(text_delta.format(x=_sq('$.delta.text')))}) "
-            f"WHEN {_sq('$.type')} = 'content_block_start' AND {_sq('$.content_block.type')} = 'tool_use' THEN array({chunk(_tool_delta(_sq('$.content_block.id'), _sq('$.content_block.name'), 'cast(null as string)'))}) "
-            f"WHEN {_sq('$.type')} = 'content_block_delta' AND {_sq('$.delta.type')} = 'input_json_delta' THEN array({chunk(_tool_delta('cast(null as string)', 'cast(null as string)', _sq('$.delta.partial_json')))}) "
-            f"WHEN {_sq('$.type')} = 'message_delta' THEN array({chunk(text_delta.format(x='cast(null as string)'), _claude_finish())}) "
-            f"ELSE cast(array() as {out_t}) END"
-        )
-        responses = (
-            f"CASE WHEN {_sq('$.type')} = 'response.output_text.delta' THEN array({chunk(text_delta.format(x=_sq('$.delta')))}) "
-            f"WHEN {_sq('$.type')} = 'response.completed' THEN array({chunk(text_delta.format(x='cast(null as string)'), repr('stop'))}) "
-            f"ELSE cast(array() as {out_t}) END"
-        )
-        part_text = "try_variant_get(p, '$.text', 'string')"
-        gemini = (
-            f"concat(transform(filter(coalesce({_sq('$.candidates[0].content.parts', 'array<variant>')}, cast(array() as array<variant>)), p -> try_variant_get(p, '$.text', 'string') IS NOT NULL AND NOT coalesce(try_variant_get(p, '$.thought', 'boolean'), false)), "
-            f"p -> {chunk(text_delta.format(x=part_text))}), "
-            f"CASE WHEN {_sq('$.candidates[0].finishReason')} IS NOT NULL THEN array({chunk(text_delta.format(x='cast(null as string)'), _gemini_finish())}) ELSE cast(array() as {out_t}) END)"
-        )
-        expr = (
-            f"CASE WHEN format = 'claude' THEN {claude} WHEN format = 'openai-response' THEN {responses} "
-            f"WHEN format = 'gemini' THEN {gemini} WHEN format = 'openai' THEN array(named_struct('event', cast(null as string), 'data', data)) "
-            f"ELSE cast(array() as {out_t}) END"
-        )
-    elif to == "claude":
-        def ev_(name: str, data: str) -> str:
-            return f"named_struct('event', '{name}', 'data', to_json({data}))"
-
-        start = ev_("message_start", "named_struct('type', 'message_start', 'message', named_struct('id', attempt_id, 'type', 'message', 'role', 'assistant', 'content', array()))")
-        block_start = ev_("content_block_start", "named_struct('type', 'content_block_start', 'index', 0, 'content_block', named_struct('type', 'text', 'text', ''))")
-        delta = ev_("content_block_delta", "named_struct('type', 'content_block_delta', 'index', 0, 'delta', named_struct('type', 'text_delta', 'text', {x}))")
-        stops = (
-            ev_("content_block_stop", "named_struct('type', 'content_block_stop', 'index', 0)") + ", "
-            + ev_("message_delta", "named_struct('type', 'message_delta', 'delta', named_struct('stop_reason', {reason}))") + ", "
-            + ev_("message_stop", "named_struct('type', 'message_stop')")
-        )
-        content = _sq("$.choices[0].delta.content")
-        fin = _sq("$.choices[0].finish_reason")
-        reason = f"CASE WHEN {fin} = 'length' THEN 'max_tokens' WHEN {fin} IN ('tool_calls', 'function_call') THEN 'tool_use' ELSE 'end_turn' END"
-        openai = (
-            f"concat(CASE WHEN _first THEN array({start}, {block_start}) ELSE cast(array() as {out_t}) END, "
-            f"CASE WHEN {content} IS NOT NULL AND {content} <> '' THEN array({delta.format(x=content)}) ELSE cast(array() as {out_t}) END, "
-            f"CASE WHEN {fin} IS NOT NULL THEN array({stops.format(reason=reason)}) ELSE cast(array() as {out_t}) END)"
-        )
-        expr = (
-            f"CASE WHEN format = 'openai' THEN {openai} WHEN format = 'claude' THEN array(named_struct('event', event, 'data', data)) "
-            f"ELSE cast(array() as {out_t}) END"
-        )
-    else:
-        raise ValueError(f"no stream writer for {to}")
-    out = ev.select("attempt_id", "seq", F.posexplode(F.expr(expr)).alias("sub", "e"))
-    return out.select("attempt_id", "seq", F.col("sub").cast("int"), F.lit(to).alias("target_format"), F.col("e.event").alias("event"), F.col("e.data").alias("data"))
-
-
-def _sq(path: str, typ: str = "string") -> str:
-    return f"try_variant_get(v, '{path}', '{typ}')"
-
-
-def _tool_delta(call_id: str, name: str, args: str) -> str:
-    return (
-        "named_struct('content', cast(null as string), 'tool_calls', array(named_struct('index', "
-        f"coalesce({_sq('$.index', 'int')}, 0), 'id', {call_id}, 'type', CASE WHEN {call_id} IS NOT NULL THEN 'function' END, "
-        f"'function', named_struct('name', {name}, 'arguments', coalesce({args}, '')))))"
-    )
-
-
-def _claude_finish() -> str:
-    r = _sq("$.delta.stop_reason")
-    return f"CASE WHEN {r} = 'tool_use' THEN 'tool_calls' WHEN {r} = 'max_tokens' THEN 'length' ELSE 'stop' END"
-
-
-def _gemini_finish() -> str:
-    r = _sq("$.candidates[0].finishReason")
-    return f"CASE WHEN {r} = 'MAX_TOKENS' THEN 'length' WHEN {r} = 'SAFETY' THEN 'content_filter' ELSE 'stop' END"

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from switchyard.functions.text import whole_json
+
 
 def by_attempt(chunks: DataFrame, formats: tuple[str, ...] | None = None) -> DataFrame:
     """Chunks of the given formats, one per (attempt_id, seq), partitioned by attempt,
@@ -24,6 +26,18 @@ def by_attempt(chunks: DataFrame, formats: tuple[str, ...] | None = None) -> Dat
     )
 
 
+def events_with(chunks: DataFrame, formats: tuple[str, ...] | None, **fields: Column) -> DataFrame:
+    """Events in which any of ``fields`` (expressions over the parsed ``v``) is present.
+
+    Only those fields, not the whole payloads, are shuffled by attempt; an event
+    logged twice counts once.
+    """
+    rows = chunks if formats is None else chunks.filter(F.col("format").isin(*formats))
+    rows = rows.withColumn("v", F.try_parse_json(F.col("data")))
+    rows = rows.select("request_id", "attempt_id", "seq", "format", *(c.alias(n) for n, c in fields.items()))
+    return rows.dropna("all", subset=list(fields)).repartition("attempt_id").dropDuplicates(["attempt_id", "seq"])
+
+
 def _get(v: Column, path: str, typ: str = "string") -> Column:
     return F.try_variant_get(v, path, typ)
 
@@ -47,7 +61,11 @@ def final_stream_usage(chunks: DataFrame) -> DataFrame:
     the last response.completed; gemini: the last chunk with both a finish
     reason and usage, else the first usage chunk after a finish.
     """
-    ev = by_attempt(chunks)
+    return final_usage(chunks).drop("cache_creation_tokens")
+
+
+def final_usage(chunks: DataFrame) -> DataFrame:
+    """``final_stream_usage`` with the tokens written to the prompt cache as well."""
     v = F.col("v")
     typ = _get(v, "$.type")
     claude_usage = F.coalesce(
@@ -58,16 +76,15 @@ def final_stream_usage(chunks: DataFrame) -> DataFrame:
     completed = F.when(typ == "response.completed", _obj(_get(v, "$.response.usage", "variant")))
     gem_usage = _obj(_get(v, "$.usageMetadata", "variant"))
     gem_finish = _get(v, "$.candidates[0].finishReason")
-    staged = ev.select(
-        "attempt_id",
-        "format",
-        "seq",
-        F.when(F.col("format") == "claude", claude_usage).alias("cu"),
-        F.when(F.col("format") == "openai", openai_usage).alias("ou"),
-        F.when(F.col("format") == "openai-response", completed).alias("ru"),
-        F.when(F.col("format") == "gemini", gem_usage).alias("gu"),
-        F.when(F.col("format") == "gemini", gem_finish.isNotNull()).alias("gf"),
-    )
+    staged = events_with(
+        chunks,
+        None,
+        cu=F.when(F.col("format") == "claude", claude_usage),
+        ou=F.when(F.col("format") == "openai", openai_usage),
+        ru=F.when(F.col("format") == "openai-response", completed),
+        gu=F.when(F.col("format") == "gemini", gem_usage),
+        gf=F.when((F.col("format") == "gemini") & gem_finish.isNotNull(), F.lit(True)),
+    ).withColumn("gf", F.coalesce("gf", F.lit(False)))
     cu, ou, ru, gu, gf = (F.col(c) for c in ("cu", "ou", "ru", "gu", "gf"))
     first_finish = F.min(F.when(gf, F.col("seq")))
     agg = staged.groupBy("attempt_id").agg(
@@ -75,6 +92,7 @@ def final_stream_usage(chunks: DataFrame) -> DataFrame:
         _last_present(_get(cu, "$.input_tokens", "long")).alias("c_in"),
         _last_present(_get(cu, "$.output_tokens", "long")).alias("c_out"),
         _last_present(_get(cu, "$.cache_read_input_tokens", "long")).alias("c_cache"),
+        _last_present(_get(cu, "$.cache_creation_input_tokens", "long")).alias("c_made"),
         F.max(F.when(cu.isNotNull(), F.lit(1))).alias("c_any"),
         _last_present(ou).alias("o_u"),
         _last_present(ru).alias("r_u"),
@@ -112,14 +130,14 @@ def final_stream_usage(chunks: DataFrame) -> DataFrame:
         pick(F.col("c_out"), _get(o, "$.completion_tokens", "long"), _get(r, "$.output_tokens", "long"), _get(g_u, "$.candidatesTokenCount", "long")).alias("output_tokens"),
         pick(F.lit(0), F.lit(0), _get(r, "$.output_tokens_details.reasoning_tokens", "long"), _get(g_u, "$.thoughtsTokenCount", "long")).alias("reasoning_tokens"),
         pick(F.col("c_cache"), _get(o, "$.prompt_tokens_details.cached_tokens", "long"), _get(r, "$.input_tokens_details.cached_tokens", "long"), F.lit(0)).alias("cached_tokens"),
+        pick(F.col("c_made"), F.lit(0), F.lit(0), F.lit(0)).alias("cache_creation_tokens"),
     )
 
 
 def extract_openai_usage(chunks: DataFrame) -> DataFrame:
     """Per chunk usage of OpenAI and Responses payloads; prompt/completion names win."""
-    ev = by_attempt(chunks, ("openai", "openai-response"))
     u = F.coalesce(_obj(_get(F.col("v"), "$.usage", "variant")), _obj(_get(F.col("v"), "$.response.usage", "variant")))
-    staged = ev.select("attempt_id", "seq", u.alias("u")).filter(F.col("u").isNotNull())
+    staged = events_with(chunks, ("openai", "openai-response"), u=u)
     u = F.col("u")
     return staged.select(
         "attempt_id",
@@ -134,9 +152,8 @@ def extract_openai_usage(chunks: DataFrame) -> DataFrame:
 
 def extract_claude_usage(chunks: DataFrame) -> DataFrame:
     """Per chunk Claude usage: total = input + output + cache read + cache creation."""
-    ev = by_attempt(chunks, ("claude",))
     u = F.coalesce(_obj(_get(F.col("v"), "$.message.usage", "variant")), _obj(_get(F.col("v"), "$.usage", "variant")))
-    staged = ev.select("attempt_id", "seq", u.alias("u")).filter(F.col("u").isNotNull())
+    staged = events_with(chunks, ("claude",), u=u)
     u = F.col("u")
 
     def z(path: str) -> Column:
@@ -155,10 +172,7 @@ def extract_claude_usage(chunks: DataFrame) -> DataFrame:
 
 def extract_gemini_usage(chunks: DataFrame) -> DataFrame:
     """Per chunk Gemini usage: input includes tool-use prompt, thoughts kept apart."""
-    ev = by_attempt(chunks, ("gemini",))
-    staged = ev.select("attempt_id", "seq", _obj(_get(F.col("v"), "$.usageMetadata", "variant")).alias("u")).filter(
-        F.col("u").isNotNull()
-    )
+    staged = events_with(chunks, ("gemini",), u=_obj(_get(F.col("v"), "$.usageMetadata", "variant")))
     u = F.col("u")
 
     def z(path: str) -> Column:
@@ -412,7 +426,7 @@ def audit_streams(chunks: DataFrame) -> DataFrame:
         "attempt_id",
         t.alias("t"),
         F.col("event"),
-        v.isNull().alias("bad"),
+        whole_json(F.col("data")).isNull().alias("bad"),
         _get(v, "$.index", "int").alias("idx"),
     )
     t = F.col("t")
@@ -460,14 +474,13 @@ def _status_of_name(name: Column) -> Column:
 
 def stream_failures(chunks: DataFrame) -> DataFrame:
     """Failure rows from error and response.failed events, with an HTTP status."""
-    ev = by_attempt(chunks)
     v = F.col("v")
     t = _get(v, "$.type")
     top_error = _get(v, "$.error", "variant")
     is_obj = F.coalesce(F.schema_of_variant(top_error).startswith("OBJECT"), F.lit(False))
-    selected = ev.filter((t == "error") | (t == "response.failed") | is_obj)
     err = F.when(t == "response.failed", _get(v, "$.response.error", "variant")).otherwise(top_error)
-    staged = selected.select("attempt_id", "seq", "format", err.alias("e"))
+    failed = F.when((t == "error") | (t == "response.failed") | is_obj, F.lit(True))
+    staged = events_with(chunks, None, failed=failed, e=F.when(failed, err)).filter("failed")
     e = F.col("e")
 
     def numeric(path: str) -> Column:
@@ -560,9 +573,9 @@ def split_tool_usage(chunks: DataFrame, tool_model: str = IMAGE_TOOL_MODEL) -> D
     The extra record is skipped when the tool model is blank or all its
     counters are 0.  Both come from one row through ``inline``.
     """
-    ev = by_attempt(chunks, ("openai-response",))
-    v = F.col("v")
-    done = ev.filter(_get(v, "$.type") == "response.completed")
+    completed = F.when(_get(F.col("v"), "$.type") == "response.completed", _get(F.col("v"), "$.response", "variant"))
+    done = events_with(chunks, ("openai-response",), response=completed)
+    v = F.col("response")
 
     def usage_struct(node: Column, model: Column, is_tool: bool) -> Column:
         i = F.coalesce(_get(node, "$.input_tokens", "long"), F.lit(0))
@@ -575,8 +588,8 @@ def split_tool_usage(chunks: DataFrame, tool_model: str = IMAGE_TOOL_MODEL) -> D
             F.when(t > 0, t).otherwise(i + o).alias("total_tokens"),
         )
 
-    main = usage_struct(_get(v, "$.response.usage", "variant"), _get(v, "$.response.model"), False)
-    node = _get(v, "$.response.tool_usage.image_gen", "variant")
+    main = usage_struct(_get(v, "$.usage", "variant"), _get(v, "$.model"), False)
+    node = _get(v, "$.tool_usage.image_gen", "variant")
     model = F.coalesce(_get(node, "$.model"), F.lit(tool_model))
     extra = usage_struct(node, model, True)
     keep_extra = node.isNotNull() & (F.trim(model) != "") & (extra["input_tokens"] + extra["output_tokens"] + extra["total_tokens"] > 0)

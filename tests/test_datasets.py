@@ -4,8 +4,6 @@ requests; all bodies and events are made up for the tests."""
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from switchyard.operators import conversion, prompts, reasoning, schemas, transcripts
 from switchyard.operators import conversations as conv
 from tests.test_conversations import frame, req
@@ -133,7 +131,7 @@ def test_request_conversion_routes(spark):
     assert back["messages"][3] == {"role": "tool", "content": [{"type": "text", "text": "r"}], "tool_call_id": "c1"}
 
 
-def test_response_and_stream_conversion(spark):
+def test_response_conversion(spark):
     from tests.test_streams import claude_events
 
     rows = chunks("a1", "claude", claude_events("Hi there.", 3, with_tool=True), request="q1")
@@ -146,12 +144,10 @@ def test_response_and_stream_conversion(spark):
     out = {(r["attempt_id"], r["target_format"]): json.loads(r["payload"]) for r in conversion.convert_responses(df, requests).collect()}
     o = out[("a1", "openai")]
     assert o["choices"][0]["message"]["content"] == "Hi there." and o["choices"][0]["finish_reason"] == "tool_calls"
-    assert o["usage"]["prompt_tokens"] == 2 + 44225 and o["model"] == "lyra"
+    assert o["usage"]["prompt_tokens"] == 2 + 44225 + 831 and o["model"] == "lyra"
     c = out[("a2", "claude")]
     assert c["stop_reason"] == "tool_use" and c["content"][-1] == {"type": "tool_use", "id": "c9", "name": "g", "input": {"x": 2}}
     g = out[("a1", "gemini")]
-    assert g["candidates"][0]["finishReason"] == "STOP" and g["usageMetadata"]["promptTokenCount"] == 2
-    events = conversion.convert_stream_events(df, "openai").filter(F.col("attempt_id") == "a1").orderBy("seq", "sub").collect()
-    deltas = [json.loads(e["data"])["choices"][0]["delta"].get("content") for e in events]
-    assert "".join(d for d in deltas if d) == "Hi there."
-    assert json.loads(events[-1]["data"])["choices"][0]["finish_reason"] == "length"
+    assert g["candidates"][0]["finishReason"] == "STOP" and g["usageMetadata"]["promptTokenCount"] == 2 + 44225 + 831
+    same = out[("a1", "claude")]["usage"]
+    assert same == {"input_tokens": 2, "output_tokens": 244, "cache_read_input_tokens": 44225, "cache_creation_input_tokens": 831}
