@@ -200,13 +200,13 @@ def claude_body(messages: str, tools: str, s: dict[str, str], model: str, budget
     return (
         f"named_struct('model', {model}, 'max_tokens', coalesce({s['max_tokens']}, {CLAUDE_DEFAULT_MAX_TOKENS}), "
         f"'system', {_system_text(messages)}, 'messages', {merged}, 'tools', {tool_list}, 'tool_choice', {choice}, "
-        f"'top_p', CASE WHEN {s['temperature']} IS NULL THEN {s['top_p']} END, 'stop_sequences', {s['stop']}, "
+        f"'temperature', CASE WHEN format = 'claude' THEN {s['temperature']} END, 'top_p', {s['top_p']}, 'stop_sequences', {s['stop']}, "
         f"'stream', {s['stream']}, 'thinking', {thinking})"
     )
 
 
 GEMINI_PART = (
-    "struct<text:string,thought:boolean,inlineData:struct<mimeType:string,data:string>,"
+    "struct<text:string,thought:boolean,inlineData:struct<mimeType:string,data:string>,fileData:struct<mimeType:string,fileUri:string>,"
     "functionCall:struct<name:string,args:variant>,functionResponse:struct<name:string,response:variant>>"
 )
 
@@ -217,7 +217,8 @@ def gemini_body(messages: str, tools: str, s: dict[str, str], model: str, budget
     part = (
         "named_struct('text', CASE WHEN p.kind IN ('text', 'thinking') THEN coalesce(p.text, '') END, "
         "'thought', CASE WHEN p.kind = 'thinking' THEN true END, "
-        "'inlineData', CASE WHEN p.kind = 'image' THEN named_struct('mimeType', p.mime, 'data', regexp_replace(p.data, '^data:[^,]*,', '')) END, "
+        "'inlineData', CASE WHEN p.kind = 'image' AND p.data NOT LIKE 'http%' THEN named_struct('mimeType', p.mime, 'data', regexp_replace(p.data, '^data:[^,]*,', '')) END, "
+        "'fileData', CASE WHEN p.kind = 'image' AND p.data LIKE 'http%' THEN named_struct('mimeType', p.mime, 'fileUri', p.data) END, "
         f"'functionCall', CASE WHEN p.kind = 'tool_call' THEN named_struct('name', p.tool_name, 'args', {_args_variant('p')}) END, "
         "'functionResponse', CASE WHEN p.kind = 'tool_result' THEN named_struct('name', coalesce(p.tool_name, "
         "element_at(filter(names, n -> n.id = p.call_id), 1).name, ''), 'response', "

@@ -235,6 +235,28 @@ def cooldown_intervals(timeline_with_ts: DataFrame) -> DataFrame:
     )
 
 
+def backoff_report(timeline: DataFrame) -> DataFrame:
+    """Time spent blocked and outcomes that fell into a block, per account, base model and UTC day.
+
+    ``timeline`` is the result of ``cooldown_timeline`` with ``ts``.  A block runs
+    to its deadline or to the next outcome, whichever comes first.
+    """
+    key = ["auth_id", "base_model"]
+    order = Window.partitionBy(*key).orderBy("ts", "seq")
+    rows = timeline.select(
+        *key, "ts",
+        F.when(F.col("blocked_until").isNotNull(), F.least("blocked_until", F.lead("ts").over(order))).alias("until"),
+        F.coalesce(F.col("ts") < F.lag("blocked_until").over(order), F.lit(False)).alias("blocked"),
+    )
+    outcomes = rows.select(*key, F.to_date("ts").alias("day"), F.lit(1).alias("outcomes"), F.col("blocked").cast("int").alias("blocked_outcomes"), F.lit(0).cast("long").alias("micros"))
+    days = rows.filter("until > ts").withColumn("day", F.explode(F.sequence(F.to_date("ts"), F.to_date("until"))))
+    start, end = F.greatest("ts", F.col("day").cast("timestamp")), F.least("until", F.date_add("day", 1).cast("timestamp"))
+    spent = days.select(*key, "day", F.lit(0).alias("outcomes"), F.lit(0).alias("blocked_outcomes"), (F.unix_micros(end) - F.unix_micros(start)).alias("micros"))
+    total = outcomes.unionByName(spent.filter("micros > 0")).groupBy(*key, "day").agg(*(F.sum(c).alias(c) for c in ("outcomes", "blocked_outcomes", "micros")))
+    share = F.try_divide(F.col("blocked_outcomes").cast("double"), F.col("outcomes"))
+    return total.select(*key, "day", "outcomes", "blocked_outcomes", share.alias("blocked_share"), (F.col("micros") / 1e6).alias("blocked_seconds"))
+
+
 def _valid_at(states: DataFrame, at: Column) -> Column:
     return (states["valid_from"] <= at) & (states["valid_to"].isNull() | (at < states["valid_to"]))
 

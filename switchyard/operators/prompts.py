@@ -2,110 +2,60 @@
 
 from __future__ import annotations
 
-import os
+import base64
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.functions.payloads import arr, is_array, is_string, vget
-from switchyard.operators.conversations import exploded_messages, parsed, tool_declarations
+from switchyard.functions import writers
+from switchyard.functions.payloads import arr, cached_expr, is_array, is_string, request_messages_sql, vget
+from switchyard.operators.conversations import parsed
+from switchyard.session import ship_package
 
-# Pre-tokenisation patterns of the two BPE encodings the gateway counts with.
-O200K_PATTERN = (
-    r"[^\r\n\p{L}\p{N}]?[\p{Lu}\p{Lt}\p{Lm}\p{Lo}\p{M}]*[\p{Ll}\p{Lm}\p{Lo}\p{M}]+(?i:'s|'t|'re|'ve|'m|'ll|'d)?"
-    r"|[^\r\n\p{L}\p{N}]?[\p{Lu}\p{Lt}\p{Lm}\p{Lo}\p{M}]+[\p{Ll}\p{Lm}\p{Lo}\p{M}]*(?i:'s|'t|'re|'ve|'m|'ll|'d)?"
-    r"|\p{N}{1,3}| ?[^\s\p{L}\p{N}]+[\r\n/]*|\s*[\r\n]+|\s+(?!\S)|\s+"
-)
-CL100K_PATTERN = (
-    r"(?i:'s|'t|'re|'ve|'m|'ll|'d)|[^\r\n\p{L}\p{N}]?\p{L}+|\p{N}{1,3}| ?[^\s\p{L}\p{N}]+[\r\n]*|\s*[\r\n]+|\s+(?!\S)|\s+"
-)
-PATTERNS = {"o200k_base": O200K_PATTERN, "cl100k_base": CL100K_PATTERN}
+# How text is split before byte pairs are merged.
+SPLIT_PATTERN = r"\s?\p{L}+|\s?\p{N}{1,3}|\s?[^\s\p{L}\p{N}]+|\s+"
+# A vocabulary is sent to every worker; larger tables are refused.
+MOST_RANKS = 1_000_000
 
-
-def encoding_for(model: Column) -> Column:
-    """o200k_base by default; cl100k_base for Codex models or a blank model."""
-    m = F.lower(F.coalesce(model, F.lit("")))
-    return F.when((F.trim(m) == "") | m.contains("codex"), F.lit("cl100k_base")).otherwise(F.lit("o200k_base"))
+_encodings: dict[int, object] = {}
 
 
 def prompt_text(requests: DataFrame) -> DataFrame:
-    """One row per request: roles, texts, tool calls and tool definitions joined by newlines."""
-    msgs = exploded_messages(requests, "model")
-    lines = msgs.select(
-        "request_id",
-        "model",
-        "msg_idx",
-        F.concat_ws(
-            "\n",
-            F.col("m.role"),
-            F.array_join(
-                F.transform(
-                    F.filter(F.col("m.parts"), lambda p: p["kind"].isin("text", "thinking", "tool_result", "tool_call")),
-                    lambda p: F.when(p["kind"] == "tool_call", F.concat_ws("\n", p["tool_name"], p["arguments"])).otherwise(F.coalesce(p["text"], F.lit(""))),
-                ),
-                "\n",
-            ),
-        ).alias("line"),
-    )
-    per_msg = lines.groupBy("request_id", "model").agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("msg_idx", "line"))), lambda x: x["line"]), "\n").alias("msgs"))
-    tools = tool_declarations(requests).groupBy("request_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("position", F.concat_ws("\n", "name", "description", "parameters").alias("t")))), lambda x: x["t"]), "\n").alias("tools")
-    )
-    return per_msg.join(tools, "request_id", "left").select(
-        "request_id", "model", F.concat_ws("\n", "msgs", "tools").alias("text")
-    )
+    """Every stored request with ``text``: roles, texts, tool calls and tool definitions, a line each."""
+    rows = requests.withColumn("v", F.try_parse_json("payload"))
+    rows = rows.withColumn("messages", cached_expr(request_messages_sql("v", "format"))).withColumn("tools", cached_expr(writers.tools_sql("v", "format")))
+    said = lambda p: F.when(p["kind"] == "tool_call", F.concat_ws("\n", p["tool_name"], p["arguments"])).otherwise(p["text"])
+    carried = lambda m: F.filter(m["parts"], lambda p: p["kind"].isin("text", "thinking", "tool_result", "tool_call"))
+    message = lambda m: F.concat_ws("\n", m["role"], F.array_join(F.transform(carried(m), said), "\n"))
+    tool = lambda t: F.concat_ws("\n", t["name"], t["description"], F.to_json(t["parameters"]))
+    lines = [F.array_join(F.transform("messages", message), "\n"), F.array_join(F.transform("tools", tool), "\n")]
+    return rows.select("request_id", "model", F.concat_ws("\n", *(F.nullif(x, F.lit("")) for x in lines)).alias("text"))
+
+
+def count_prompt_tokens(requests: DataFrame, ranks: DataFrame, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Prompt tokens of every stored request, by byte-pair encoding.
+
+    ``ranks`` is the vocabulary: ``token`` (base64) and its merge ``rank``.  A
+    request stored twice gives two rows; a body that is not JSON has 0 tokens.
+    """
+    spark = requests.sparkSession
+    ship_package(spark)
+    vocabulary = ranks.select("token", "rank").limit(MOST_RANKS + 1).collect()
+    if len(vocabulary) > MOST_RANKS:
+        raise ValueError(f"a vocabulary has at most {MOST_RANKS} tokens")
+    shared = spark.sparkContext.broadcast({base64.b64decode(r["token"]): r["rank"] for r in vocabulary})
+    number = hash((id(shared), len(vocabulary)))
 
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        if number not in _encodings:
+            import tiktoken
 
-def _counter(vocab_dir: str | None):
-    @F.pandas_udf("struct<tokens:bigint,exact:boolean>")
-    def count(texts: pd.Series, encodings: pd.Series) -> pd.DataFrame:
-        import regex
-
-        loaded = {}
-        out_tokens, out_exact = [], []
-        for text, enc in zip(texts, encodings):
-            text = text or ""
-            coder = None
-            if vocab_dir:
-                if enc not in loaded:
-                    path = os.path.join(vocab_dir, f"{enc}.tiktoken")
-                    coder = None
-                    if os.path.exists(path):
-                        import tiktoken
-                        from tiktoken.load import load_tiktoken_bpe
-
-                        ranks = load_tiktoken_bpe(path)
-                        coder = tiktoken.Encoding(name=enc, pat_str=PATTERNS[enc], mergeable_ranks=ranks, special_tokens={})
-                    loaded[enc] = coder
-                coder = loaded[enc]
-            if coder is not None:
-                out_tokens.append(len(coder.encode_ordinary(text)))
-                out_exact.append(True)
-            else:
-                out_tokens.append(len(regex.findall(PATTERNS[enc], text)))
-                out_exact.append(False)
-        return pd.DataFrame({"tokens": out_tokens, "exact": out_exact})
-
-    return count
-
-
-def count_prompt_tokens(requests: DataFrame, vocab_dir: str | None = None) -> DataFrame:
-    """Prompt tokens per request with the model's BPE encoding.
-
-    With ``vocab_dir`` holding ``<encoding>.tiktoken`` files the counts are
-    exact; without it they are the encoding's pre-token count, a lower bound,
-    flagged ``exact = false``.  Counting runs in Arrow batches.
-    """
-    from switchyard.session import ship_package
-
-    ship_package(requests.sparkSession)
-    text = prompt_text(requests).withColumn("encoding", encoding_for(F.col("model")))
-    counted = text.withColumn("c", _counter(vocab_dir)(F.col("text"), F.col("encoding")))
-    return counted.select(
-        "request_id", "model", "encoding", F.length("text").alias("text_chars"),
-        F.col("c.tokens").alias("tokens"), F.col("c.exact").alias("exact"),
-    )
+            _encodings[number] = tiktoken.Encoding("prompts", pat_str=pattern, mergeable_ranks=shared.value, special_tokens={})
+        return texts.map(lambda text: len(_encodings[number].encode_ordinary(text)))
+
+    return prompt_text(requests).select("request_id", "model", F.length("text").alias("text_chars"), count("text").alias("tokens"))
 
 
 MAX_CACHE_MARKS = 4
@@ -129,7 +79,8 @@ def mark_cache_breakpoints(requests: DataFrame, limit: int = MAX_CACHE_MARKS) ->
     A mark is added on the last non-deferred tool, the last system block and
     the last block of the second-to-last user turn, unless that section has a
     mark already.  Over the limit, early system marks go first, then early tool
-    marks, then message marks.  A one-hour mark after a five-minute mark is
+    marks, then message marks, and only then the last system and tool marks,
+    which cache the most.  A one-hour mark after a five-minute mark is
     downgraded.  One row per mark with whether it is kept.
     """
     rows = parsed(requests.filter(F.col("format") == "claude"))
@@ -175,7 +126,16 @@ def mark_cache_breakpoints(requests: DataFrame, limit: int = MAX_CACHE_MARKS) ->
         return F.struct(section.alias("s"), m["msg_idx"].alias("mi"), m["pos"].alias("p"))
 
     excess = F.greatest(F.size("marks") - limit, F.lit(0))
-    drop_order = F.sort_array(F.transform(F.col("marks"), lambda m: F.struct(m["grp"].alias("g"), m["msg_idx"].alias("mi"), m["pos"].alias("p"), m["section"].alias("s"))))
+
+    def last_of(section: str) -> Column:
+        return F.array_max(F.transform(F.filter("marks", lambda m: m["section"] == section), lambda m: m["pos"]))
+
+    def turn(m: Column) -> Column:
+        """When a mark goes: the last of a section stays until the message marks are gone."""
+        last = F.when(m["section"] == "system", last_of("system")).when(m["section"] == "tools", last_of("tools"))
+        return F.when(m["pos"] == last, m["grp"] + 3).otherwise(m["grp"])
+
+    drop_order = F.sort_array(F.transform(F.col("marks"), lambda m: F.struct(turn(m).alias("g"), m["msg_idx"].alias("mi"), m["pos"].alias("p"), m["section"].alias("s"))))
     dropped = F.slice(drop_order, 1, excess)
     staged = staged.withColumn("_dropped", F.when(excess > 0, dropped).otherwise(F.array().cast("array<struct<g:int,mi:int,p:int,s:string>>")))
     in_prompt = F.array_sort(

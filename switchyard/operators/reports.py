@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from switchyard.functions.text import blank
 from switchyard.functions.timefmt import round_half_up, utc, within, within_days
 from switchyard.functions.usage import usage_failed, with_requested_at
 
@@ -206,6 +207,59 @@ def daily_stats_between(daily: DataFrame, start, end) -> DataFrame:
     )
 
 
+
+def latency_report(usage: DataFrame) -> DataFrame:
+    """Response time and time to first token of successful requests per UTC day, provider and model.
+
+    A percentile p of n values is the one at position ceil(p * n / 100).  Values
+    are counted before they are ranked, so a busy model's rows are never sorted
+    one by one.
+    """
+    key = ["day", "provider", "model"]
+    rows = with_requested_at(usage).filter(F.col("requested_at").isNotNull() & ~usage_failed())
+    rows = rows.select(F.to_date("requested_at").alias("day"), "provider", "model", "latency_ms", "ttft_ms")
+    measures = F.array(
+        F.struct(F.lit("latency").alias("measure"), F.greatest("latency_ms", F.lit(0)).alias("value")),
+        F.struct(F.lit("ttft").alias("measure"), F.when(F.col("ttft_ms") > 0, F.col("ttft_ms")).alias("value")),
+    )
+    counts = rows.select(*key, F.inline(measures)).groupBy(*key, "measure", "value").agg(F.count("*").alias("n"))
+    by_measure = Window.partitionBy(*key, "measure")
+    known = F.when(F.col("value").isNotNull(), F.col("n"))
+    upto = F.sum(known).over(by_measure.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumn("upto", upto).withColumn("total", F.sum(known).over(by_measure))
+
+    def percentile(measure: str, p: int) -> Column:
+        reached = (F.col("measure") == measure) & (F.col("upto") * 100 >= F.col("total") * p)
+        return F.min(F.when(reached, F.col("value"))).cast("long").alias(f"{measure}_p{p}")
+
+    requests = F.sum(F.when(F.col("measure") == "latency", F.col("n"))).alias("requests")
+    return ranked.groupBy(*key).agg(requests, *(percentile(m, p) for m in ("latency", "ttft") for p in (50, 95, 99)))
+
+
+def failover_report(attempts: DataFrame) -> DataFrame:
+    """Requests that took several upstream attempts: what was tried, whether it helped, and what was lost.
+
+    ``attempts`` has one row per attempt_id.  Rows with a blank request_id are left out.
+    """
+    failed = F.coalesce(usage_failed(), F.lit(False))
+    lost = lambda c: F.sum(F.when(failed, F.greatest(F.coalesce(c, F.lit(0)), F.lit(0))).otherwise(0)).cast("long")
+    ordered = F.sort_array(F.collect_list(F.struct("received_at", "attempt_id", "provider", failed.alias("failed"))))
+    account = F.when(~blank(F.col("auth_index")), F.col("auth_index"))
+    report = attempts.filter(~blank(F.col("request_id"))).groupBy("request_id").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(failed).alias("failures"),
+        ordered.alias("_tried"),
+        F.count_distinct(account).alias("accounts"),
+        lost(F.col("latency_ms")).alias("lost_ms"),
+        F.sum(F.when(failed, F.col("tokens.total_tokens")).otherwise(0)).cast("long").alias("lost_tokens"),
+    )
+    recovered = ~F.element_at("_tried", -1)["failed"] & (F.col("failures") > 0)
+    return report.filter("attempts > 1").select(
+        "request_id", "attempts", "failures", F.transform("_tried", lambda a: a["provider"]).alias("providers"),
+        "accounts", recovered.alias("recovered"), "lost_ms", F.coalesce("lost_tokens", F.lit(0)).cast("long").alias("lost_tokens"),
+    )
+
+
 # Reference SQL (DuckDB dialect, UTC session) stating what the reports
 # return over a ``usage_feed`` view; the test suite compares the Spark jobs
 # with these.  Report instant 2026-12-01 00:00:00 UTC.
@@ -318,3 +372,38 @@ FROM u
 WHERE requested_at BETWEEN TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 30 DAY AND TIMESTAMPTZ '2026-12-01 00:00:00+00'
 GROUP BY api_key
 """
+
+LATENCY_REPORT_SQL = r"""
+WITH ok AS (
+    SELECT CAST(CAST(timestamp AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS day, provider, model,
+           greatest(latency_ms, 0) AS latency, CASE WHEN ttft_ms > 0 THEN ttft_ms END AS ttft
+    FROM usage_feed
+    WHERE regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+      AND TRY_CAST(timestamp AS TIMESTAMPTZ) IS NOT NULL
+      AND NOT (coalesce(failed, false) OR coalesce(fail.status_code >= 400, false))
+), lists AS (
+    SELECT day, provider, model, count(*) AS requests, list_sort(list(latency) FILTER (latency IS NOT NULL)) AS l,
+           list_sort(coalesce(list(ttft) FILTER (ttft IS NOT NULL), [])) AS t
+    FROM ok GROUP BY ALL
+)
+SELECT day, provider, model, requests,
+       l[(50 * len(l) + 99) // 100] AS latency_p50, l[(95 * len(l) + 99) // 100] AS latency_p95, l[(99 * len(l) + 99) // 100] AS latency_p99,
+       t[(50 * len(t) + 99) // 100] AS ttft_p50, t[(95 * len(t) + 99) // 100] AS ttft_p95, t[(99 * len(t) + 99) // 100] AS ttft_p99
+FROM lists
+"""
+
+FAILOVER_REPORT_SQL = r"""
+WITH outcomes AS (
+    SELECT * FROM usage_feed WHERE coalesce(model <> 'orion-image-1', true)
+    QUALIFY row_number() OVER (PARTITION BY attempt_id ORDER BY received_at, timestamp) = 1
+), judged AS (
+    SELECT *, coalesce(failed, false) OR coalesce(fail.status_code >= 400, false) AS bad FROM outcomes WHERE trim(request_id) <> ''
+)
+SELECT request_id, count(*) AS attempts, count(*) FILTER (bad) AS failures,
+       list(provider ORDER BY received_at, attempt_id) AS providers,
+       count(DISTINCT nullif(trim(auth_index), '')) AS accounts,
+       NOT last(bad ORDER BY received_at, attempt_id) AND bool_or(bad) AS recovered,
+       CAST(sum(CASE WHEN bad THEN greatest(coalesce(latency_ms, 0), 0) ELSE 0 END) AS BIGINT) AS lost_ms,
+       CAST(sum(CASE WHEN bad THEN coalesce(tokens.total_tokens, 0) ELSE 0 END) AS BIGINT) AS lost_tokens
+FROM judged GROUP BY request_id HAVING count(*) > 1
+"""

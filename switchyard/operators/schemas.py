@@ -18,7 +18,7 @@ from switchyard.operators.conversations import tool_declarations
 from switchyard.session import ship_package
 
 # Keywords a Gemini function schema does not accept; they become description hints.
-GEMINI_HINT_KEYS = ("minLength", "maxLength", "pattern", "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "minItems", "maxItems", "format", "default", "examples", "$ref")
+GEMINI_HINT_KEYS = ("minLength", "maxLength", "exclusiveMinimum", "exclusiveMaximum", "pattern", "minItems", "maxItems", "uniqueItems", "format", "default", "examples", "$ref")
 # Keywords dropped without a trace.
 GEMINI_DROP_KEYS = ("$schema", "$id", "$defs", "definitions", "additionalProperties", "unevaluatedProperties", "$comment", "title", "readOnly", "writeOnly")
 
@@ -142,16 +142,39 @@ def _delete_path(doc: dict, path: str) -> bool:
     return cur.pop(keys[-1], None) is not None
 
 
-def rule_matches(rule: dict, model: str, fmt: str, headers: dict) -> bool:
+def _read_path(doc, path: str):
+    """The value at a dotted path (list positions are numbers), None if there is none."""
+    for key in path.split("."):
+        if isinstance(doc, list) and key.isdigit() and int(key) < len(doc):
+            doc = doc[int(key)]
+        elif isinstance(doc, dict):
+            doc = doc.get(key)
+        else:
+            return None
+    return doc
+
+
+def rule_matches(rule: dict, model: str, fmt: str, headers: dict, doc: dict) -> bool:
+    """Whether all conditions of a rule hold.
+
+    ``models`` and the values of ``headers`` are wildcard patterns; ``match`` and
+    ``not_match`` compare the body's values at paths, ``exist`` and ``not_exist``
+    ask whether paths hold a value other than null.
+    """
     if "models" in rule and not fnmatch.fnmatchcase((model or "").lower(), rule["models"].lower()):
         return False
     if "protocol" in rule and fmt != rule["protocol"]:
         return False
     for name, want in rule.get("headers", {}).items():
         values = {k.lower(): v for k, v in (headers or {}).items()}.get(name.lower()) or []
-        if not any(want == val for val in values):
+        if not any(fnmatch.fnmatchcase(val, want) for val in values):
             return False
-    return True
+    return (
+        all(_read_path(doc, path) == value for path, value in rule.get("match", {}).items())
+        and not any(_read_path(doc, path) == value for path, value in rule.get("not_match", {}).items())
+        and all(_read_path(doc, path) is not None for path in rule.get("exist", []))
+        and all(_read_path(doc, path) is None for path in rule.get("not_exist", []))
+    )
 
 
 def apply_rules(payload: str, model: str, fmt: str, headers: dict, rules: list[dict]):
@@ -163,7 +186,7 @@ def apply_rules(payload: str, model: str, fmt: str, headers: dict, rules: list[d
         return None, []
     if not isinstance(doc, dict):
         return None, []
-    applied = [i for i, r in enumerate(rules) if rule_matches(r, model, fmt, headers)]
+    applied = [i for i, r in enumerate(rules) if rule_matches(r, model, fmt, headers, doc)]
     for i in applied:
         for path, value in rules[i].get("defaults", {}).items():
             _set_path(doc, path, value, only_missing=True)

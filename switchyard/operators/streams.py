@@ -195,36 +195,55 @@ def extract_gemini_usage(chunks: DataFrame) -> DataFrame:
 # Places an Interactions reply may carry usage, in the order they are tried.
 INTERACTIONS_USAGE_PATHS = (
     "$.usage",
-    "$.interaction.usage",
-    "$.response.usage",
-    "$.step.usage",
-    "$.usage_metadata",
-    "$.usageMetadata",
-    "$.interaction.usage_metadata",
-    "$.response.usageMetadata",
+    "$.total_usage",
+    "$.metadata.total_usage",
     "$.metadata.usage",
+    "$.usageMetadata",
+    "$.usage_metadata",
+    "$.interaction.usage",
+    "$.interaction.total_usage",
+    "$.interaction.metadata.total_usage",
 )
 # Spellings of each counter, first present wins.
 INTERACTIONS_COUNTERS = {
-    "input_tokens": ("total_input_tokens", "input_tokens", "prompt_tokens", "promptTokenCount"),
-    "output_tokens": ("total_output_tokens", "output_tokens", "completion_tokens", "candidatesTokenCount"),
-    "reasoning_tokens": ("total_reasoning_tokens", "reasoning_tokens", "thoughtsTokenCount"),
-    "cached_tokens": ("total_cached_tokens", "cached_tokens", "cachedContentTokenCount"),
+    "input_tokens": ("input_tokens", "prompt_tokens", "total_input_tokens"),
+    "tool_use_tokens": ("tool_use_tokens", "total_tool_use_tokens", "toolUseTokens", "totalToolUseTokens"),
+    "output_tokens": ("output_tokens", "completion_tokens", "total_output_tokens"),
+    "reasoning_tokens": ("reasoning_tokens", "thoughtsTokenCount", "total_thought_tokens"),
+    "cached_tokens": ("cached_tokens", "cachedContentTokenCount", "total_cached_tokens"),
     "total_tokens": ("total_tokens", "totalTokenCount"),
 }
+# The same counters where usage is given in Gemini's form.
+GEMINI_COUNTERS = {
+    "input_tokens": ("promptTokenCount",),
+    "tool_use_tokens": ("toolUsePromptTokenCount",),
+    "output_tokens": ("candidatesTokenCount",),
+    "reasoning_tokens": ("thoughtsTokenCount",),
+    "cached_tokens": ("cachedContentTokenCount",),
+    "total_tokens": ("totalTokenCount",),
+}
 
 
 def extract_interactions_usage(chunks: DataFrame) -> DataFrame:
     """Usage of Interactions-style replies: the first usage location present and
-    the first spelling present of each counter."""
-    ev = by_attempt(chunks)
+    the first spelling present of each counter.
+
+    Input includes the tokens of tool use; a total that is missing or 0 is the
+    sum of input, output and reasoning.  Absent counters are 0.
+    """
     u = F.coalesce(*[_obj(_get(F.col("v"), p, "variant")) for p in INTERACTIONS_USAGE_PATHS])
-    staged = ev.select("attempt_id", "seq", "format", u.alias("u")).filter(F.col("u").isNotNull())
+    staged = events_with(chunks, None, u=u)
     u = F.col("u")
-    counters = {
-        name: F.coalesce(*[_get(u, f"$.{s}", "long") for s in spellings]) for name, spellings in INTERACTIONS_COUNTERS.items()
-    }
-    return staged.select("attempt_id", "seq", "format", *[c.alias(n) for n, c in counters.items()])
+    gemini = _get(u, "$.promptTokenCount", "variant").isNotNull() | _get(u, "$.candidatesTokenCount", "variant").isNotNull()
+
+    def counter(name: str) -> Column:
+        read = lambda spellings: F.coalesce(*[_get(u, f"$.{s}", "long") for s in spellings], F.lit(0))
+        return F.when(gemini, read(GEMINI_COUNTERS[name])).otherwise(read(INTERACTIONS_COUNTERS[name]))
+
+    found = staged.select("attempt_id", "seq", "format", *(counter(n).alias(n) for n in INTERACTIONS_COUNTERS))
+    found = found.withColumn("input_tokens", F.col("input_tokens") + F.col("tool_use_tokens")).drop("tool_use_tokens")
+    derived = F.col("input_tokens") + F.col("output_tokens") + F.col("reasoning_tokens")
+    return found.withColumn("total_tokens", F.when(F.col("total_tokens") > 0, F.col("total_tokens")).otherwise(derived))
 
 
 def _ordered_join(items: Column) -> Column:

@@ -6,11 +6,27 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from switchyard.functions.text import mask_stored_key, or_unknown, stored_or_unknown, trim_ws
 from switchyard.functions.usage import report_key, report_tokens, usage_failed, with_requested_at
 
 
+# The image tool whose usage rows are reported apart from the primary record.
+IMAGE_TOOL_MODEL = "orion-image-1"
+
+
+def first_outcomes(usage: DataFrame) -> DataFrame:
+    """One row per attempt_id: the earliest received, then the smallest timestamp text and values."""
+    # Every column takes part in the tie-break; maps are compared as JSON text.
+    rest = [
+        F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, MapType) else F.col(f.name)
+        for f in usage.schema.fields
+        if f.name not in ("attempt_id", "received_at", "timestamp")
+    ]
+    return usage.groupBy("attempt_id").agg(F.min(F.struct("received_at", "timestamp", *rest)).alias("best")).select("attempt_id", "best.*")
+
+
 def normalize_usage(usage: DataFrame) -> DataFrame:
     """Fill defaults: blank names become 'unknown', alias falls back to the model,
     tier to 'default'; a failure is flagged or has status >= 400, and every

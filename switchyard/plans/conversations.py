@@ -124,14 +124,10 @@ def mark_cache_breakpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prompts.mark_cache_breakpoints(_requests(spark, tables_dir))
 
 
-# Spark setting naming a folder of '<encoding>.tiktoken' vocabularies for exact counts.
-VOCAB_SETTING = "spark.switchyard.bpeVocabDir"
-
-
 def count_prompt_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     from switchyard.operators import prompts
 
-    return prompts.count_prompt_tokens(_requests(spark, tables_dir), spark.conf.get(VOCAB_SETTING, None))
+    return prompts.count_prompt_tokens(_requests(spark, tables_dir), load(spark, tables_dir, "token_ranks"))
 
 
 def conform_reasoning(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,9 +145,9 @@ def clean_tool_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Payload rules applied to recorded bodies, in order.
 PAYLOAD_RULES = [
     {"models": "orion-5*", "protocol": "openai-response", "defaults": {"reasoning.effort": "medium"}, "overrides": {"store": False}},
-    {"models": "lyra-*", "protocol": "claude", "defaults": {"max_tokens": 32000}, "delete": ["temperature"]},
+    {"models": "lyra-*", "protocol": "claude", "exist": ["thinking"], "defaults": {"max_tokens": 32000}, "delete": ["temperature"]},
     {"models": "vega-*", "defaults": {"generationConfig.temperature": 1.0}},
-    {"protocol": "openai", "headers": {"User-Agent": "acme-cli/1.4.2"}, "overrides": {"stream_options.include_usage": True}},
+    {"protocol": "openai", "headers": {"User-Agent": "acme-cli/*"}, "overrides": {"stream_options.include_usage": True}},
 ]
 
 

@@ -53,6 +53,11 @@ def cooldown_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.drop("ts")
 
 
+def retry_backoff_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocked time and blocked outcomes per account, base model and day."""
+    return health.backoff_report(health.cooldown_timeline(load(spark, tables_dir, "attempt_results"), keep_ts=True))
+
+
 def availability_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.availability_at(load(spark, tables_dir, "attempt_results"), load(spark, tables_dir, "model_states"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from switchyard.operators import reports, usage
 from switchyard.sources.tables import load
@@ -89,3 +90,13 @@ def account_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.audit_tokens(_feed(spark, tables_dir))
+
+
+def latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.latency_report(_feed(spark, tables_dir))
+
+
+def failover_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that needed several attempts, from the first outcome of each attempt; image-tool rows are no attempts."""
+    attempts = _feed(spark, tables_dir).filter(F.coalesce(F.col("model") != usage.IMAGE_TOOL_MODEL, F.lit(True)))
+    return reports.failover_report(usage.first_outcomes(attempts))

@@ -1,6 +1,7 @@
 """Reasoning fit, cache marks, transcripts, payload edits and conversions on built
 requests; all bodies and events are made up for the tests."""
 
+import base64
 import datetime as dt
 import json
 
@@ -53,7 +54,7 @@ def test_cache_marks_limit_and_downgrade(spark):
     kept = [(r["section"], r["position"], r["msg_idx"], r["ttl"], r["origin"]) for r in out if r["kept"]]
     assert len(kept) == 4
     assert ("tools", 0, None, "5m", "added") in kept
-    assert [r for r in out if not r["kept"]][0]["section"] == "system"
+    assert [(r["section"], r["position"], r["msg_idx"]) for r in out if not r["kept"]] == [("system", 0, None), ("messages", 0, 0)]
     assert all(r["ttl"] == "5m" for r in out if r["kept"] and r["section"] == "messages")
 
 
@@ -67,6 +68,9 @@ def test_transcripts_and_restored_reasoning(spark):
     assigned = conv.assign_session_columns(frame(spark, rows))
     out = transcripts.rebuild_transcripts(assigned, spark.createDataFrame(events, CHUNKS)).orderBy("epoch", "position").collect()
     assert [(r["epoch"], r["request_id"], r["origin"]) for r in out] == [(1, "r1", "input"), (1, "r1", "output"), (1, "r2", "input"), (2, "r3", "input"), (2, "r3", "input")]
+    assert json.loads(out[2]["item"]) == {"type": "message", "role": "user", "content": "more"}
+    twice = conv.assign_session_columns(frame(spark, rows + rows))
+    assert transcripts.rebuild_transcripts(twice, spark.createDataFrame(events, CHUNKS)).count() == len(out)
     claude_rows = [req("c1", "claude", {"metadata": {"user_id": "u_session_z"}, "messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": [{"type": "text", "text": "Answer."}]}]}, minutes=30)]
     thinking = [
         ("message_start", {"type": "message_start", "message": {"usage": {}}}),
@@ -81,11 +85,12 @@ def test_transcripts_and_restored_reasoning(spark):
 
 
 def test_schema_lowering_and_rules():
-    schema = {"type": "object", "$schema": "x", "properties": {"a": {"anyOf": [{"type": "string"}, {"type": "object", "properties": {"b": {"const": 1}}}]}, "n": {"type": "integer", "minimum": 1}}}
+    schema = {"type": "object", "$schema": "x", "properties": {"a": {"anyOf": [{"type": "string"}, {"type": "object", "properties": {"b": {"const": 1}}}]}, "n": {"type": "integer", "minimum": 1, "exclusiveMaximum": 9}, "l": {"type": "array", "uniqueItems": True}}}
     low = json.loads(schemas.lower_schema(json.dumps(schema), "gemini"))
     assert "$schema" not in low and low["properties"]["a"]["type"] == "object"
     assert low["properties"]["a"]["properties"]["b"]["enum"] == [1]
-    assert "minimum" in low["properties"]["n"]["description"]
+    assert low["properties"]["n"] == {"type": "integer", "minimum": 1, "description": "(exclusiveMaximum: 9)"}
+    assert low["properties"]["l"] == {"type": "array", "description": "(uniqueItems: true)"}
     rules = [{"models": "m*", "defaults": {"a.b": 1, "x": 1}}, {"models": "*", "defaults": {"a.b": 2}, "overrides": {"y": 3}, "delete": ["z"]}]
     new, applied = schemas.apply_rules('{"x": 0, "z": 9}', "M1", "openai", {}, rules)
     assert applied == [0, 1] and json.loads(new) == {"x": 0, "a": {"b": 1}, "y": 3}
@@ -99,14 +104,26 @@ def test_payload_rules_job(spark):
     assert out["b"]["changed"] is False
 
 
-def test_token_counts_without_vocabulary(spark):
-    rows = [req("t", "openai", {"messages": [{"role": "user", "content": "Hello world, hello!"}]}, model="m")]
-    r = prompts.count_prompt_tokens(frame(spark, rows)).collect()[0]
-    assert r["encoding"] == "o200k_base" and r["exact"] is False and r["tokens"] > 3
+def test_payload_conditions_and_header_patterns():
+    body = '{"n": 2, "list": [{"k": "v"}], "none": null}'
+    holds = lambda **rule: schemas.apply_rules(body, "m", "openai", {"User-Agent": ["cli/1.4"]}, [{"overrides": {"x": 1}, **rule}])[1] == [0]
+    assert holds(match={"list.0.k": "v", "n": 2}) and not holds(match={"n": 3})
+    assert holds(not_match={"n": 3}) and not holds(not_match={"n": 2})
+    assert holds(exist=["list.0"]) and not holds(exist=["none"]) and holds(not_exist=["none", "list.4"])
+    assert holds(headers={"user-agent": "cli/*"}) and not holds(headers={"user-agent": "cli"})
+
+
+def test_token_counts_merge_by_rank_and_keep_repeats_apart(spark):
+    tokens = [bytes([i]) for i in range(256)] + [b"ab", b"abab", b" ab"]
+    ranks = spark.createDataFrame([(i, base64.b64encode(t).decode()) for i, t in enumerate(tokens)], "rank long, token string")
+    row = req("t", "openai", {"messages": [{"role": "user", "content": "abab ab"}]}, model="m")
+    out = prompts.count_prompt_tokens(frame(spark, [row, row]), ranks).collect()
+    # "user" is four bytes, the line break one; "abab" and " ab" are merged.
+    assert [(r["text_chars"], r["tokens"]) for r in out] == [(12, 7), (12, 7)]
 
 
 def test_request_conversion_routes(spark):
-    body = {"model": "m", "temperature": 0.2, "max_tokens": 50, "stop": "END", "tool_choice": "required",
+    body = {"model": "m", "temperature": 0.2, "top_p": 0.9, "max_tokens": 50, "stop": "END", "tool_choice": "required",
             "tools": [{"type": "function", "function": {"name": "f", "parameters": {"type": "object"}}}],
             "messages": [
                 {"role": "system", "content": "sys"},
@@ -116,7 +133,7 @@ def test_request_conversion_routes(spark):
             ]}
     out = {r["target_format"]: json.loads(r["payload"]) for r in conversion.convert_requests_to_many(frame(spark, [req("x", "openai", body)])).collect()}
     c = out["claude"]
-    assert c["system"] == "sys" and c["max_tokens"] == 50 and c["tool_choice"]["type"] == "any" and "temperature" not in c
+    assert c["system"] == "sys" and c["max_tokens"] == 50 and c["tool_choice"]["type"] == "any" and "temperature" not in c and c["top_p"] == 0.9
     assert c["messages"][1]["content"][0] == {"type": "tool_use", "id": "c1", "name": "f", "input": {"a": 1}}
     assert c["messages"][2]["role"] == "user" and c["messages"][2]["content"][0]["type"] == "tool_result"
     g = out["gemini"]
@@ -151,3 +168,17 @@ def test_response_conversion(spark):
     assert g["candidates"][0]["finishReason"] == "STOP" and g["usageMetadata"]["promptTokenCount"] == 2 + 44225 + 831
     same = out[("a1", "claude")]["usage"]
     assert same == {"input_tokens": 2, "output_tokens": 244, "cache_read_input_tokens": 44225, "cache_creation_input_tokens": 831}
+
+
+def test_thinking_returns_only_to_the_turn_with_the_same_calls(spark):
+    use = lambda name, **given: {"role": "assistant", "content": [{"type": "tool_use", "id": "t", "name": name, "input": given}]}
+    user = {"metadata": {"user_id": "u_session_z"}}
+    asked = [req("c0", "claude", {**user, "messages": []}), req("c1", "claude", {**user, "messages": [use("f", a=2), use("g", a=1), use("f", a=1)]}, minutes=5)]
+    events = [
+        ("content_block_delta", {"type": "content_block_delta", "index": 0, "delta": {"type": "thinking_delta", "thinking": "because"}}),
+        ("content_block_start", {"type": "content_block_start", "index": 1, "content_block": {"type": "tool_use", "id": "t", "name": "f"}}),
+        ("content_block_delta", {"type": "content_block_delta", "index": 1, "delta": {"type": "input_json_delta", "partial_json": '{"a": 1}'}}),
+    ]
+    sent = [(*r[:3], dt.datetime(2026, 11, 1, 12), *r[4:]) for r in chunks("t0", "claude", events, request="c0")]
+    got = transcripts.restore_reasoning(conv.assign_session_columns(frame(spark, asked)), spark.createDataFrame(sent, CHUNKS)).collect()
+    assert [(r["request_id"], r["msg_idx"], r["thinking"]) for r in got] == [("c1", 2, "because")]
