@@ -19,7 +19,7 @@ from switchyard.functions.payloads import (
     request_messages,
     vget,
 )
-from switchyard.functions.text import base_model, model_suffix
+from switchyard.functions.text import base_model, model_suffix, whole_json
 
 
 def parsed(requests: DataFrame) -> DataFrame:
@@ -844,8 +844,8 @@ def repair_tool_arguments(parts: DataFrame) -> DataFrame:
     """Tool call arguments made valid JSON objects, recording the repair used."""
     calls = parts.filter(F.col("kind") == "tool_call")
     a = F.coalesce(F.col("arguments"), F.lit(""))
-    parsed_args = F.try_parse_json(a)
-    quoted = F.try_parse_json(F.regexp_replace(a, r"'([^'\\]*(?:\\.[^'\\]*)*)'", "\"$1\""))
+    parsed_args = whole_json(a)
+    quoted = whole_json(F.regexp_replace(a, r"'([^'\\]*(?:\\.[^'\\]*)*)'", "\"$1\""))
     pairs = F.regexp_extract_all(a, F.lit(SALVAGE_PAIR), 0)
     salvage_map = F.map_from_entries(
         F.transform(

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchyard.functions.text import whole_json
+from switchyard.functions.text import blank, trim_ws, whole_json
+from switchyard.operators.usage import IMAGE_TOOL_MODEL
 
 
 def by_attempt(chunks: DataFrame, formats: tuple[str, ...] | None = None) -> DataFrame:
@@ -581,16 +582,12 @@ def drop_output_items(chunks: DataFrame, item_type: str = "reasoning") -> DataFr
     return kept.select("attempt_id", "seq", "event", F.when(F.col("oi").isNotNull(), lowered).cast("int").alias("output_index"))
 
 
-# Model name under which image-tool usage is recorded when the request names none.
-IMAGE_TOOL_MODEL = "orion-image-1"
-
-
 def split_tool_usage(chunks: DataFrame, tool_model: str = IMAGE_TOOL_MODEL) -> DataFrame:
     """Usage records from completed Responses events: the main record, plus a second
     record under the image tool's model for ``response.tool_usage.image_gen``.
 
-    The extra record is skipped when the tool model is blank or all its
-    counters are 0.  Both come from one row through ``inline``.
+    That model is the one the response's first image tool names, without padding,
+    else ``tool_model``.  The extra record is skipped when all its counters are 0.  Both come from one row through ``inline``.
     """
     completed = F.when(_get(F.col("v"), "$.type") == "response.completed", _get(F.col("v"), "$.response", "variant"))
     done = events_with(chunks, ("openai-response",), response=completed)
@@ -609,9 +606,11 @@ def split_tool_usage(chunks: DataFrame, tool_model: str = IMAGE_TOOL_MODEL) -> D
 
     main = usage_struct(_get(v, "$.usage", "variant"), _get(v, "$.model"), False)
     node = _get(v, "$.tool_usage.image_gen", "variant")
-    model = F.coalesce(_get(node, "$.model"), F.lit(tool_model))
+    tools = F.filter(F.coalesce(_get(v, "$.tools", "array<variant>"), F.array().cast("array<variant>")), lambda t: _get(t, "$.type") == "image_generation")
+    named = trim_ws(_get(F.try_element_at(tools, F.lit(1)), "$.model"))
+    model = F.when(blank(named), F.lit(tool_model)).otherwise(named)
     extra = usage_struct(node, model, True)
-    keep_extra = node.isNotNull() & (F.trim(model) != "") & (extra["input_tokens"] + extra["output_tokens"] + extra["total_tokens"] > 0)
+    keep_extra = node.isNotNull() & (extra["input_tokens"] + extra["output_tokens"] + extra["total_tokens"] > 0)
     records = F.filter(F.array(main, F.when(keep_extra, extra)), lambda x: x.isNotNull())
     return done.select("request_id", "attempt_id", "seq", F.inline(records))
 

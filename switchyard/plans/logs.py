@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchyard.operators import traces
 from switchyard.sources import app_logs, request_logs
 from switchyard.sources.tables import load
 
@@ -157,3 +158,9 @@ def usage_from_request_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
         first_long("$.usage.prompt_tokens_details.cached_tokens", "$.usage.input_tokens_details.cached_tokens", "$.usage.cache_read_input_tokens", "$.usageMetadata.cachedContentTokenCount").alias("cached_tokens"),
     ).filter(F.col("format").isNotNull())
     return streamed.unionByName(whole)
+
+
+def trace_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ordered timeline per request id over all that was recorded about it."""
+    tables = ("api_requests", "usage_feed", "stream_chunks", "app_log_lines", "request_log_files")
+    return traces.request_traces(*(load(spark, tables_dir, t) for t in tables))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.functions.text import trim_ws
+from switchyard.functions.text import trim_ws, whole_json
 from switchyard.functions.timefmt import parse_rfc3339
 from switchyard.functions.usage import failed_flag
 
@@ -22,7 +22,7 @@ def _kind(v: Column, path: str) -> Column:
 
 def classify_feed_lines(lines: DataFrame) -> DataFrame:
     """Adds the parsed payload ``v``, ``control`` and a reject ``reason`` (null when accepted)."""
-    v = F.try_parse_json(F.col("payload"))
+    v = whole_json(F.col("payload"))
     staged = lines.withColumn("v", v)
     v = F.col("v")
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

@@ -170,10 +170,11 @@ def test_tool_names_stay_distinct(spark):
 
 def test_repair_tool_arguments(spark):
     parts = spark.createDataFrame(
-        [("r", 0, 0, "tool_call", '{"a": 1}'), ("r", 0, 1, "tool_call", "{'a': 'b'}"), ("r", 0, 2, "tool_call", "city=Paris, days: 3"), ("r", 0, 3, "tool_call", "???")],
+        [("r", 0, 0, "tool_call", '{"a": 1}'), ("r", 0, 1, "tool_call", "{'a': 'b'}"), ("r", 0, 2, "tool_call", "city=Paris, days: 3"), ("r", 0, 3, "tool_call", "???"), ("r", 0, 4, "tool_call", '{"a": 1} {"b": 2}')],
         "request_id string, msg_idx int, part_idx int, kind string, arguments string",
     )
     out = {r["part_idx"]: (r["repair"], json.loads(r["fixed_arguments"])) for r in conv.repair_tool_arguments(parts).collect()}
+    assert out.pop(4)[0] != "valid"
     assert out == {0: ("valid", {"a": 1}), 1: ("quotes", {"a": "b"}), 2: ("salvage", {"city": "Paris", "days": "3"}), 3: ("empty", {})}
 
 

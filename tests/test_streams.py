@@ -98,11 +98,12 @@ def test_stream_failures_and_dropped_items(spark):
 
 def test_tool_usage_split_and_citations(spark):
     done = {"type": "response.completed", "response": {"model": "orion-5", "usage": {"input_tokens": 10, "output_tokens": 5},
+            "tools": [{"type": "function", "model": "x"}, {"type": "image_generation", "model": " sketch-2 "}],
             "tool_usage": {"image_gen": {"input_tokens": 3, "output_tokens": 7}}}}
     zero = {"type": "response.completed", "response": {"usage": {"input_tokens": 1, "output_tokens": 1}, "tool_usage": {"image_gen": {"input_tokens": 0}}}}
     rows = chunks("t1", "openai-response", [("response.completed", done)]) + chunks("t2", "openai-response", [("response.completed", zero)])
     out = sorted((r["attempt_id"], r["model"], r["total_tokens"]) for r in streams.split_tool_usage(spark.createDataFrame(rows, SCHEMA)).collect())
-    assert out == [("t1", "orion-5", 15), ("t1", "orion-image-1", 10), ("t2", None, 2)]
+    assert out == [("t1", "orion-5", 15), ("t1", "sketch-2", 10), ("t2", None, 2)]
     text = "Café is open. Tea is hot."
     meta = {"groundingChunks": [{"web": {"uri": "u1", "title": "A"}}, {"web": {"uri": "u2", "title": "B"}}],
             "groundingSupports": [{"segment": {"startIndex": 0, "endIndex": 14}, "groundingChunkIndices": [0]},
