@@ -514,8 +514,9 @@ def repair_tool_pairs(assigned: DataFrame) -> DataFrame:
     rows = assigned.filter(F.col("format").isin("openai-response", "codex")).filter(
         F.col("v").isNotNull() & is_array(vget(F.col("v"), "$.input", "variant"))
     )
-    items = rows.select(
-        F.monotonically_increasing_id().alias("row"),
+    # Rows are numbered before their items are laid out, so that all items of a row share its number.
+    items = rows.withColumn("row", F.monotonically_increasing_id()).select(
+        "row",
         "request_id",
         "session_id",
         "ts",
