@@ -17,8 +17,6 @@ TAIL_LINES = 200
 # Retention budget per (host, directory) and number of error logs kept.
 RETENTION_MAX_BYTES = 2_000_000
 RETENTION_MAX_ERROR_FILES = 10
-# Lookup of request logs by the ids seen in the first lines of each app log.
-LOOKUP_LINE_LIMIT = 100
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +82,8 @@ def archive_request_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = app_logs.parse_lines(_lines(spark, tables_dir).filter(F.col("line_no") < LOOKUP_LINE_LIMIT))
+    """Request logs of every request that the app logs name."""
+    parsed = app_logs.parse_lines(_lines(spark, tables_dir))
     ids = parsed.filter(F.col("request_id").isNotNull()).select("request_id")
     return request_logs.find_exchanges(_files(spark, tables_dir), ids)
 

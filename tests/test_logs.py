@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from switchyard.plans import logs
 from switchyard.sources import app_logs, request_logs
 
 LINES = "host string, file string, line_no bigint, text string"
@@ -171,3 +172,12 @@ def test_request_logs_from_files(spark, small_tables):
     files = request_logs.read_request_log_files(spark, [m["path"] for m in manifest])
     got = {os.path.basename(r["path"]): r["request_id"] for r in request_logs.read_request_logs(files).collect()}
     assert got == {os.path.basename(r["path"]): os.path.basename(r["path"]).rsplit("-", 1)[1][:-4] for r in rows}
+
+
+def test_request_logs_are_found_by_ids_of_late_lines(spark, tmp_path):
+    lines = [("h", "/l/main.log", i, f"[2026-11-05 00:00:00] [{i:08x}] [info ] made-up line") for i in range(300)]
+    spark.createDataFrame(lines, LINES).write.parquet(str(tmp_path / "app_log_lines.parquet"))
+    files = [("h", f"/l/v1-messages-2026-11-05T000000-{i:08x}.log", 1) for i in (5, 99, 100, 299, 300)]
+    spark.createDataFrame(files, "host string, path string, size_bytes long").write.parquet(str(tmp_path / "request_log_files.parquet"))
+    found = logs.find_exchanges(spark, str(tmp_path)).collect()
+    assert {int(r.request_id, 16) for r in found} == {5, 99, 100, 299} and len(found) == 4
