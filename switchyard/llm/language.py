@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from switchyard.llm.text import byte_arrays
 from switchyard.session import materialize, ship_package
 
-# Labelled documents that the trigram profiles are learned from, at most.
+# Labelled documents that the trigram profile of a language is learned from, about.
 PROFILE_DOCUMENTS = 6000
 GRAMS = 1 << 16
 # Pseudo-documents by which a level of the host tree leans on the level above.
@@ -45,14 +45,15 @@ def trigrams(text: np.ndarray) -> np.ndarray:
 
 
 def learn_profiles(labelled: DataFrame, most: int = PROFILE_DOCUMENTS) -> dict[str, np.ndarray]:
-    """Log-probability of every trigram slot per language, from at most ``most`` documents.
+    """Log-probability of every trigram slot per language, from about ``most`` documents of each.
 
-    ``labelled`` has doc_id, text and lang.  The documents are the first in the
-    order of their hashed ids, so they are spread evenly over the corpus.
+    ``labelled`` has doc_id, text and lang.  A language with fewer documents
+    gives all of them, so every label has a profile; of the others those with
+    the smallest hashed ids are read, which are spread evenly over the corpus.
     """
     ship_package(labelled.sparkSession)
-    known = labelled.filter("lang is not null and doc_id is not null")
-    ids = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
+    known = labelled.filter("lang is not null and doc_id is not null").select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -65,7 +66,8 @@ def learn_profiles(labelled: DataFrame, most: int = PROFILE_DOCUMENTS) -> dict[s
             slots = np.flatnonzero(seen)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slots)), pa.array(slots), pa.array(seen[slots])], ["lang", "slot", "n"])
 
-    sample = known.join(F.broadcast(ids), "doc_id", "left_semi").select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    rank = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("size")
+    sample = known.join(F.broadcast(sizes), "lang").filter((F.col("size") <= most) | (rank < most)).select("lang", "text")
     counts = sample.mapInArrow(count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
     profiles = {}
     for lang, part in counts.groupby("lang"):

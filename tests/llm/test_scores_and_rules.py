@@ -106,6 +106,18 @@ def test_language_from_text_host_and_markup(spark):
     assert got[900] == got[901] == got[902] == "und"
 
 
+def test_rare_languages_have_profiles(spark):
+    rng = random.Random(8)
+    rare = ["Тихая река течёт мимо старого дома", "Старый дом стоит у тихой реки", "Мимо дома течёт река"]
+    rows = [(i, _sentence(rng, ["thorn", "wish", "the", "north"], 20), "xa", None) for i in range(2000)]
+    rows += [(5000 + i, text, "xr", None) for i, text in enumerate(rare)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, host string")
+    profiles = language.learn_profiles(docs, most=50)
+    assert set(profiles) == {"xa", "xr"}
+    found = language.identify(docs, profiles, F.col("text"), F.col("host"), F.col("lang"))
+    assert {(r.lang, r.language) for r in found.collect()} == {("xa", "xa"), ("xr", "xr")}
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(40, 16))
