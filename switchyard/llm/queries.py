@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.llm import embeddings, language, line_chunks, mixing, near_copies, packing, passages, quality, shards, toxicity
+from switchyard.llm import embeddings, importance, language, line_chunks, mixing, near_copies, packing, passages, phrase_index, quality, shards, toxicity
 from switchyard.sources.tables import load
 
 # Target mix: weights among siblings, by path from the root of the tree.
@@ -94,3 +94,16 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     cut = passages.repeated_passages(load(spark, tables_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth of the documents drawn by it."""
+    return importance.resample(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"), percent=10)
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the words and benchmark items of which it repeats ten words in a row."""
+    found = phrase_index.find_phrases(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"), window=10)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["words"])
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "spans")
