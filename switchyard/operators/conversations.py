@@ -148,11 +148,17 @@ def _fallback_hash(messages: Column) -> Column:
     return F.sha2(F.concat_ws("\u0000", first_text("system"), first_text("user"), first_text("assistant")), 256)
 
 
+def row_key(rows: DataFrame) -> Column:
+    """A hash that tells rows apart which differ in any column."""
+    plain = [F.array_sort(F.map_entries(c)) if kind.startswith("map") else F.col(c) for c, kind in rows.dtypes]
+    return F.xxhash64(*plain, *(F.col(c).isNull() for c in rows.columns))
+
+
 def assign_session_columns(requests: DataFrame) -> DataFrame:
-    """Adds ``source``, ``session_id``, ``root_id`` and ``candidates`` to parseable requests;
+    """Adds ``source``, ``session_id``, ``root_id``, ``candidates`` and ``row_key`` to parseable requests;
     unparseable bodies still get header candidates."""
     v = F.try_parse_json(F.col("payload"))
-    staged = requests.withColumn("v", v).withColumn("messages", request_messages("v", "format"))
+    staged = requests.withColumn("row_key", row_key(requests)).withColumn("v", v).withColumn("messages", request_messages("v", "format"))
     staged = with_root_id(staged).withColumn("candidates", session_candidates(F.col("headers"), F.col("v")))
     valid = F.filter(F.col("candidates"), lambda c: valid_session_id(c["value"]))
     first = F.try_element_at(valid, F.lit(1))
@@ -167,9 +173,11 @@ def assign_sessions(requests: DataFrame) -> DataFrame:
     return assign_session_columns(requests).select("request_id", "source", "session_id")
 
 
-def sessionize(assigned: DataFrame, gap_seconds: int = 3600, bucket: str = "day") -> DataFrame:
+def sessionize(assigned: DataFrame, gap_seconds: int = 3600, bucket: str = "day", keep: tuple[str, ...] = ()) -> DataFrame:
     """Sessions per (provider, session_id, model): a gap of at least ``gap_seconds``
-    starts a new one.  Exact repeats of a request row count once.
+    starts a new one.  Exact repeats of a request row count once; rows that
+    differ in any column (by their ``row_key``, where there is one) are all
+    kept.  Columns named in ``keep`` are carried along.
 
     Rows are sessionized per (key, time bucket) in parallel; a small table of
     bucket edges per key then says whether a bucket's first row continues the
@@ -181,7 +189,8 @@ def sessionize(assigned: DataFrame, gap_seconds: int = 3600, bucket: str = "day"
     from switchyard.session import materialize
 
     # The narrow request rows feed both the per-bucket pass and the edge table.
-    rows = materialize(assigned.select("request_id", "provider", "session_id", "model", "ts").distinct(), "session-rows")
+    same = [c for c in ("request_id", "provider", "session_id", "model", "ts", "row_key") if c in assigned.columns]
+    rows = materialize(assigned.select(*same, *keep).dropDuplicates(same), "session-rows")
     rows = rows.withColumn("_b", F.date_trunc(bucket, "ts"))
     local = Window.partitionBy(*key, "_b").orderBy("ts", "request_id")
     upto = local.rowsBetween(Window.unboundedPreceding, 0)
@@ -223,6 +232,7 @@ def sessionize(assigned: DataFrame, gap_seconds: int = 3600, bucket: str = "day"
         "ts",
         F.coalesce(own_start, F.col("_carried_start")).alias("session_start"),
         (F.col("_sessions_before") + count_new - 1).cast("int").alias("session_index"),
+        *keep,
     )
 
 

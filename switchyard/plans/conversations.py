@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from switchyard.operators import conversations as conv
+from switchyard.operators import histories
 from switchyard.session import materialize
 from switchyard.sources.tables import load
 
@@ -155,3 +157,19 @@ def apply_payload_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     from switchyard.operators import schemas
 
     return schemas.apply_payload_rules(_requests(spark, tables_dir), PAYLOAD_RULES)
+
+
+def cache_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where conversations lose their prompt cache: changed history, another account, or a long pause."""
+    return histories.cache_losses(_requests(spark, tables_dir), load(spark, tables_dir, "usage_feed"))
+
+
+def request_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each request as its parent and the parts it adds, and describe the tree.
+
+    Part counts are those of the lists rebuilt from the written table.
+    """
+    tree = materialize(histories.request_tree(_requests(spark, tables_dir)), "request-tree")
+    rebuilt = histories.full_histories(tree).groupBy("key").agg(F.count("*").alias("rebuilt"))
+    counted = tree.join(rebuilt, "key").withColumn("parts", F.col("rebuilt")).drop("rebuilt")
+    return histories.describe_tree(counted)
