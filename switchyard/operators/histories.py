@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchyard.functions.payloads import request_messages
+from switchyard.functions.payloads import is_object, request_messages
+from switchyard.functions.text import blank, whole_json
 from switchyard.operators.conversations import assign_session_columns, sessionize
 from switchyard.operators.ordered import latest_before
 from switchyard.session import materialize
@@ -19,8 +20,14 @@ ORDER = ["ts", "request_id", "nth"]
 
 
 def message_parts(messages: Column) -> Column:
-    """All parts of a request in one array, each with its message's position and role."""
-    return F.flatten(F.transform(messages, lambda m, i: F.transform(m["parts"], lambda p: F.struct(i.alias("msg_idx"), m["role"].alias("role"), p.alias("p")))))
+    """All parts of a request in one array, each with its message's position and role;
+    a tool call also with the number of calls before it in its message."""
+
+    def part(m: Column, i: Column, p: Column, j: Column) -> Column:
+        calls = F.filter(F.slice(m["parts"], F.lit(1), j), lambda x: x["kind"] == "tool_call")
+        return F.struct(i.alias("msg_idx"), m["role"].alias("role"), F.when(p["kind"] == "tool_call", F.size(calls)).alias("call_no"), p.alias("p"))
+
+    return F.flatten(F.transform(messages, lambda m, i: F.transform(m["parts"], lambda p, j: part(m, i, p, j))))
 
 
 def part_digests(parts: Column, images: bool) -> Column:
@@ -133,7 +140,7 @@ def request_tree(requests: DataFrame) -> DataFrame:
     linked = rows.join(placed, ["key", *ORDER]).join(parents, "key", "left")
     again = F.col("place") > 0
     shared = F.when(again, F.size("parts")).otherwise(F.coalesce("shared", F.lit(0)))
-    added = F.slice(F.transform("parts", lambda p, i: F.struct(i.alias("position"), p["msg_idx"].alias("msg_idx"), p["role"].alias("role"), p["p"].alias("p"))), shared + 1, F.size("parts"))
+    added = F.slice(F.transform("parts", lambda p, i: F.struct(i.alias("position"), p["msg_idx"].alias("msg_idx"), p["role"].alias("role"), p["call_no"].alias("call_no"), p["p"].alias("p"))), shared + 1, F.size("parts"))
     return linked.select(
         "request_id", "ts", "format", "key", "place",
         F.when(again, F.col("key")).otherwise(F.col("parent")).alias("parent_key"),
@@ -187,3 +194,35 @@ def describe_tree(tree: DataFrame) -> DataFrame:
         F.size("added").cast("long").alias("added_parts"),
         F.coalesce("children", F.lit(0)).cast("long").alias("children"),
     )
+
+
+def tool_use(tree: DataFrame) -> DataFrame:
+    """How the requests of a tree use each tool: calls, requests that call it, broken arguments,
+    calls without an answer, and the characters of all answers.
+
+    Only calls that a request adds to its parent count.  A call is answered by
+    the next result with its id; a call without an id by the result at its
+    place in the next message.  Both lie among the added parts.
+    """
+
+    def answer(call: Column) -> Column:
+        results = F.filter("added", lambda r: r["p"]["kind"] == "tool_result")
+        by_id = F.filter(results, lambda r: (r["p"]["call_id"] == call["p"]["call_id"]) & (r["position"] > call["position"]))
+        by_place = F.filter(results, lambda r: r["msg_idx"] == call["msg_idx"] + 1)
+        return F.when(call["p"]["call_id"].isNull(), F.get(by_place, call["call_no"])).otherwise(F.get(by_id, F.lit(0)))
+
+    calls = F.transform(
+        F.filter("added", lambda c: c["p"]["kind"] == "tool_call"),
+        lambda c: F.struct(c["p"]["tool_name"].alias("tool_name"), c["p"]["arguments"].alias("arguments"), answer(c).alias("answer")),
+    )
+    rows = tree.select("format", "key", F.explode(calls).alias("call")).select("format", "key", "call.*")
+    arguments = F.col("arguments")
+    broken = arguments.isNotNull() & ~blank(arguments) & ~is_object(whole_json(arguments))
+    per_request = rows.groupBy("format", "tool_name", "key").agg(
+        F.count("*").alias("calls"),
+        F.count_if(broken).alias("bad_arguments"),
+        F.count_if(F.col("answer").isNull()).alias("unanswered"),
+        F.sum(F.coalesce(F.length("answer.p.text"), F.lit(0))).alias("result_chars"),
+    )
+    total = lambda c: F.sum(c).cast("long").alias(c)
+    return per_request.groupBy("format", "tool_name").agg(total("calls"), F.count("*").alias("requests"), *map(total, ("bad_arguments", "unanswered", "result_chars")))

@@ -129,7 +129,7 @@ def final_usage(chunks: DataFrame) -> DataFrame:
         "format",
         pick(F.col("c_in"), _get(o, "$.prompt_tokens", "long"), _get(r, "$.input_tokens", "long"), _get(g_u, "$.promptTokenCount", "long")).alias("input_tokens"),
         pick(F.col("c_out"), _get(o, "$.completion_tokens", "long"), _get(r, "$.output_tokens", "long"), _get(g_u, "$.candidatesTokenCount", "long")).alias("output_tokens"),
-        pick(F.lit(0), F.lit(0), _get(r, "$.output_tokens_details.reasoning_tokens", "long"), _get(g_u, "$.thoughtsTokenCount", "long")).alias("reasoning_tokens"),
+        pick(F.lit(0), _get(o, "$.completion_tokens_details.reasoning_tokens", "long"), _get(r, "$.output_tokens_details.reasoning_tokens", "long"), _get(g_u, "$.thoughtsTokenCount", "long")).alias("reasoning_tokens"),
         pick(F.col("c_cache"), _get(o, "$.prompt_tokens_details.cached_tokens", "long"), _get(r, "$.input_tokens_details.cached_tokens", "long"), F.lit(0)).alias("cached_tokens"),
         pick(F.col("c_made"), F.lit(0), F.lit(0), F.lit(0)).alias("cache_creation_tokens"),
     )
@@ -521,18 +521,23 @@ def stream_failures(chunks: DataFrame) -> DataFrame:
 
 def terminal_usage(chunks: DataFrame, grace_minutes: int = 10) -> DataFrame:
     """Gemini usage kept only on a terminal chunk, or on the first usage chunk of
-    the same trace within the grace period after a finish that had none."""
+    the same trace within the grace period after a finish that had none.
+
+    Chunks without a trace id belong to no trace: only their terminal usage is kept.
+    """
     ev = by_attempt(chunks, ("gemini",))
     v = F.col("v")
     staged = ev.filter(v.isNotNull()).select(
         "attempt_id",
         "seq",
         "ts",
-        _get(v, "$.traceId").alias("trace"),
+        F.nullif(_get(v, "$.traceId"), F.lit("")).alias("trace"),
         _obj(_get(v, "$.usageMetadata", "variant")).alias("u"),
         _get(v, "$.candidates[0].finishReason").isNotNull().alias("fin"),
     )
-    bare_finish = F.col("fin") & F.col("u").isNull()
+    bare_finish = F.col("fin") & F.col("u").isNull() & F.col("trace").isNotNull()
+    staged = staged.withColumns({"bare": bare_finish, "trace": F.coalesce("trace", F.concat(F.lit("attempt "), "attempt_id"))})
+    bare_finish = F.col("bare")
     order = Window.partitionBy("trace").orderBy("ts", "seq", "attempt_id")
     staged = staged.withColumn("_epoch", F.sum(bare_finish.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
     staged = staged.withColumn(

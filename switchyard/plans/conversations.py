@@ -173,3 +173,8 @@ def request_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     rebuilt = histories.full_histories(tree).groupBy("key").agg(F.count("*").alias("rebuilt"))
     counted = tree.join(rebuilt, "key").withColumn("parts", F.col("rebuilt")).drop("rebuilt")
     return histories.describe_tree(counted)
+
+
+def tool_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tools conversations call, how often that goes wrong, and how much text the results bring in."""
+    return histories.tool_use(materialize(histories.request_tree(_requests(spark, tables_dir)), "request-tree"))

@@ -17,6 +17,8 @@ TAIL_LINES = 200
 # Retention budget per (host, directory) and number of error logs kept.
 RETENTION_MAX_BYTES = 2_000_000
 RETENTION_MAX_ERROR_FILES = 10
+# Request logs are looked up for the ids in the first lines of each app log.
+LOOKUP_LINES = 100
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,8 +84,8 @@ def archive_request_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Request logs of every request that the app logs name."""
-    parsed = app_logs.parse_lines(_lines(spark, tables_dir))
+    """Request logs of the requests that the first lines of each app log name."""
+    parsed = app_logs.parse_lines(_lines(spark, tables_dir).filter(F.col("line_no") < LOOKUP_LINES))
     ids = parsed.filter(F.col("request_id").isNotNull()).select("request_id")
     return request_logs.find_exchanges(_files(spark, tables_dir), ids)
 

@@ -101,6 +101,12 @@ def test_session_precedence_and_sessionize(spark):
     assert [r["session_index"] for r in sessions] == [0, 0, 1, 2]
 
 
+def test_sessions_keep_rows_that_differ_only_in_their_body(spark):
+    body = lambda text: {"session_id": "s", "messages": [{"role": "user", "content": text}]}
+    rows = [req("r", "openai", body("x")), req("r", "openai", body("y")), req("r", "openai", body("y"))]
+    assert conv.sessionize(conv.assign_session_columns(frame(spark, rows))).count() == 2
+
+
 def test_link_sessions_components(spark):
     rows = [
         req("a", "openai", {"session_id": "A", "prompt_cache_key": "B", "messages": []}),

@@ -93,3 +93,17 @@ def test_cache_losses_equal_a_plain_loop(spark):
         changed = new[1] != old[1] if new and old else None
         want.append((rid, before[1], ts, len(before[2]), shared, shared < len(before[2]), (ts - before[0]).total_seconds(), changed, *((new[2][:2]) if new else (None, None))))
     assert got == sorted(want, key=repr) and len(want) > 30
+
+
+def test_tool_use_counts_added_calls_and_finds_their_answers(spark):
+    call = lambda name, arguments, i: {"id": i, "function": {"name": name, "arguments": arguments}}
+    result = lambda i, text: {"role": "tool", "tool_call_id": i, "content": text}
+    first = [{"role": "user", "content": "go"}, {"role": "assistant", "tool_calls": [call("f", "{}", "1"), call("f", "[1]", "2"), call("g", " ", "3")]}]
+    later = first + [result("2", "été"), {"role": "assistant", "tool_calls": [call("f", "{cut", "2")]}, result("2", "ok"), result("2", "again")]
+    ask = lambda name: {"functionCall": {"name": name, "args": {}}}
+    reply = lambda name, text: {"functionResponse": {"name": name, "response": {"result": text}}}
+    gemini = {"contents": [{"role": "model", "parts": [ask("h"), {"text": "x"}, ask("h"), ask("h")]}, {"role": "user", "parts": [reply("h", "a"), reply("h", "b")]}]}
+    rows = [req("a", "openai", {"messages": first}), req("b", "openai", {"messages": later}, minutes=1), req("c", "openai", {"messages": later}, minutes=2), req("d", "gemini", gemini)]
+    got = {(r.format, r.tool_name): tuple(r)[2:6] for r in histories.tool_use(histories.request_tree(frame(spark, rows))).collect()}
+    # A later request adds only its own call; answers are looked for in the request that adds the call.
+    assert got == {("openai", "f"): (3, 2, 2, 2), ("openai", "g"): (1, 1, 0, 1), ("gemini", "h"): (3, 1, 0, 1)}

@@ -174,10 +174,12 @@ def test_request_logs_from_files(spark, small_tables):
     assert got == {os.path.basename(r["path"]): os.path.basename(r["path"]).rsplit("-", 1)[1][:-4] for r in rows}
 
 
-def test_request_logs_are_found_by_ids_of_late_lines(spark, tmp_path):
-    lines = [("h", "/l/main.log", i, f"[2026-11-05 00:00:00] [{i:08x}] [info ] made-up line") for i in range(300)]
-    spark.createDataFrame(lines, LINES).write.parquet(str(tmp_path / "app_log_lines.parquet"))
-    files = [("h", f"/l/v1-messages-2026-11-05T000000-{i:08x}.log", 1) for i in (5, 99, 100, 299, 300)]
-    spark.createDataFrame(files, "host string, path string, size_bytes long").write.parquet(str(tmp_path / "request_log_files.parquet"))
-    found = logs.find_exchanges(spark, str(tmp_path)).collect()
+def test_request_logs_are_found_by_the_ids_of_any_line(spark, tmp_path):
+    lines = spark.createDataFrame([("h", "/l/main.log", i, f"[2026-11-05 00:00:00] [{i:08x}] [info ] made-up line") for i in range(300)], LINES)
+    names = [("h", f"/l/v1-messages-2026-11-05T000000-{i:08x}.log", 1) for i in (5, 99, 100, 299, 300)]
+    files = spark.createDataFrame(names, "host string, path string, size_bytes long")
+    found = request_logs.find_exchanges(files, app_logs.parse_lines(lines).select("request_id")).collect()
     assert {int(r.request_id, 16) for r in found} == {5, 99, 100, 299} and len(found) == 4
+    lines.write.parquet(str(tmp_path / "app_log_lines.parquet"))
+    files.write.parquet(str(tmp_path / "request_log_files.parquet"))
+    assert {int(r.request_id, 16) for r in logs.find_exchanges(spark, str(tmp_path)).collect()} == {5, 99}

@@ -5,6 +5,8 @@ import json
 import random
 
 from switchyard.operators import streams
+from switchyard.streaming.jobs import terminal_usage_stream
+from switchyard.streaming.sinks import run_to_end
 
 SCHEMA = "request_id string, attempt_id string, seq bigint, ts timestamp, format string, event string, data string"
 T0 = dt.datetime(2026, 11, 1)
@@ -57,7 +59,7 @@ def test_final_usage_is_never_a_sum(spark):
     openai = chunks("o", "openai", [
         (None, {"choices": [{"delta": {"content": "a"}}]}),
         (None, {"choices": [], "usage": {"prompt_tokens": 5, "completion_tokens": 1}}),
-        (None, {"choices": [], "usage": {"prompt_tokens": 5, "completion_tokens": 9, "prompt_tokens_details": {"cached_tokens": 2}}}),
+        (None, {"choices": [], "usage": {"prompt_tokens": 5, "completion_tokens": 9, "prompt_tokens_details": {"cached_tokens": 2}, "completion_tokens_details": {"reasoning_tokens": 7}}}),
         (None, "[DONE]"),
     ])
     gemini = chunks("g", "gemini", [
@@ -66,7 +68,7 @@ def test_final_usage_is_never_a_sum(spark):
         (None, {"candidates": [{"content": {"parts": []}}], "usageMetadata": {"promptTokenCount": 7, "candidatesTokenCount": 3, "thoughtsTokenCount": 1}}),
     ])
     out = {r["attempt_id"]: r for r in streams.final_stream_usage(spark.createDataFrame(openai + gemini, SCHEMA)).collect()}
-    assert (out["o"]["input_tokens"], out["o"]["output_tokens"], out["o"]["cached_tokens"]) == (5, 9, 2)
+    assert (out["o"]["input_tokens"], out["o"]["output_tokens"], out["o"]["reasoning_tokens"], out["o"]["cached_tokens"]) == (5, 9, 7, 2)
     assert (out["g"]["input_tokens"], out["g"]["output_tokens"], out["g"]["reasoning_tokens"]) == (7, 3, 1)
 
 
@@ -112,3 +114,16 @@ def test_tool_usage_split_and_citations(spark):
     spans = streams.citations(spark.createDataFrame(g, SCHEMA)).orderBy("span_idx").collect()
     assert [(s["start_byte"], s["end_byte"], s["cited"], s["source_url"]) for s in spans] == [(0, 14, True, "u1"), (14, 20, True, "u2"), (20, 26, False, None)]
     assert "".join(s["text"] for s in spans) == text
+
+
+def test_late_usage_needs_a_trace(spark, tmp_path):
+    finish = {"candidates": [{"finishReason": "STOP"}]}
+    usage = lambda n: {"usageMetadata": {"promptTokenCount": n}}
+    rows = [row for name, trace in [("a", {}), ("b", {}), ("c", {"traceId": ""}), ("d", {"traceId": "t"})]
+            for row in chunks(name, "gemini", [(None, finish | trace), (None, usage(1) | trace), (None, usage(2) | finish | trace)])]
+    table = spark.createDataFrame(rows, SCHEMA)
+    table.write.parquet(str(tmp_path / "in"))
+    want = {("a", 2, 2), ("b", 2, 2), ("c", 2, 2), ("d", 1, 1), ("d", 2, 2)}
+    run_to_end(terminal_usage_stream(spark.readStream.schema(table.schema).parquet(str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "log")))
+    for got in (streams.terminal_usage(table), spark.read.parquet(str(tmp_path / "out"))):
+        assert {(r.attempt_id, r.seq, r.prompt_tokens) for r in got.collect()} == want
