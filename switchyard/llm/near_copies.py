@@ -4,9 +4,11 @@ A document is its set of distinct five-word windows.  Documents with equal
 sets are one class from the start.  Every tree of the forest reads the
 signature in its own order; documents that share a prefix lie together in that
 sorted order, and the region's depth adapts to it: small regions compare all
-their members, larger ones are split by the next signature values.  Where the
-signature cannot split a region further, its members are compared through
-neighbours in sorted order.  Every link is confirmed on the full window sets.
+their members, larger ones are split by the next signature values.  In a large
+region many documents can lie just below the asked similarity, which hides true
+links from the signature.  Its members are also compared where they share a
+window that few others of them have.  Every link is confirmed on the full
+window sets.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ SIGNATURE = TREES * DEPTH
 # side that members of larger regions are compared with.
 REGION = 16
 NEIGHBOURS = 3
+# Members of large regions that a window may occur in to make them candidates.
+RARE = 16
 
 _multipliers = np.random.default_rng(71).integers(1, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -123,21 +127,44 @@ def forest_candidates(orders: DataFrame) -> DataFrame:
     The rows of all trees are range-partitioned by prefix, so a crowded region
     spreads over tasks.  A cut between tasks or batches parts a region in one
     tree only.  A pair that meets in a single tree is dropped unless its region
-    was crowded: similar documents meet in ten trees and more.
+    was crowded: similar documents meet in ten trees and more.  A row with
+    ``a`` = ``b`` names a member of a crowded region.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             region, deeper, doc = (np.array(c) for c in batch.columns)
             left, right, crowded = _compare_regions(region, deeper)
-            a, b = np.minimum(doc[left], doc[right]), np.maximum(doc[left], doc[right])
+            members = np.unique(doc[left[crowded]])
+            left, right = np.minimum(doc[left], doc[right]), np.maximum(doc[left], doc[right])
+            a, b, crowded = (np.append(x, y) for x, y in ((left, members), (right, members), (crowded, np.ones(len(members), bool))))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(crowded)], ["a", "b", "crowded"])
 
     lying = orders.repartitionByRange("region", "deeper").sortWithinPartitions("region", "deeper", "doc_id")
-    found = lying.mapInArrow(pairs, "a long, b long, crowded boolean").filter("a < b")
+    found = lying.mapInArrow(pairs, "a long, b long, crowded boolean")
     return found.groupBy("a", "b").agg(F.count("*").alias("trees"), F.max("crowded").alias("crowded")).filter("trees > 1 or crowded")
 
 
+def rare_window_candidates(texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of similar size that share windows which at most ``RARE`` of the texts have, and how many."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
+                sets = [distinct(window_hashes(word_hashes(text, fold_case=True))) for text in byte_arrays(part.column(1))]
+                sizes = np.array([len(s) for s in sets])
+                docs = np.repeat(np.array(part.column(0)), sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(docs), pa.array(np.repeat(sizes, sizes))], ["window", "doc_id", "size"])
+
+    windows = materialize(texts.select("doc_id", "text").mapInArrow(read, "window long, doc_id long, size long"), "crowded-windows")
+    rare = windows.groupBy("window").agg(F.count("*").alias("n")).filter(F.col("n").between(2, RARE))
+    held = windows.join(rare, "window").groupBy("window").agg(F.sort_array(F.collect_list(F.struct("doc_id", "size"))).alias("docs"))
+    one = held.select("docs", F.posexplode("docs").alias("at", "one"))
+    two = one.select("one", F.explode(F.slice("docs", F.col("at") + 2, RARE)).alias("other"))
+    near = two.filter(100 * F.least("one.size", "other.size") >= percent * F.greatest("one.size", "other.size"))
+    return near.groupBy(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).agg(F.count("*").alias("trees"))
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full window sets have the asked similarity."""
 
@@ -174,9 +201,13 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = materialize(
         real.groupBy("key1", "key2", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature")), "classes"
     )
-    pairs = materialize(forest_candidates(forest_orders(classes)), "candidates")
+    found = materialize(forest_candidates(forest_orders(classes)), "forest-candidates")
+    bodies = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    crowd = bodies.join(found.filter("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    both = found.filter("a < b").select("a", "b", "trees").union(rare_window_candidates(crowd, percent))
+    pairs = materialize(both.groupBy("a", "b").agg(F.sum("trees").alias("trees")), "candidates")
     members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members.hint("merge"), "doc_id", "left_semi")
+    chosen = bodies.join(members.hint("merge"), "doc_id", "left_semi")
     texts = materialize(chosen.dropDuplicates(["doc_id"]), "candidate-texts")
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), F.struct("trees", "a", "b").alias("pair"))

@@ -48,6 +48,14 @@ def test_groups_equal_all_pairs(spark):
         assert {tuple(r) for r in got.collect()} == _expected(rows, percent)
 
 
+def test_no_link_is_lost_among_documents_just_below_the_threshold(spark):
+    # Pairs at 0.87 among others at 0.83: one long shared text, a few words of the pair, and more of its own.
+    words = lambda name, n: [f"{name}w{i}" for i in range(n)]
+    rows = [(2 * p + k, " ".join(words("t", 300) + words(f"p{p}", 7) + words(f"o{p}x{k}", 23))) for p in range(400) for k in (0, 1)]
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 85).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(d, d - d % 2) for d, _ in rows}
+
+
 def test_empty_table_and_missing_id(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     rows = near_copies(spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")).collect()
