@@ -74,14 +74,15 @@ def mix_sources(
     Each leaf takes whole epochs of its documents, then the prefix of a further
     epoch that ends nearest to its budget.  Every
     epoch has its own order, set by ``seed``.  Returns the columns of ``docs``
-    and ``epoch`` (from 0).  A budget beyond what all epochs hold takes all.
+    and ``epoch`` (from 0), which replaces a column of that name.  A budget
+    beyond what all epochs hold takes all.  Rows that share a doc_id are taken
+    together.
 
     Prefixes are found from counts per range of the order, so that only one
     range per leaf and epoch is sorted document by document.
     """
-    kept = [F.col(c) for c in docs.columns]
-    rows = docs.select(*kept, F.struct(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in LEVELS)).alias("_leaf"))
-    sizes = materialize(rows.select("doc_id", "_leaf", F.col("tokens").alias("_n")), "mix-sizes")
+    leaf = F.struct(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in LEVELS)).alias("_leaf")
+    sizes = materialize(docs.select("doc_id", leaf, F.col("tokens").alias("_n")), "mix-sizes")
     leaves = sizes.groupBy("_leaf").agg(F.sum("_n").alias("available")).select("_leaf.*", "available")
     leaves = materialize(leaves.withColumn("capacity", F.col("available") * max_epochs), "mix-leaves")
     total = tokens if tokens is not None else int(share * (leaves.agg(F.sum("available")).first()[0] or 0))
@@ -103,4 +104,5 @@ def mix_sources(
     edge = reached.filter("not _all").withColumn("_upto", F.col("_before") + F.sum("_n").over(inner) - F.col("_n") / 2).filter("_upto <= want")
     chosen = reached.filter("_all").select("doc_id", "epoch").union(edge.select("doc_id", "epoch"))
     chosen = chosen.union(sizes.join(asked.filter("whole"), "_leaf").select("doc_id", "epoch")).distinct()
-    return docs.join(chosen.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id"))).select(*kept, "epoch")
+    whole = docs.select(F.struct(*(c for c in docs.columns if c.lower() != "epoch")).alias("_row"))
+    return whole.join(chosen, F.col("_row.doc_id").eqNullSafe(F.col("doc_id"))).select("_row.*", "epoch")
