@@ -21,15 +21,17 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Documents whose text is in a known language."""
     tune(spark)
     profiles = language.learn_profiles(docs)
-    found = language.identify(docs, profiles, F.col("text"), F.col("source"), F.col("lang"))
-    return found.filter(F.col("language") != language.UNKNOWN).select(*docs.columns)
+    found = language.identify(docs.select(F.struct("*").alias("doc")), profiles, F.col("doc.text"), F.col("doc.source"), F.col("doc.lang"))
+    return found.filter(F.col("language") != language.UNKNOWN).select("doc.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without repeated passages of lines; those of which nothing is left go."""
     tune(spark)
-    cleaned = line_chunks.drop_repeated_chunks(docs).filter("removed_bytes = 0 or trim(text) != ''")
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("doc")
+    cleaned = line_chunks.drop_repeated_chunks(docs.select("doc_id", "text", others)).filter("removed_bytes = 0 or trim(text) != ''")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")}
+    return cleaned.select(*(new.get(c, F.col("doc")[c].alias(c)) for c in docs.columns))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,8 +44,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose tokens follow the target weights of the mix."""
     tune(spark)
-    sized = docs.withColumns({"domain": source_domain(F.col("source")), "tokens": mixing.word_count(F.col("text"))})
-    return mixing.mix_sources(sized, MIX_WEIGHTS, share=MIX_SHARE, max_epochs=1).select(*docs.columns)
+    sized = docs.select("doc_id", "lang", "source", source_domain(F.col("source")).alias("domain"), mixing.word_count(F.col("text")).alias("tokens"))
+    chosen = mixing.mix_sources(sized, MIX_WEIGHTS, share=MIX_SHARE, max_epochs=1).select(F.col("doc_id").alias("chosen"))
+    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen"]), "left_semi")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
