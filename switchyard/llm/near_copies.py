@@ -202,13 +202,13 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
         real.groupBy("key1", "key2", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature")), "classes"
     )
     found = materialize(forest_candidates(forest_orders(classes)), "forest-candidates")
-    bodies = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    crowd = bodies.join(found.filter("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    both = found.filter("a < b").select("a", "b", "trees").union(rare_window_candidates(crowd, percent))
-    pairs = materialize(both.groupBy("a", "b").agg(F.sum("trees").alias("trees")), "candidates")
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    chosen = bodies.join(members.hint("merge"), "doc_id", "left_semi")
+    # All texts that any comparison needs are gathered once; members of crowded regions are marked.
+    ends = found.select(F.explode(F.array("a", "b")).alias("doc_id"), (F.col("a") == F.col("b")).alias("crowded"))
+    members = ends.groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
+    chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members.hint("merge"), "doc_id")
     texts = materialize(chosen.dropDuplicates(["doc_id"]), "candidate-texts")
+    both = found.filter("a < b").select("a", "b", "trees").union(rare_window_candidates(texts.filter("crowded"), percent))
+    pairs = materialize(both.groupBy("a", "b").agg(F.sum("trees").alias("trees")), "candidates")
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), F.struct("trees", "a", "b").alias("pair"))
     best = ends.groupBy("doc_id").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct()
