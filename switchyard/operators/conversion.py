@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions import writers
-from switchyard.functions.payloads import cached_expr
+from switchyard.functions.payloads import arr, cached_expr, vget
 from switchyard.operators import event_streams, streams
 from switchyard.operators.conversations import with_reasoning
 
@@ -235,3 +235,58 @@ def convert_completions(requests: DataFrame, chunks: DataFrame) -> DataFrame:
         )).alias("payload"),
     )
     return chat_req.unionByName(replies).unionByName(legacy_chunks)
+
+
+# What each conversion loses, by source and target format.  T(emperature), top-P, top-K, the token L(imit),
+# the tool C(hoice) and a choice of N(o tool) are dropped; p is a top-p beside a temperature.  l and c are a
+# missing limit and a missing choice beside tools, for which the target gets a default.
+CONVERSION_LOSSES = {
+    "openai": {"claude": "TKNl", "codex": "TPKL", "gemini": "C", "antigravity": "", "interactions": "K"},
+    "claude": {"openai": "KpN", "codex": "TPKLc", "gemini": "L", "antigravity": "", "interactions": "KN"},
+    "openai-response": {"claude": "TPNl", "codex": "TPL", "openai": "TP", "gemini": "C", "antigravity": "C", "interactions": "TPL"},
+    "gemini": {"claude": "TKl", "codex": "TPKLc", "openai": "", "antigravity": "", "interactions": "C"},
+    "interactions": {"claude": "KNl", "codex": "Kc", "openai": "", "gemini": "", "antigravity": ""},
+}
+
+
+def conversion_losses(requests: DataFrame) -> DataFrame:
+    """Per conversion route, the shares of requests whose sampling, token limit or tool choice is dropped or defaulted.
+
+    Requests are counted by format and settings first, so the routes meet a
+    few hundred rows however many requests there are.
+    """
+    v, fmt = F.col("v"), F.col("format")
+    gemini, interactions = fmt == "gemini", fmt == "interactions"
+
+    def setting(plain: str, camel: str) -> Column:
+        return F.when(gemini, vget(v, f"$.generationConfig.{camel}")).when(interactions, vget(v, f"$.generation_config.{plain}")).otherwise(vget(v, f"$.{plain}"))
+
+    limit = F.when(fmt == "openai", F.coalesce(vget(v, "$.max_tokens"), vget(v, "$.max_completion_tokens"))).when(fmt == "claude", vget(v, "$.max_tokens"))
+    chosen = F.when(gemini, vget(v, "$.toolConfig.functionCallingConfig.mode")).when(interactions, vget(v, "$.generation_config.tool_choice"))
+    settings = {
+        "T": setting("temperature", "temperature"),
+        "P": setting("top_p", "topP"),
+        "K": setting("top_k", "topK"),
+        "L": limit.otherwise(setting("max_output_tokens", "maxOutputTokens")),
+        "choice": chosen.otherwise(F.coalesce(vget(v, "$.tool_choice.type"), vget(v, "$.tool_choice"))),
+    }
+    rows = requests.filter(fmt.isin(*CONVERSION_LOSSES)).select(fmt, F.try_parse_json("payload").alias("v")).filter(v.isNotNull())
+    has = {k: c.isNotNull() for k, c in settings.items()}
+    tools = F.size(arr(v, "$.tools")) > 0
+    marks = {k: has[k] for k in "TPKL"} | {
+        "C": tools & has["choice"],
+        "N": tools & F.coalesce(F.lower(settings["choice"]) == "none", F.lit(False)),
+        "p": has["P"] & has["T"],
+        "l": ~has["L"],
+        "c": tools & ~has["choice"],
+    }
+    counted = rows.groupBy(fmt.alias("source"), F.concat(*(F.when(c, k).otherwise("") for k, c in marks.items())).alias("marks")).agg(F.count("*").alias("n"))
+
+    routes = [(source, target, lost) for source, targets in CONVERSION_LOSSES.items() for target, lost in targets.items()]
+    routes = requests.sparkSession.createDataFrame(routes, "source string, target string, lost string")
+    hit = F.array_join(F.array_intersect(F.split("marks", ""), F.split("lost", "")), "")
+    joined = counted.join(F.broadcast(routes), "source").withColumn("hit", hit)
+    share = lambda letters, name: (F.sum(F.when(F.col("hit").rlike(f"[{letters}]"), F.col("n")).otherwise(0)) / F.sum("n")).alias(name)
+    return joined.groupBy("source", "target").agg(
+        F.sum("n").alias("requests"), share("TPKp", "sampling_share"), share("Ll", "limit_share"), share("CNc", "tool_choice_share"), share("A-Za-z", "any_share")
+    )

@@ -257,6 +257,36 @@ def backoff_report(timeline: DataFrame) -> DataFrame:
     return total.select(*key, "day", "outcomes", "blocked_outcomes", share.alias("blocked_share"), (F.col("micros") / 1e6).alias("blocked_seconds"))
 
 
+def account_shortages(timeline: DataFrame) -> DataFrame:
+    """Per base model and UTC day with blocked time: the most accounts blocked at once, since when and how
+    long, and how long all of the model's accounts were.
+
+    ``timeline`` is the result of ``cooldown_timeline`` with ``ts``.  Blocks are
+    cut at midnight, so every day is swept on its own, over one row for each
+    instant at which the number of blocked accounts can change.
+    """
+    accounts = timeline.groupBy("base_model").agg(F.count_distinct("auth_id").alias("accounts"))
+    upto = F.least("blocked_until", F.lead("ts").over(Window.partitionBy("auth_id", "base_model").orderBy("ts", "seq")))
+    blocks = timeline.withColumn("until", F.when(F.col("blocked_until").isNotNull(), upto)).filter("until > ts")
+    days = blocks.select("base_model", "ts", "until", F.explode(F.sequence(F.to_date("ts"), F.to_date("until"))).alias("day"))
+    days = days.withColumns({"start": F.greatest("ts", F.col("day").cast("timestamp")), "end": F.least("until", F.date_add("day", 1).cast("timestamp"))})
+    turns = F.array(*(F.struct(F.col(c).alias("at"), F.lit(step).alias("step")) for c, step in (("start", 1), ("end", -1))))
+    changes = days.filter("end > start").select("base_model", "day", F.inline(turns)).groupBy("base_model", "day", "at").agg(F.sum("step").alias("step"))
+
+    order = Window.partitionBy("base_model", "day").orderBy("at")
+    levels = changes.select("base_model", "day", "at", F.sum("step").over(order).alias("blocked"), (F.unix_micros(F.lead("at").over(order)) - F.unix_micros("at")).alias("micros"))
+    spent = levels.filter("blocked > 0").groupBy("base_model", "day", "blocked").agg(F.min("at").alias("since"), F.sum("micros").alias("micros"))
+    everyone = F.coalesce(F.sum(F.when(F.col("blocked") == F.col("accounts"), F.col("micros"))), F.lit(0))
+    found = spent.join(accounts, "base_model").groupBy("base_model", "day", "accounts").agg(F.max(F.struct("blocked", "since", "micros")).alias("most"), everyone.alias("all_micros"))
+    return found.select(
+        "base_model", "day", "accounts",
+        F.col("most.blocked").alias("most_blocked"),
+        F.col("most.since").alias("since"),
+        (F.col("most.micros") / 1e6).alias("most_blocked_seconds"),
+        (F.col("all_micros") / 1e6).alias("all_blocked_seconds"),
+    )
+
+
 def _valid_at(states: DataFrame, at: Column) -> Column:
     return (states["valid_from"] <= at) & (states["valid_to"].isNull() | (at < states["valid_to"]))
 
@@ -264,17 +294,22 @@ def _valid_at(states: DataFrame, at: Column) -> Column:
 def availability_at(results: DataFrame, states: DataFrame) -> DataFrame:
     """Whether the account was blocked for the model at each outcome, why and until when.
 
-    An interval join on (auth_id, model) with valid_from <= ts < valid_to;
-    the per-outcome aggregate groups on the join keys plus seq, so it reuses
-    the join's partitioning instead of shuffling again.
+    Outcomes meet the states that are valid at their time.  States are laid out
+    by day, within the days that have outcomes, and the day is part of the join
+    key, so a busy account spreads over as many tasks as it has days.
     """
-    r = results.select("seq", "auth_id", "model", "ts").alias("r")
-    s = states.select(
-        "auth_id", "model", "status", "unavailable", "next_retry_after", "valid_from", "valid_to"
+    first, last = results.agg(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
+    r = results.select("seq", "auth_id", "model", "ts", F.to_date("ts").alias("day")).alias("r")
+    begins = F.greatest(F.to_date("valid_from"), F.lit(first).cast("date"))
+    ends = F.least(F.coalesce(F.to_date("valid_to"), F.lit(last).cast("date")), F.lit(last).cast("date"))
+    valid = states.filter((begins <= ends) & (F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))))
+    s = valid.select(
+        "auth_id", "model", "status", "unavailable", "next_retry_after", "valid_from", "valid_to", F.explode(F.sequence(begins, ends)).alias("day")
     ).alias("s")
     cond = (
         (F.col("r.auth_id") == F.col("s.auth_id"))
         & (F.col("r.model") == F.col("s.model"))
+        & (F.col("r.day") == F.col("s.day"))
         & (F.col("s.valid_from") <= F.col("r.ts"))
         & (F.col("s.valid_to").isNull() | (F.col("r.ts") < F.col("s.valid_to")))
     )
@@ -283,7 +318,7 @@ def availability_at(results: DataFrame, states: DataFrame) -> DataFrame:
     unavailable = F.coalesce(F.col("s.unavailable"), F.lit(False))
     cooling = unavailable & (F.col("s.next_retry_after") > F.col("r.ts"))
     indefinite = unavailable & F.col("s.next_retry_after").isNull()
-    agg = j.groupBy(F.col("r.auth_id"), F.col("r.model"), F.col("r.seq")).agg(
+    agg = j.groupBy(F.col("r.auth_id"), F.col("r.model"), F.col("r.day"), F.col("r.seq")).agg(
         F.coalesce(F.bool_or(disabled), F.lit(False)).alias("_dis"),
         F.coalesce(F.bool_or(cooling), F.lit(False)).alias("_cool"),
         F.coalesce(F.bool_or(indefinite), F.lit(False)).alias("_indef"),
@@ -475,59 +510,52 @@ def provider_reliability(results: DataFrame) -> DataFrame:
     return agg.withColumn("success_pct", round_half_up(F.col("successes") * 100, F.col("attempts")))
 
 
+# Write ids that one block of state writes spans.
+WRITES_PER_BLOCK = 10_000
+# The stored time, in microseconds, where nothing is stored.
+_NOTHING = -(2**63)
+
+
+def _add_write(pieces: list[tuple[int, int, int]], row) -> tuple[list[tuple[int, int, int]], list]:
+    """Put a write after those that ``pieces`` stand for.
+
+    Pieces are a step function of the time stored before: up to ``upto`` (and
+    beyond the piece before), ``write`` ends up stored with its ``time``;
+    later times stay as they are.
+    """
+    done = [(upto, row.write_id, row.time) if time <= row.reach else (upto, write, time) for upto, write, time in pieces]
+    if not done or row.reach > done[-1][0]:
+        done.append((row.reach, row.write_id, row.time))
+    return [p for p, after in zip(done, [*done[1:], None]) if after is None or after[1] != p[1]], []
+
+
+def _apply_block(stored: tuple[int, int | None, int | None], row) -> tuple[tuple[int, int | None, int | None], list]:
+    """Look the stored time up in the next block's pieces; the first that reaches it decides."""
+    time, _, block = stored
+    return ((row.time, row.write_id, row.block) if block != row.block and time <= row.upto else stored), []
+
+
 def merge_state_changes(writes: DataFrame) -> DataFrame:
     """Merge versioned state writes from many writers per (account, model).
 
-    Writes fold in write_id order: an upsert applies unless the stored row is
-    newer; a delete leaves a tombstone when the stored row is no newer than
-    the version the deleter saw.  Keys that end on a tombstone are hidden.
+    Writes apply in write_id order: an upsert unless the stored row is newer; a
+    delete leaves a tombstone when nothing is stored or the stored row is no
+    newer than the version the deleter saw.  Keys that end on a tombstone are
+    hidden.  A write without a time counts as the oldest.
+
+    What a write does depends on the stored time alone, so every block of
+    writes is first reduced to a few steps over that time, in parallel also
+    within one busy key; then the blocks' steps are applied in order.
     """
-    schema = T.StructType(
-        [
-            T.StructField("auth_id", T.StringType()),
-            T.StructField("model", T.StringType()),
-            T.StructField("write_id", T.LongType()),
-            T.StructField("updated_at", T.TimestampType()),
-            T.StructField("status", T.StringType()),
-            T.StructField("unavailable", T.BooleanType()),
-            T.StructField("next_retry_after", T.TimestampType()),
-            T.StructField("backoff_level", T.IntegerType()),
-        ]
-    )
-    prepared = writes.select(
-        "auth_id", "model", "write_id", F.lower(F.col("op")).alias("op"), "updated_at", "seen_updated_at",
-        "status", "unavailable", "next_retry_after", "backoff_level",
-    )
-
-    def nn(v):
-        return None if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else v
-
-    def step(state, row):
-        stored_ts = state[0] if state is not None else None
-        upd = nn(row.updated_at)
-        if row.op == "delete":
-            seen = nn(row.seen_updated_at)
-            if state is None or (stored_ts is not None and seen is not None and stored_ts <= seen):
-                return (upd, None), []
-            return state, []
-        if state is not None and stored_ts is not None and upd is not None and stored_ts > upd:
-            return state, []
-        lvl = nn(row.backoff_level)
-        return (
-            upd,
-            (
-                row.auth_id, row.model, int(row.write_id), upd, nn(row.status),
-                None if nn(row.unavailable) is None else bool(row.unavailable),
-                nn(row.next_retry_after), None if lvl is None else int(lvl),
-            ),
-        ), []
-
-    def finish(key, state):
-        if state is None or state[1] is None:
-            return []
-        return [state[1]]
-
-    return fold_sorted(prepared, ["auth_id", "model"], ["write_id"], lambda: None, step, schema, finish)
+    micros = lambda c: F.coalesce(F.unix_micros(c), F.lit(_NOTHING))
+    deletes = F.lower("op") == "delete"
+    reach = F.when(deletes, micros("seen_updated_at")).otherwise(micros("updated_at"))
+    steps = writes.select("auth_id", "model", "write_id", F.floor(F.col("write_id") / WRITES_PER_BLOCK).alias("block"), reach.alias("reach"), micros("updated_at").alias("time"))
+    key, block = ["auth_id", "model"], "auth_id string, model string, block long, upto long, write_id long, time long"
+    pieces = fold_sorted(steps, [*key, "block"], ["write_id"], list, _add_write, T.StructType.fromDDL(block), lambda k, found: [(*k, *p) for p in found])
+    start = lambda: (_NOTHING, None, None)
+    last = fold_sorted(pieces, key, ["block", "upto"], start, _apply_block, T.StructType.fromDDL("auth_id string, model string, write_id long"), lambda k, s: [(*k, s[1])])
+    return writes.filter(~deletes).join(last, [*key, "write_id"]).select(*key, "write_id", "updated_at", "status", "unavailable", "next_retry_after", "backoff_level")
 
 
 # Columns whose change marks a model state as modified; times are volatile.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from switchyard.functions.usage import with_requested_at
-from switchyard.operators import catalog, health
-from switchyard.session import scratch_path
+from switchyard.operators import catalog, health, limits
+from switchyard.session import materialize, scratch_path
 from switchyard.sources.tables import load
 
 # Instant of the recent-activity buckets.
@@ -134,3 +134,14 @@ def in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("attempt_id", "auth_index", "model", "requested_at", "latency_ms")
     )
     return catalog.in_flight(attempts, IN_FLIGHT_DAY)
+
+
+def usage_before_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every account served in the hours and days before it ran into its quota."""
+    return limits.usage_before_limit(load(spark, tables_dir, "failure_events"), load(spark, tables_dir, "usage_feed"))
+
+
+def account_shortages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each model ran short of accounts, from the recorded outcomes of all attempts."""
+    timeline = health.cooldown_timeline(load(spark, tables_dir, "attempt_results"), keep_ts=True)
+    return health.account_shortages(materialize(timeline, "cooldown-timeline"))

@@ -114,6 +114,9 @@ def test_request_log_sections(spark):
     assert red["url"] == "/v1/messages?key=abcd...ijkl"
     arch = request_logs.archive_exchanges(files).collect()[0]
     assert arch["secrets_masked"] == 3 and arch["section_count"] == 6 and arch["is_error"] is False
+    text = {x["name"]: x["text"] for x in arch["sections"]}
+    assert "key=abcd...ijkl" in text["REQUEST INFO"] and "Authorization: Bearer sk-0...6789" in text["HEADERS"] and text["REQUEST BODY"] == '{"a": 1}'
+    assert text["HEADERS"].count("\n") == {x["name"]: x["text"] for x in ex["sections"]}["HEADERS"].count("\n")
 
 
 def test_log_files_read_back_to_their_rows(spark, small_tables):
