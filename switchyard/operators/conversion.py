@@ -16,29 +16,18 @@ from pyspark.sql import functions as F
 
 from switchyard.functions import writers
 from switchyard.functions.payloads import arr, cached_expr, vget
-from switchyard.operators import event_streams, streams
+from switchyard.operators import event_streams, formats, streams
 from switchyard.operators.conversations import with_reasoning
 
 TARGETS = ("openai", "claude", "gemini", "antigravity", "openai-response", "codex")
 
-# User-registered formats: name -> (reader, writer).  A reader maps a
-# DataFrame with ``v`` (parsed body) to neutral ``messages``; a writer maps the
-# neutral columns to a ``body`` struct column.
-_CUSTOM_FORMATS: dict[str, tuple[Callable[[DataFrame], Column] | None, Callable[[DataFrame], Column] | None]] = {}
-
-
-def register_format(name: str, reader: Callable[[DataFrame], Column] | None = None, writer: Callable[[DataFrame], Column] | None = None) -> None:
-    """Register a wire format by name; conversions from or to it use these functions."""
-    _CUSTOM_FORMATS[name] = (reader, writer)
-
 
 def neutral_requests(requests: DataFrame) -> DataFrame:
     """Parsed requests with neutral messages, tools, settings and reasoning columns."""
     rows = requests.withColumn("v", F.try_parse_json(F.col("payload")))
     msgs = cached_expr(writers_messages_sql())
-    for name, (reader, _w) in _CUSTOM_FORMATS.items():
-        if reader is not None:
-            msgs = F.when(F.col("format") == name, reader(rows)).otherwise(msgs)
+    for name, reader in formats.having("read_requests").items():
+        msgs = F.when(F.col("format") == name, reader(rows)).otherwise(msgs)
     rows = rows.withColumn("messages", msgs).withColumn("tools", cached_expr(writers.tools_sql("v", "format")))
     settings = writers.settings_sql("v", "format")
     rows = rows.withColumn("settings", cached_expr("named_struct(" + ", ".join(f"'{k}', {e}" for k, e in settings.items()) + ")"))
@@ -104,8 +93,8 @@ def convert_requests(
     rows = neutral_requests(requests)
     for hook in before:
         rows = rows.transform(hook)
-    if to in _CUSTOM_FORMATS and _CUSTOM_FORMATS[to][1] is not None:
-        body = _CUSTOM_FORMATS[to][1](rows)
+    if writer := formats.having("write_requests").get(to):
+        body = writer(rows)
     elif to in TARGETS:
         body = cached_expr(body_sql(to))
     else:
@@ -132,18 +121,36 @@ def convert_requests(
 RESPONSE_TARGETS = ("openai", "claude", "gemini", "openai-response")
 
 
-def convert_responses(chunks: DataFrame, requests: DataFrame, targets: Sequence[str] = RESPONSE_TARGETS) -> DataFrame:
+def convert_responses(
+    chunks: DataFrame,
+    requests: DataFrame,
+    targets: Sequence[str] = RESPONSE_TARGETS,
+    before: Sequence[Callable[[DataFrame], DataFrame]] = (),
+    after: Sequence[Callable[[DataFrame], DataFrame]] = (),
+) -> DataFrame:
     """Whole responses in each target format, with content, tool calls, finish
-    reason and usage; the original request supplies the model."""
+    reason and usage; the original request supplies the model.
+
+    ``before`` hooks see and may change the columns of
+    ``event_streams.whole_responses`` and ``model``, ``after`` hooks the
+    converted rows.
+    """
     req = requests.groupBy("request_id").agg(F.min("model").alias("model"))
     whole = event_streams.whole_responses(chunks).join(req, "request_id", "left")
+    for hook in before:
+        whole = whole.transform(hook)
     payloads = F.array(*[F.struct(F.lit(t).alias("t"), F.to_json(response_body(t)).alias("p")) for t in targets])
     out = whole.select("attempt_id", "request_id", F.col("format").alias("source_format"), F.explode(payloads).alias("x"))
-    return out.select("attempt_id", "request_id", "source_format", F.col("x.t").alias("target_format"), F.col("x.p").alias("payload"))
+    out = out.select("attempt_id", "request_id", "source_format", F.col("x.t").alias("target_format"), F.col("x.p").alias("payload"))
+    for hook in after:
+        out = out.transform(hook)
+    return out
 
 
 def response_body(to: str) -> Column:
     """Target-format response struct over the columns of ``event_streams.whole_responses`` and ``model``."""
+    if writer := formats.having("write_responses").get(to):
+        return writer()
     text, thinking, reason = F.col("text"), F.col("thinking"), F.col("finish_reason")
     arguments = lambda c: event_streams.call_arguments(c["arguments"])
 
