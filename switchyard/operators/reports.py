@@ -178,14 +178,14 @@ def top_api_keys(usage: DataFrame, as_of, days: int | None = 7, k: int = 10) ->
 
 
 def recent_details(usage: DataFrame, as_of, days: int | None = 30, k: int = 1000) -> DataFrame:
-    """The newest k records overall (ties: attempt_id, then received_at, descending)."""
+    """The newest k records overall, as stored (ties: attempt_id, then received_at, descending)."""
     rows = _windowed(usage, as_of, days)
     return (
         rows.orderBy(F.col("requested_at").desc(), F.col("attempt_id").desc(), F.col("received_at").desc())
         .limit(k)
         .select(
             "requested_at", "attempt_id", "api_key", "model", "source", "auth_index",
-            usage_failed().alias("failed"), "latency_ms", F.col("tokens.total_tokens").alias("total_tokens"),
+            "failed", "latency_ms", F.col("tokens.total_tokens").alias("total_tokens"),
         )
     )
 
