@@ -4,10 +4,12 @@ All request bodies here are made up for the tests.
 """
 
 import datetime as dt
+import hashlib
 import json
 
 from pyspark.sql import functions as F
 
+from switchyard.functions.text import mask_secret, mask_stored_key
 from switchyard.operators import conversations as conv
 
 SCHEMA = (
@@ -247,3 +249,26 @@ def test_tool_pairs_of_repeated_requests_stay_apart(spark):
     expected = [(0, None, None, "kept"), (1, "function_call", "c1", "restored"), (2, "function_call_output", "c1", "kept")]
     got = sorted(((r.position, r.type, r.call_id, r.action) for r in out), key=lambda r: r[0])
     assert got == sorted(2 * expected, key=lambda r: r[0])
+
+
+def cut_characters():
+    """Requests without a user turn, whose hundredth byte stands inside a character."""
+    body = lambda reply: {"messages": [{"role": "system", "content": "a" + "é" * 60}, {"role": "assistant", "content": reply}]}
+    replies = ["€" * 40, "€" * 33 + "€", "€" * 33 + "é"]
+    return [req(f"cut{i}", "claude", body(reply), minutes=i) for i, reply in enumerate(replies)]
+
+
+def test_session_of_texts_cut_inside_a_character(spark):
+    got = {r.request_id: (r.source, r.session_id) for r in conv.assign_sessions(frame(spark, cut_characters())).collect()}
+    texts = ["a" + "é" * 60, "", "€" * 40]
+    digest = hashlib.sha256(b"\0".join(t.encode()[:100] for t in texts)).hexdigest()
+    assert got["cut0"] == got["cut1"] == ("fallback", digest)
+    assert got["cut2"][0] == "fallback" and got["cut2"][1] != digest
+
+
+def test_masks_and_names_cut_inside_a_character(spark):
+    row = spark.createDataFrame([("aéé" + "é" * 40,)], "s string").select(mask_stored_key(F.col("s")), mask_secret(F.col("s"))).first()
+    assert tuple(row) == ("aé�****éé", "aé�...éé")
+    tools = [{"type": "function", "function": {"name": "a" * n + "😀é", "parameters": {}}} for n in (60, 61, 62, 63)]
+    out = conv.normalize_tool_names(frame(spark, [req("t", "openai", {"tools": tools, "messages": []})]), targets=("codex",)).collect()
+    assert {r.new_name for r in out} == {"a" * 60 + "😀", "a" * 61, "a" * 62, "a" * 63}
