@@ -272,3 +272,8 @@ def test_masks_and_names_cut_inside_a_character(spark):
     tools = [{"type": "function", "function": {"name": "a" * n + "😀é", "parameters": {}}} for n in (60, 61, 62, 63)]
     out = conv.normalize_tool_names(frame(spark, [req("t", "openai", {"tools": tools, "messages": []})]), targets=("codex",)).collect()
     assert {r.new_name for r in out} == {"a" * 60 + "😀", "a" * 61, "a" * 62, "a" * 63}
+
+
+def test_sessionize_texts_cut_inside_a_character(spark):
+    got = conv.sessionize(conv.assign_session_columns(frame(spark, cut_characters()))).collect()
+    assert {r.request_id: (r.session_start, r.session_index) for r in got} == {"cut0": (T0, 0), "cut1": (T0, 0), "cut2": (T0 + dt.timedelta(minutes=2), 0)}
