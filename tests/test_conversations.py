@@ -277,3 +277,10 @@ def test_masks_and_names_cut_inside_a_character(spark):
 def test_sessionize_texts_cut_inside_a_character(spark):
     got = conv.sessionize(conv.assign_session_columns(frame(spark, cut_characters()))).collect()
     assert {r.request_id: (r.session_start, r.session_index) for r in got} == {"cut0": (T0, 0), "cut1": (T0, 0), "cut2": (T0 + dt.timedelta(minutes=2), 0)}
+
+
+def test_session_usage_of_texts_cut_inside_a_character(spark):
+    usage = spark.createDataFrame([("cut0", False, 5), ("cut1", True, 7)], "request_id string, failed boolean, n long")
+    usage = usage.select("request_id", "failed", F.struct(F.when(F.col("failed"), 500).otherwise(200).alias("status_code")).alias("fail"), F.struct(F.col("n").alias("total_tokens")).alias("tokens"))
+    got = conv.session_usage(conv.sessionize(conv.assign_session_columns(frame(spark, cut_characters()))), usage).collect()
+    assert sorted((r.requests, r.attempts, r.failures, r.tokens) for r in got) == [(1, 0, 0, 0), (2, 2, 1, 12)]
