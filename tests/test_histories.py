@@ -9,7 +9,7 @@ import random
 
 from switchyard.operators import histories
 
-from tests.test_conversations import T0, frame, req
+from tests.test_conversations import T0, cut_characters, frame, req
 
 
 def _conversations(rng, n):
@@ -107,3 +107,9 @@ def test_tool_use_counts_added_calls_and_finds_their_answers(spark):
     got = {(r.format, r.tool_name): tuple(r)[2:6] for r in histories.tool_use(histories.request_tree(frame(spark, rows))).collect()}
     # A later request adds only its own call; answers are looked for in the request that adds the call.
     assert got == {("openai", "f"): (3, 2, 2, 2), ("openai", "g"): (1, 1, 0, 1), ("gemini", "h"): (3, 1, 0, 1)}
+
+
+def test_cache_losses_of_texts_cut_inside_a_character(spark):
+    feed = spark.createDataFrame([], "request_id string, attempt_id string, received_at timestamp, auth_index string, tokens struct<input_tokens:long,cached_tokens:long,total_tokens:long>")
+    got = histories.cache_losses(frame(spark, cut_characters()), feed).collect()
+    assert [(r.request_id, r.previous_request_id, r.previous_parts, r.shared_parts) for r in got] == [("cut1", "cut0", 2, 1)]
