@@ -7,7 +7,7 @@ import json
 
 from switchyard.operators import conversion, prompts, reasoning, schemas, transcripts
 from switchyard.operators import conversations as conv
-from tests.test_conversations import frame, req
+from tests.test_conversations import cut_characters, frame, req
 from tests.test_streams import SCHEMA as CHUNKS, chunks
 
 CATALOG = "id string, type string, owned_by string, created bigint, user_defined boolean, thinking struct<min:int,max:int,zero_allowed:boolean,dynamic_allowed:boolean,levels:array<string>>"
@@ -182,3 +182,15 @@ def test_thinking_returns_only_to_the_turn_with_the_same_calls(spark):
     sent = [(*r[:3], dt.datetime(2026, 11, 1, 12), *r[4:]) for r in chunks("t0", "claude", events, request="c0")]
     got = transcripts.restore_reasoning(conv.assign_session_columns(frame(spark, asked)), spark.createDataFrame(sent, CHUNKS)).collect()
     assert [(r["request_id"], r["msg_idx"], r["thinking"]) for r in got] == [("c1", 2, "because")]
+
+
+def test_thinking_returns_in_sessions_named_by_texts_cut_inside_a_character(spark):
+    first, *_ = cut_characters()
+    later = ("later", first[1] + dt.timedelta(minutes=5), *first[2:])
+    events = [
+        ("content_block_delta", {"type": "content_block_delta", "index": 0, "delta": {"type": "thinking_delta", "thinking": "because"}}),
+        ("content_block_delta", {"type": "content_block_delta", "index": 1, "delta": {"type": "text_delta", "text": "€" * 40}}),
+    ]
+    sent = [(*r[:3], first[1] + dt.timedelta(minutes=1), *r[4:]) for r in chunks("t0", "claude", events, request=first[0])]
+    got = transcripts.restore_reasoning(conv.assign_session_columns(frame(spark, [first, later])), spark.createDataFrame(sent, CHUNKS)).collect()
+    assert [(r["request_id"], r["msg_idx"], r["thinking"]) for r in got] == [("later", 1, "because")]
