@@ -7,8 +7,9 @@ sorted order, and the region's depth adapts to it: small regions compare all
 their members, larger ones are split by the next signature values.  In a large
 region many documents can lie just below the asked similarity, which hides true
 links from the signature.  Its members are also compared where they share a
-window that few others of them have.  Every link is confirmed on the full
-window sets.
+window that few others of them have, and with the region's most central
+documents: in a large group of copies many are near to the original alone.
+Every link is confirmed on the full window sets.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ REGION = 16
 NEIGHBOURS = 3
 # Members of large regions that a window may occur in to make them candidates.
 RARE = 16
+# Central documents that every member of a large region is compared with.
+HUBS = 3
 
 _multipliers = np.random.default_rng(71).integers(1, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -145,6 +148,23 @@ def forest_candidates(orders: DataFrame) -> DataFrame:
     return found.groupBy("a", "b").agg(F.count("*").alias("trees"), F.max("crowded").alias("crowded")).filter("trees > 1 or crowded")
 
 
+def hub_candidates(orders: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of every member of a crowded region and the region's most central documents.
+
+    The more documents share a document's regions, the more central it is.  Each
+    region's members are dealt into ``HUBS`` parts, and each part gives its most
+    central one.
+    """
+    lying = orders.select("region", "doc_id")
+    crowded = lying.join(lying.groupBy("region").agg(F.count("*").alias("n")).filter(F.col("n") > REGION), "region")
+    crowded = materialize(crowded, "crowded-regions")
+    weights = crowded.groupBy("doc_id").agg(F.sum(F.floor(64 * F.log2("n"))).alias("weight"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))
+    hubs = crowded.join(weights, "doc_id").groupBy("region", part.alias("part")).agg(F.max_by("doc_id", F.struct("weight", F.bitwise_not("doc_id"))).alias("hub"))
+    met = crowded.join(hubs, "region").filter("doc_id != hub")
+    return met.groupBy(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).agg(F.count("*").alias("trees"))
+
+
 def rare_window_candidates(texts: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of similar size that share windows which at most ``RARE`` of the texts have, and how many."""
 
@@ -201,7 +221,8 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = materialize(
         real.groupBy("key1", "key2", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature")), "classes"
     )
-    found = materialize(forest_candidates(forest_orders(classes)), "forest-candidates")
+    orders = forest_orders(classes)
+    found = materialize(forest_candidates(orders).union(hub_candidates(orders).withColumn("crowded", F.lit(True))), "forest-candidates")
     # All texts that any comparison needs are gathered once; members of crowded regions are marked.
     ends = found.select(F.explode(F.array("a", "b")).alias("doc_id"), (F.col("a") == F.col("b")).alias("crowded"))
     members = ends.groupBy("doc_id").agg(F.max("crowded").alias("crowded"))

@@ -60,3 +60,17 @@ def test_empty_table_and_missing_id(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     rows = near_copies(spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")).collect()
     assert {tuple(r) for r in rows} == {(None, 2, None, True), (1, 2, 1, True)}
+
+
+def test_copies_that_are_near_to_the_original_alone(spark):
+    # Four changed words: 0.87 to the original, 0.76 to every other copy.
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(300)]
+    rows = [(1000, " ".join(original))]
+    for i in range(1500):
+        words = list(original)
+        for k, at in enumerate(rng.sample(range(10, 290, 5), 4)):
+            words[at] = f"x{i}y{k}"
+        rows.append((i + 2000, " ".join(words)))
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 85).collect()
+    assert len(got) == len(rows) and {r.component_id for r in got} == {1000}
