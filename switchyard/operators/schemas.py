@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import fnmatch
 import json
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -199,6 +201,24 @@ def apply_rules(payload: str, model: str, fmt: str, headers: dict, rules: list[d
     return json.dumps(doc, separators=(",", ":")), applied
 
 
+# Request bodies that one task edits at a time.
+EDITED_AT_ONCE = 200
+
+
+def edit_bodies(batches: Iterator[pa.RecordBatch], rules: list[dict]) -> Iterator[pa.RecordBatch]:
+    """Edited rows with the ``rules`` applied; only a few of the long bodies are held as Python values at a time."""
+    for batch in (b.slice(at, EDITED_AT_ONCE) for b in batches for at in range(0, len(b), EDITED_AT_ONCE)):
+        bodies, applied = [], []
+        for fmt, model, body, headers in zip(*(batch.column(c).to_pylist() for c in ("format", "model", "payload", "headers"))):
+            new, by = apply_rules(body, model, fmt, dict(headers or []), rules)
+            bodies.append(new if by and new is not None else body)
+            applied.append(by)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("request_id", "format", "model")), pa.array(bodies, pa.string()), pa.array(applied, pa.list_(pa.int32()))],
+            ["request_id", "format", "model", "payload", "rules"],
+        )
+
+
 def apply_payload_rules(requests: DataFrame, rules: list[dict]) -> DataFrame:
     """Bodies edited by the configured rules; rows no rule can select are not sent to Python."""
     ship_package(requests.sparkSession)
@@ -213,21 +233,9 @@ def apply_payload_rules(requests: DataFrame, rules: list[dict]) -> DataFrame:
         if "protocol" in r:
             cond = cond & (F.col("format") == r["protocol"])
         possible = possible | cond
-    rules_json = json.dumps(rules)
-
-    @F.pandas_udf("struct<payload:string,rules:array<int>>")
-    def edit(payloads: pd.Series, models: pd.Series, fmts: pd.Series, headers: pd.Series) -> pd.DataFrame:
-        rs = json.loads(rules_json)
-        out_p, out_r = [], []
-        for p, m, f, h in zip(payloads, models, fmts, headers):
-            hd = dict(h) if h is not None else {}
-            hd = {k: list(v) for k, v in hd.items()} if isinstance(hd, dict) else {}
-            new, applied = apply_rules(p, m, f, hd, rs)
-            out_p.append(new if applied and new is not None else p)
-            out_r.append(applied)
-        return pd.DataFrame({"payload": out_p, "rules": out_r})
-
-    candidates = requests.filter(possible).withColumn("e", edit("payload", "model", "format", "headers"))
-    edited = candidates.select("request_id", "format", "model", F.col("e.payload").alias("payload"), F.col("e.rules").alias("rules"), (F.size("e.rules") > 0).alias("changed"))
+
+    candidates = requests.filter(possible).select("request_id", "format", "model", "payload", "headers")
+    edited = candidates.mapInArrow(lambda batches: edit_bodies(batches, rules), "request_id string, format string, model string, payload string, rules array<int>")
+    edited = edited.withColumn("changed", F.size("rules") > 0)
     untouched = requests.filter(~possible).select("request_id", "format", "model", "payload", F.array().cast("array<int>").alias("rules"), F.lit(False).alias("changed"))
     return edited.unionByName(untouched)

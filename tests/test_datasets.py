@@ -5,6 +5,8 @@ import base64
 import datetime as dt
 import json
 
+import pyarrow as pa
+
 from switchyard.operators import conversion, prompts, reasoning, schemas, transcripts
 from switchyard.operators import conversations as conv
 from tests.test_conversations import cut_characters, frame, req
@@ -194,3 +196,14 @@ def test_thinking_returns_in_sessions_named_by_texts_cut_inside_a_character(spar
     sent = [(*r[:3], first[1] + dt.timedelta(minutes=1), *r[4:]) for r in chunks("t0", "claude", events, request=first[0])]
     got = transcripts.restore_reasoning(conv.assign_session_columns(frame(spark, [first, later])), spark.createDataFrame(sent, CHUNKS)).collect()
     assert [(r["request_id"], r["msg_idx"], r["thinking"]) for r in got] == [("later", 1, "because")]
+
+
+def test_rules_hold_few_bodies_at_a_time():
+    n = 3 * schemas.EDITED_AT_ONCE + 1
+    columns = {"request_id": [f"r{i}" for i in range(n)], "format": ["openai"] * n, "model": ["m", "other"] * (n // 2) + ["m"], "payload": ["{}"] * n, "headers": [[("A", ["b"])]] * n}
+    batch = pa.RecordBatch.from_pydict(columns, pa.schema([*((c, pa.string()) for c in list(columns)[:4]), ("headers", pa.map_(pa.string(), pa.list_(pa.string())))]))
+    out = list(schemas.edit_bodies(iter([batch]), [{"models": "m", "headers": {"a": "b"}, "overrides": {"x": 1}}]))
+    assert [len(b) for b in out] == [schemas.EDITED_AT_ONCE] * 3 + [1]
+    rows = [r for b in out for r in b.to_pylist()]
+    assert [r["request_id"] for r in rows] == columns["request_id"]
+    assert [(r["payload"], r["rules"]) for r in rows] == [('{"x":1}', [0]) if m == "m" else ("{}", []) for m in columns["model"]]
