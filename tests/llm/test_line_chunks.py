@@ -61,3 +61,10 @@ def test_empty_table_and_missing_id(spark):
     assert drop_repeated_chunks(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     rows = drop_repeated_chunks(spark.createDataFrame([(None, "a b\nc d"), (1, "a b\nc d")], "doc_id long, text string")).collect()
     assert {r.text for r in rows} == {"a b\nc d"}
+
+
+def test_chunks_follow_the_lines_and_cover_them():
+    lines = [f"line number {i} of a passage" for i in range(40)]
+    bodies = [body.decode() for *_, body in _chunks("\n".join(lines))]
+    assert "\n".join(bodies) == "\n".join(lines)
+    assert 5 < len(bodies) < 30 and max(len(b.split("\n")) for b in bodies) > 2
